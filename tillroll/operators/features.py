@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, money_per_count, money_sum
@@ -126,7 +126,8 @@ def customer_features_multi_snapshot(orders: DataFrame, requests: DataFrame) ->
 
 
 def _multi_snapshot_in_slices(orders: DataFrame, reqs: DataFrame, n_requests: int) -> DataFrame:
-    ranked = reqs.withColumn("slice", F.floor(F.percent_rank().over(_by_id()) * (n_requests // MAX_BROADCAST_REQUESTS + 1)))
+    n_slices = n_requests // MAX_BROADCAST_REQUESTS + 1
+    ranked = reqs.withColumn("slice", F.floor(F.percent_rank().over(_by_id()) * n_slices))
     slices = [r["slice"] for r in ranked.select("slice").distinct().collect()]
     parts = [
         _multi_snapshot(orders, F.broadcast(ranked.filter(F.col("slice") == s).drop("slice")))
@@ -138,9 +139,7 @@ def _multi_snapshot_in_slices(orders: DataFrame, reqs: DataFrame, n_requests: in
     return result
 
 
-def _by_id():
-    from pyspark.sql import Window
-
+def _by_id() -> Window:
     return Window.orderBy("snapshot_id")
 
 
@@ -281,7 +280,6 @@ def label_distribution(features: DataFrame, label: str = "is_active_90d") -> Dat
     The grouped result has one row per class, so the grand total over it is a
     window on a handful of rows.
     """
-    from pyspark.sql import Window
 
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
