@@ -9,13 +9,19 @@ Arrow-batched pandas UDF; distinct values of a batch are hashed once.
 from __future__ import annotations
 
 import struct
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MASK = (1 << 64) - 1
 # FarmHash's three 64-bit multiplication constants.
 _K0 = 0xC3A5C85C97CB3127

@@ -122,7 +122,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current version of a table, registering it if this session has not yet."""
-        if not self.spark.catalog.tableExists(name, self.database):
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             version = self.current_version(name)
             if version is None:
                 raise LookupError(f"table {name} has no committed version under {self.root}")
@@ -131,7 +131,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database) or self.current_version(name) is not None
+        return self.spark.catalog.tableExists(f"{self.database}.{name}") or self.current_version(name) is not None
 
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Name a query over warehouse tables; reading it later follows table reloads.
