@@ -16,9 +16,10 @@ EXTRACT_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Custo
 BYTE_ORDER_MARK = "\ufeff"
 
 _QUOTED = r'"(?:[^"]|"")*"'
-# One field preceded by its comma: a quoted field that ends at a comma or the end
-# of the line, otherwise everything up to the next comma.
-_FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*)"
+# One field preceded by its comma: either a quoted field that ends at a comma or
+# the end of the line (group 1 holds the text between the quotes), or everything
+# up to the next comma (group 2).
+_FIELD_AFTER_COMMA = r',(?:"((?:[^"]|"")*)"(?=,|\z)|([^,]*))'
 
 _INTEGER = r"^-?[0-9]+\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -35,15 +36,20 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, rf"^{BYTE_ORDER_MARK}", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a CSV line."""
+def quoted_parts(line: Column) -> Column:
+    """Per field, the text between its quotes ('' for a field that is not quoted)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Field text: quotes removed and doubled quotes halved; NULL when empty."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    text = F.when(field.rlike(rf"^{_QUOTED}\z"), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def plain_parts(line: Column) -> Column:
+    """Per field, its text when not quoted ('' for a quoted field); its size is the field count."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 2)
+
+
+def field_text(quoted: Column, plain: Column, i: int) -> Column:
+    """Text of field ``i``: doubled quotes halved when quoted; NULL when empty."""
+    q = F.get(quoted, F.lit(i))
+    text = F.when(q != "", F.replace(q, F.lit('""'), F.lit('"'))).otherwise(F.get(plain, F.lit(i)))
     return F.when(F.length(text) > 0, text)
 
 

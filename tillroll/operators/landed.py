@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import csvline
-from tillroll.sources.tables import RAW_LINE_COLUMNS
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "ingestion_dt", "record", "reason"]
 
@@ -23,45 +22,61 @@ def parse_landed_lines(text: DataFrame) -> DataFrame:
     """Every landed line with its typed fields and the first reason it fails (or NULL).
 
     Line 1 of a file is its header and is never a data line; it keeps a NULL reason
-    and is flagged by ``is_first_line``.
+    and is flagged by ``is_first_line``. Each line is split by two regular
+    expression passes (quoted and plain field texts); all other steps are cheap.
     """
     line = csvline.without_line_end(F.col("record"))
-    raw = csvline.split_fields(line)
-    field = [csvline.unquote(raw.getItem(i)) for i in range(8)]
-    quantity = csvline.parse_long(field[3])
-    invoice_time = csvline.parse_timestamp(field[4])
-    price = csvline.parse_number(field[5], allow_nan=True)
-    customer_no = csvline.parse_number(field[6], allow_nan=False)
+    quoted = csvline.quoted_parts(line)
+    plain = csvline.plain_parts(line)
+    f = [csvline.field_text(quoted, plain, i) for i in range(8)]
+    quantity = csvline.parse_long(f[3])
+    invoice_time = csvline.parse_timestamp(f[4])
+    price = csvline.parse_number(f[5], allow_nan=True)
+    customer_no = csvline.parse_number(f[6], allow_nan=False)
+    is_header = csvline.without_bom(line) == csvline.EXTRACT_HEADER
+    first = F.col("line_no") == 1
     reason = (
-        F.when(F.col("line_no") == 1, F.lit(None).cast("string"))
+        F.when(first, F.lit(None).cast("string"))
         .when(line == "", F.lit("empty"))
-        .when(csvline.without_bom(line) == csvline.EXTRACT_HEADER, F.lit("header"))
-        .when(F.size(raw) != 8, F.lit("field_count"))
-        .when(field[3].isNotNull() & quantity.isNull(), F.lit("quantity"))
-        .when(field[4].isNotNull() & invoice_time.isNull(), F.lit("invoice_date"))
-        .when(field[5].isNotNull() & price.isNull(), F.lit("price"))
-        .when(field[6].isNotNull() & customer_no.isNull(), F.lit("customer_id"))
+        .when(is_header, F.lit("header"))
+        .when(F.size(plain) != 8, F.lit("field_count"))
+        .when(f[3].isNotNull() & quantity.isNull(), F.lit("quantity"))
+        .when(f[4].isNotNull() & invoice_time.isNull(), F.lit("invoice_date"))
+        .when(f[5].isNotNull() & price.isNull(), F.lit("price"))
+        .when(f[6].isNotNull() & customer_no.isNull(), F.lit("customer_id"))
+    )
+    typed = F.struct(
+        f[0].alias("invoice"),
+        f[1].alias("stock_code"),
+        f[2].alias("description"),
+        quantity.alias("quantity"),
+        invoice_time.alias("invoice_time"),
+        price.alias("price"),
+        customer_no.alias("customer_no"),
+        f[7].alias("country"),
     )
-    header_ok = csvline.without_bom(line) == csvline.EXTRACT_HEADER
     return text.select(
         "file_name",
         "line_no",
         "ingestion_dt",
         "record",
-        (F.col("line_no") == 1).alias("is_first_line"),
-        F.when(F.col("line_no") == 1, header_ok).alias("header_ok"),
+        first.alias("is_first_line"),
+        F.when(first, is_header).alias("header_ok"),
         reason.alias("reason"),
-        field[0].alias("invoice"),
-        field[1].alias("stock_code"),
-        field[2].alias("description"),
-        quantity.alias("quantity"),
-        invoice_time.alias("invoice_time"),
-        price.alias("price"),
-        customer_no.alias("customer_no"),
-        field[7].alias("country"),
+        typed.alias("typed"),
     )
 
 
+def _only(parsed: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """Rows where ``keep`` holds, selected by a generator rather than a filter.
+
+    A filter on a parsed value would be pushed below the parse and inline the
+    whole parse into the predicate; a generator keeps the parse a single
+    projection evaluated once per line.
+    """
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def _for_day(text: DataFrame, day: dt.date | None) -> DataFrame:
     return text if day is None else text.filter(F.col("ingestion_dt") == F.lit(day))
 
@@ -72,13 +87,14 @@ def load_raw_csv(text: DataFrame, day: dt.date | None = None) -> DataFrame:
     The day filter reads only that day's rows of a date-partitioned landing.
     """
     parsed = parse_landed_lines(_for_day(text, day))
-    return parsed.filter(~F.col("is_first_line") & F.col("reason").isNull()).select(*RAW_LINE_COLUMNS)
+    keep = ~F.col("is_first_line") & F.col("reason").isNull()
+    return _only(parsed, keep, [F.col("typed.*"), F.col("ingestion_dt")])
 
 
 def quarantine_landed_records(text: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Every landed line, other than a file's first, that yields no typed row, with why."""
     parsed = parse_landed_lines(_for_day(text, day))
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _only(parsed, F.col("reason").isNotNull(), [F.col(c) for c in QUARANTINE_COLUMNS])
 
 
 def landed_file_inventory(text: DataFrame) -> DataFrame:

@@ -81,17 +81,18 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
-def stage_lines(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+def stage_lines(raw: DataFrame, load_ts: dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid sale lines, typed: exact money, trimmed text, integer-text customer ids.
 
     A line is kept when quantity > 0, price > 0 and not NaN, and it has an invoice
     time and a customer number. Repeated lines stay. ``load_ts`` stamps every row of
-    the run; by default it is the query's start time.
+    the run; by default it is the query's start time. Raw columns named in
+    ``carry`` (such as the landing day) are passed through after the staged ones.
     """
     typed = _typed_columns()
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else F.current_timestamp()
     return raw.filter(keep_rule()).select(
-        *[typed[c].alias(c) for c in STAGED_COLUMNS[:-1]], stamp.alias("load_ts")
+        *[typed[c].alias(c) for c in STAGED_COLUMNS[:-1]], stamp.alias("load_ts"), *carry
     )
 
 

@@ -97,10 +97,11 @@ def train_evaluate_score(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = Warehouse(spark)
     features = wh.replace_table(feature_rows(spark, root), "features_customer_snapshot")
-    return _train_evaluate_score(spark, wh, features)
+    return train_evaluate_score_on(spark, wh, features)
 
 
-def _train_evaluate_score(spark: SparkSession, wh: Warehouse, features: DataFrame) -> DataFrame:
+def train_evaluate_score_on(spark: SparkSession, wh: Warehouse, features: DataFrame) -> DataFrame:
+    """Checks, split, training, metrics, weights and scoring over a written feature table."""
     wh.replace_table(feat.label_distribution(features), "label_distribution")
     wh.replace_table(feat.feature_null_audit(features), "feature_null_audit")
     rows = wh.replace_table(ml.hash_split(features), "ml_input")

@@ -1,12 +1,9 @@
 """The landing area: extract files stored one text line per row, by landing day.
 
-A landing root is a Parquet dataset partitioned by ``ingestion_dt`` and by
-``landing`` (the version written by one landing job). Landing a file on day D
-adds a new version of partition D; the newest version is the partition's
-content, so landing *replaces* a day's partition while other days, the source
-and every earlier version stay untouched. Nothing is ever deleted, and a landing
-that stops half way leaves no visible version, because a version only counts once
-its completion marker exists.
+A landing root is a day-partitioned store (see ``daystore``) keyed by
+``ingestion_dt``. Landing a file on day D adds a new version of partition D, which
+becomes the partition's content: the day is *replaced* while other days, the
+source and earlier versions stay untouched, and nothing is deleted.
 
 Files are kept as records rather than bytes: every line keeps its exact text
 (byte order mark, quotes, padding and carriage return included) and its 1-based
@@ -20,59 +17,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.catalog import list_dirs, new_version, path_exists, write_marker
-
-LANDING_COLUMNS = ["file_name", "line_no", "record", "ingestion_dt", "landing"]
-
-
-def _marker(root: str, version: str) -> str:
-    return f"{root}/_landings/{version}"
+from tillroll.sources.daystore import DayPartitionedStore
+from tillroll.sources.tables import LANDED_TEXT_SCHEMA
 
 
 def land_files(text: DataFrame, root: str, day: dt.date | None = None) -> str:
-    """Land the files in ``text`` (landed-text rows) under day ``day``, or each on its own day.
+    """Land the files in ``text`` (landed-text rows) on day ``day``, or each on its own day.
 
-    Returns the landing version. The file keeps its base name under the new day.
+    The file keeps its base name under the new day. Returns the landing version.
     """
-    version = new_version()
     target = F.lit(day).cast("date") if day is not None else F.col("ingestion_dt")
     base = F.regexp_extract(F.col("file_name"), r"([^/]*)$", 1)
-    out = text.select(
+    rows = text.select(
         F.concat(F.lit("ingestion_dt="), F.date_format(target, "yyyy-MM-dd"), F.lit("/"), base).alias("file_name"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("record"),
         target.alias("ingestion_dt"),
-        F.lit(version).alias("landing"),
     )
-    out.write.mode("append").partitionBy("ingestion_dt", "landing").parquet(root)
-    write_marker(text.sparkSession, _marker(root, version), version)
-    return version
-
-
-def _current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Newest completed landing version per day folder (metadata listing only)."""
-    current: dict[str, str] = {}
-    for day_dir in list_dirs(spark, root):
-        if not day_dir.startswith("ingestion_dt="):
-            continue
-        for landing_dir in reversed(list_dirs(spark, f"{root}/{day_dir}")):
-            version = landing_dir.split("=", 1)[1]
-            if path_exists(spark, _marker(root, version)):
-                current[day_dir] = landing_dir
-                break
-    return current
+    return DayPartitionedStore(text.sparkSession, root).write_days(rows)
 
 
 def read_landing(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> DataFrame:
-    """Current content of a landing root as landed-text rows (optionally some days only).
-
-    Only the newest completed version of each day is read; the choice is made from
-    the folder listing, so no data is scanned or shuffled to make it.
-    """
-    current = _current_versions(spark, root)
-    wanted = None if days is None else {f"ingestion_dt={d.isoformat()}" for d in days}
-    paths = [f"{root}/{d}/{v}" for d, v in sorted(current.items()) if wanted is None or d in wanted]
-    if not paths:
-        return spark.createDataFrame([], "file_name string, line_no bigint, ingestion_dt date, record string")
-    df = spark.read.option("basePath", root).parquet(*paths)
-    return df.select("file_name", "line_no", F.col("ingestion_dt").cast("date").alias("ingestion_dt"), "record")
+    """Current content of a landing root as landed-text rows (optionally some days only)."""
+    df = DayPartitionedStore(spark, root).read(days, schema=LANDED_TEXT_SCHEMA)
+    return df.select("file_name", "line_no", "ingestion_dt", "record")
