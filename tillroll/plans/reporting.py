@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import quality, reports, staging, star
+from tillroll.operators import approx, dedupe, quality, reports, staging, star
 from tillroll.sources.tables import invoice_lines
 
 
@@ -128,3 +128,23 @@ def split_invoices(spark: SparkSession, root: str) -> DataFrame:
 def customer_main_country(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's most frequent country."""
     return reports.customer_main_country(staged_lines(spark, root))
+
+
+def dedupe_redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines without copies re-landed on later days."""
+    return dedupe.dedupe_redelivered_lines(invoice_lines(spark, root))
+
+
+def approx_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales report with estimated distinct orders and customers."""
+    return approx.approx_sales_daily(order_fact(spark, root))
+
+
+def approx_staging_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Staging profile with estimated distinct invoices and customers."""
+    return approx.approx_staging_profile(staged_lines(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The twenty products with most units sold."""
+    return approx.top_products_by_units(star.fact_order_items(staged_lines(spark, root)), n)

@@ -263,3 +263,28 @@ customers AS (SELECT customer_id, count(country) AS countries FROM per GROUP BY
 SELECT c.customer_id, r.country, CAST(coalesce(r.n, 0) AS BIGINT) AS lines, CAST(c.countries AS BIGINT) AS countries
 FROM customers c LEFT JOIN ranked r ON c.customer_id = r.customer_id AND r.rk = 1
 """
+
+_CONTENT = "invoice, stock_code, description, quantity, invoice_time, price, customer_no, country"
+
+DEDUPE_REDELIVERED_LINES_SQL = f"""
+WITH per_day AS (
+  SELECT {_CONTENT}, ingestion_dt, count(*) AS n FROM invoice_lines GROUP BY {_CONTENT}, ingestion_dt
+), per_content AS (
+  SELECT {_CONTENT}, max(n) AS copies, min(ingestion_dt) AS first_dt FROM per_day GROUP BY {_CONTENT}
+)
+SELECT {_CONTENT}, first_dt AS ingestion_dt
+FROM per_content, generate_series(1, per_content.copies) AS g(i)
+"""
+
+# Exact counts; the approximate report must equal them wherever a count is under 1,000.
+APPROX_SALES_DAILY_SQL = SALES_DAILY_SQL
+
+APPROX_TOP_PRODUCTS_SQL = f"""
+WITH {STAGED_CTE},
+units AS (SELECT stock_code, CAST(sum(quantity) AS BIGINT) AS units_estimate FROM staged GROUP BY stock_code)
+SELECT CAST(row_number() OVER (ORDER BY units_estimate DESC NULLS LAST, stock_code ASC NULLS LAST) AS INTEGER) AS rank,
+       stock_code, units_estimate
+FROM units
+ORDER BY units_estimate DESC NULLS LAST, stock_code ASC NULLS LAST
+LIMIT 20
+"""

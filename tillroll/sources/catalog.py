@@ -46,6 +46,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders matching a glob pattern, in one listing call."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(str(st.getPath().toUri().getPath()) for st in found if st.isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the entries (files or folders) directly under ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(hpath)}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

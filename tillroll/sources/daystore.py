@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.catalog import list_dirs, new_version, path_exists, write_marker
+from tillroll.sources.catalog import glob_dirs, list_names, new_version, write_marker
 
 VERSION_COL = "version"
 
@@ -41,17 +41,13 @@ class DayPartitionedStore:
         return version
 
     def current(self) -> dict[str, str]:
-        """Newest completed version folder per day folder."""
+        """Newest completed version folder per day folder, from two listing calls."""
+        done = list_names(self.spark, f"{self.root}/_versions")
         found: dict[str, str] = {}
-        prefix = f"{self.day_col}="
-        for day_dir in list_dirs(self.spark, self.root):
-            if not day_dir.startswith(prefix):
-                continue
-            for version_dir in reversed(list_dirs(self.spark, f"{self.root}/{day_dir}")):
-                version = version_dir.split("=", 1)[1]
-                if path_exists(self.spark, self._marker(version)):
-                    found[day_dir] = version_dir
-                    break
+        for path in glob_dirs(self.spark, f"{self.root}/{self.day_col}=*/{VERSION_COL}=*"):
+            day_dir, version_dir = path.rstrip("/").split("/")[-2:]
+            if version_dir.split("=", 1)[1] in done and version_dir > found.get(day_dir, ""):
+                found[day_dir] = version_dir
         return found
 
     def days(self) -> list[dt.date]:
