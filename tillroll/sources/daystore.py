@@ -1,14 +1,15 @@
-"""An append-only Parquet dataset partitioned by day, where a day can be replaced.
+"""Append-only Parquet datasets partitioned by a key, where a key's rows can be replaced.
 
-Rows are written under ``<day column>=D/version=V``. Writing day D again adds a
-new version of D; readers take the newest *completed* version of each day, so a
-rewrite replaces the day while other days and every earlier version stay
+Rows are written under ``<key>=K/version=V``. Writing key K again adds a new
+version of K; readers take the newest *completed* version of each key, so a
+rewrite replaces the key's rows while other keys and every earlier version stay
 untouched. Nothing is deleted. A version completes when its marker file exists,
 which is written after Spark commits the data, so a job that stops half way
 leaves nothing visible and a rerun simply writes a fresh version.
 
 Choosing the current versions uses the folder listing only, so reading scans
-exactly the current files with no shuffle.
+exactly the current files with no shuffle. ``DayPartitionedStore`` is the common
+case of a date key (landing day, invoice date).
 """
 
 from __future__ import annotations
@@ -23,45 +24,69 @@ from tillroll.sources.catalog import glob_dirs, list_names, new_version, write_m
 VERSION_COL = "version"
 
 
-class DayPartitionedStore:
-    def __init__(self, spark: SparkSession, root: str, day_col: str = "ingestion_dt"):
+def _key_text(value) -> str:
+    return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+
+
+class KeyedVersionStore:
+    def __init__(self, spark: SparkSession, root: str, key_col: str, key_type: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.day_col = day_col
+        self.key_col = key_col
+        self.key_type = key_type
 
     def _marker(self, version: str) -> str:
         return f"{self.root}/_versions/{version}"
 
-    def write_days(self, df: DataFrame) -> str:
-        """Add a new version of every day present in ``df`` (which holds ``day_col``)."""
-        version = new_version()
+    def write_keys(self, df: DataFrame, tag: str | None = None) -> str:
+        """Add a new version of every key present in ``df`` (which holds the key column).
+
+        ``tag`` (such as a zero-padded batch id) prefixes the version name, so that
+        readers can ask for the state as it was before a given tag.
+        """
+        version = f"{tag}_{new_version()}" if tag else new_version()
         out = df.withColumn(VERSION_COL, F.lit(version))
-        out.write.mode("append").partitionBy(self.day_col, VERSION_COL).parquet(self.root)
+        out.write.mode("append").partitionBy(self.key_col, VERSION_COL).parquet(self.root)
         write_marker(self.spark, self._marker(version), version)
         return version
 
-    def current(self) -> dict[str, str]:
-        """Newest completed version folder per day folder, from two listing calls."""
+    def current(self, before: str | None = None) -> dict[str, str]:
+        """Newest completed version folder per key folder (of versions named below
+        ``before`` when given), from two listing calls."""
         done = list_names(self.spark, f"{self.root}/_versions")
         found: dict[str, str] = {}
-        for path in glob_dirs(self.spark, f"{self.root}/{self.day_col}=*/{VERSION_COL}=*"):
-            day_dir, version_dir = path.rstrip("/").split("/")[-2:]
-            if version_dir.split("=", 1)[1] in done and version_dir > found.get(day_dir, ""):
-                found[day_dir] = version_dir
+        for path in glob_dirs(self.spark, f"{self.root}/{self.key_col}=*/{VERSION_COL}=*"):
+            key_dir, version_dir = path.rstrip("/").split("/")[-2:]
+            version = version_dir.split("=", 1)[1]
+            if version not in done or (before is not None and version >= before):
+                continue
+            if version_dir > found.get(key_dir, ""):
+                found[key_dir] = version_dir
         return found
 
-    def days(self) -> list[dt.date]:
-        return sorted(dt.date.fromisoformat(d.split("=", 1)[1]) for d in self.current())
-
-    def read(self, days: list[dt.date] | None = None, schema: str | None = None) -> DataFrame:
-        """Current rows of the store (optionally of some days only), without the version."""
-        wanted = None if days is None else {f"{self.day_col}={d.isoformat()}" for d in days}
+    def read(self, keys: list | None = None, schema: str | None = None, before: str | None = None) -> DataFrame:
+        """Current rows (optionally of some keys only, or as before a tag), without versions."""
+        wanted = None if keys is None else {f"{self.key_col}={_key_text(k)}" for k in keys}
         paths = [
-            f"{self.root}/{d}/{v}" for d, v in sorted(self.current().items()) if wanted is None or d in wanted
+            f"{self.root}/{k}/{v}"
+            for k, v in sorted(self.current(before).items())
+            if wanted is None or k in wanted
         ]
         if not paths:
             if schema is None:
                 raise LookupError(f"no completed data under {self.root}")
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", self.root).parquet(*paths).drop(VERSION_COL)
-        return df.withColumn(self.day_col, F.col(self.day_col).cast("date"))
+        return df.withColumn(self.key_col, F.col(self.key_col).cast(self.key_type))
+
+
+class DayPartitionedStore(KeyedVersionStore):
+    def __init__(self, spark: SparkSession, root: str, day_col: str = "ingestion_dt"):
+        super().__init__(spark, root, day_col, "date")
+        self.day_col = day_col
+
+    def write_days(self, df: DataFrame) -> str:
+        return self.write_keys(df)
+
+    def days(self) -> list[dt.date]:
+        return sorted(dt.date.fromisoformat(d.split("=", 1)[1]) for d in self.current())
