@@ -179,9 +179,19 @@ def fingerprint64(text: str) -> int:
 
 @pandas_udf(LongType())
 def _fingerprint_batch(values: pd.Series) -> pd.Series:
-    uniques = values.dropna().unique()
-    table = {v: fingerprint64(v) for v in uniques}
-    return values.map(table).astype("Int64")
+    # Built as a nullable integer array directly: going through float64 (as a
+    # mapping with missing values would) loses the low bits of 64-bit hashes.
+    cache: dict[str, int] = {}
+    out = []
+    for v in values:
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+            continue
+        h = cache.get(v)
+        if h is None:
+            h = cache[v] = fingerprint64(v)
+        out.append(h)
+    return pd.Series(pd.array(out, dtype="Int64"), index=values.index)
 
 
 def fingerprint64_col(col: Column) -> Column:

@@ -18,7 +18,7 @@ REPEAT_CHUNK = 1 << 16
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
-    """Each row repeated ``count_col`` times (the column is dropped).
+    """Each row repeated ``count_col`` times (the column is dropped; counts below 1 give no row).
 
     Ordinary rows are expanded in place. A row whose count exceeds ``chunk`` (a
     group of copies holding a large share of the data) is first cut into chunks
@@ -27,7 +27,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     """
     n = F.col(count_col)
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = df.filter(n <= chunk).select("*", F.explode(F.sequence(F.lit(1), n)).alias("_i"))
+    small = df.filter((n >= 1) & (n <= chunk)).select("*", F.explode(F.sequence(F.lit(1), n)).alias("_i"))
     big = (
         df.filter(n > chunk)
         .select("*", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_c"))

@@ -176,17 +176,16 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def evaluate_classifier(model: TrainedModel, split_rows: DataFrame) -> DataFrame:
-    """ROC AUC, accuracy, precision, recall and F1 of class 1 on the hold-out; one row.
+def binary_metrics(scored: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
+    """ROC AUC, accuracy, precision, recall and F1 of class 1 from labels and scores; one row.
 
-    Positive means p > 0.5. AUC counts tied (positive, negative) pairs as one half;
-    it is computed by MLlib over the full, un-binned score distribution.
+    Positive means p > 0.5; a ratio with a zero denominator is NULL. AUC counts tied
+    (positive, negative) pairs as one half; MLlib computes it over the full,
+    un-binned score distribution with a distributed sort.
     """
-    spark = split_rows.sparkSession
-    scored = positive_probability(model, holdout_rows(model, split_rows)).select(
-        F.col(model.label).cast("double").alias("y"), "p"
-    )
-    counts = scored.agg(
+    spark = scored.sparkSession
+    rows = scored.select(F.col(y).cast("double").alias("y"), F.col(p).cast("double").alias("p"))
+    counts = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if((F.col("p") > 0.5) & (F.col("y") == 1)).alias("tp"),
         F.count_if((F.col("p") > 0.5) & (F.col("y") == 0)).alias("fp"),
@@ -198,7 +197,7 @@ def evaluate_classifier(model: TrainedModel, split_rows: DataFrame) -> DataFrame
         evaluator = BinaryClassificationEvaluator(
             rawPredictionCol="p", labelCol="y", metricName="areaUnderROC", numBins=0
         )
-        auc = float(evaluator.evaluate(scored))
+        auc = float(evaluator.evaluate(rows))
     row = spark.createDataFrame(
         [(auc, counts["n"], counts["tp"], counts["fp"], counts["tn"], counts["fn"])],
         "roc_auc double, n long, tp long, fp long, tn long, fn long",
@@ -214,6 +213,12 @@ def evaluate_classifier(model: TrainedModel, split_rows: DataFrame) -> DataFrame
     )
 
 
+def evaluate_classifier(model: TrainedModel, split_rows: DataFrame) -> DataFrame:
+    """Hold-out quality of the model for class 1 (TEST rows, or all rows in the fallback)."""
+    scored = positive_probability(model, holdout_rows(model, split_rows))
+    return binary_metrics(scored, y=model.label, p="p")
+
+
 def model_terms(model: TrainedModel, spark: SparkSession) -> DataFrame:
     """One row per term (intercept first), coefficients in original feature units."""
     lr = model.lr

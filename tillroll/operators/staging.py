@@ -47,12 +47,18 @@ def customer_ok() -> Column:
     return F.col("customer_no").isNotNull()
 
 
-def keep_rule(require_time: bool = True) -> Column:
-    """True exactly for the raw lines staging keeps; never NULL."""
+def keep_filter(require_time: bool = True) -> Column:
+    """The staging rule as a filter: plain comparisons and NULL tests, which Catalyst
+    pushes into the Parquet scan (a NULL outcome drops the row, as a filter does)."""
     rule = quantity_ok() & price_ok() & customer_ok()
     if require_time:
         rule = rule & time_ok()
-    return F.coalesce(rule, F.lit(False))
+    return rule
+
+
+def keep_rule(require_time: bool = True) -> Column:
+    """True exactly for the raw lines staging keeps, false otherwise; never NULL."""
+    return F.coalesce(keep_filter(require_time), F.lit(False))
 
 
 def reject_reason() -> Column:
@@ -91,7 +97,7 @@ def stage_lines(raw: DataFrame, load_ts: dt.datetime | None = None, carry: tuple
     """
     typed = _typed_columns()
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else F.current_timestamp()
-    return raw.filter(keep_rule()).select(
+    return raw.filter(keep_filter()).select(
         *[typed[c].alias(c) for c in STAGED_COLUMNS[:-1]], stamp.alias("load_ts"), *carry
     )
 
@@ -99,7 +105,7 @@ def stage_lines(raw: DataFrame, load_ts: dt.datetime | None = None, carry: tuple
 def stage_lines_minimal(raw: DataFrame) -> DataFrame:
     """The short staging form: eight columns, raw country, lines without a time kept."""
     typed = _typed_columns()
-    return raw.filter(keep_rule(require_time=False)).select(
+    return raw.filter(keep_filter(require_time=False)).select(
         typed["invoice_no"].alias("invoice_no"),
         typed["stock_code"].alias("stock_code"),
         typed["quantity"].alias("quantity"),
