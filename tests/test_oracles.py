@@ -45,6 +45,10 @@ CASES = {
     "feature_null_audit": (features.feature_null_audit, features_sql.FEATURE_NULL_AUDIT_SQL),
     "feature_invariant_check": (features.feature_invariant_check, features_sql.FEATURE_INVARIANT_CHECK_SQL),
     "label_distribution": (features.label_distribution, features_sql.LABEL_DISTRIBUTION_SQL),
+    "customer_behaviour_features": (
+        features.customer_behaviour_features,
+        features_sql.CUSTOMER_BEHAVIOUR_FEATURES_SQL,
+    ),
     "build_star_schema": (jobs.build_star_schema, reporting_sql.SALES_DAILY_SQL),
     "daily_refresh": (jobs.daily_refresh, features_sql.CUSTOMER_FEATURES_CORE_SQL),
     "incremental_refresh": (jobs.incremental_refresh, reporting_sql.FACT_ORDERS_SQL),

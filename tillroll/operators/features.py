@@ -288,3 +288,36 @@ def label_distribution(features: DataFrame, label: str = "is_active_90d") -> Dat
         "n",
         F.round(F.col("n") / total, 4).cast("double").alias("share"),
     )
+
+
+def customer_behaviour_features(stg: DataFrame) -> DataFrame:
+    """Order rhythm and basket shape per customer, from staged lines.
+
+    ``mean_gap_days`` is the mean number of days between consecutive order days,
+    which equals (last - first) / (order days - 1), and ``last_gap_days`` the gap
+    between the last two order days. Both come from one aggregation: the last two
+    order days are taken from the customer's set of order days, whose size is
+    bounded by the calendar span, so no customer's orders are ever sorted or
+    windowed in one task, however many orders it has.
+    """
+    agg = stg.groupBy("customer_id").agg(
+        F.count_distinct("invoice_date").alias("order_days"),
+        F.count_distinct("invoice_no").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("stock_code").alias("distinct_products"),
+        F.min("invoice_date").alias("first"),
+        F.max("invoice_date").alias("last"),
+        F.slice(F.sort_array(F.collect_set("invoice_date"), asc=False), 1, 2).alias("last_two"),
+    )
+    two = F.col("order_days") >= 2
+    return agg.select(
+        "customer_id",
+        F.col("order_days").cast("bigint").alias("order_days"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.when(two, F.datediff("last", "first") / (F.col("order_days") - 1)).cast("double").alias("mean_gap_days"),
+        F.when(two, F.datediff(F.col("last_two")[0], F.col("last_two")[1])).cast("bigint").alias("last_gap_days"),
+        F.when(F.col("orders") > 0, F.col("lines") / F.col("orders")).cast("double").alias("avg_lines_per_order"),
+        F.when(F.col("orders") > 0, F.col("units") / F.col("orders")).cast("double").alias("avg_units_per_order"),
+        F.col("distinct_products").cast("bigint").alias("distinct_products"),
+    )

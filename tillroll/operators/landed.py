@@ -22,48 +22,60 @@ def parse_landed_lines(text: DataFrame) -> DataFrame:
     """Every landed line with its typed fields and the first reason it fails (or NULL).
 
     Line 1 of a file is its header and is never a data line; it keeps a NULL reason
-    and is flagged by ``is_first_line``. Each line is split by two regular
-    expression passes (quoted and plain field texts); all other steps are cheap.
+    and is flagged by ``is_first_line``. The parse runs as a chain of projections,
+    each reading the columns the previous one computed: Catalyst keeps a projection
+    separate when it would otherwise repeat a costly expression, so each line is
+    split once (two regular-expression passes) and each field converted once.
     """
-    line = csvline.without_line_end(F.col("record"))
-    quoted = csvline.quoted_parts(line)
-    plain = csvline.plain_parts(line)
-    f = [csvline.field_text(quoted, plain, i) for i in range(8)]
-    quantity = csvline.parse_long(f[3])
-    invoice_time = csvline.parse_timestamp(f[4])
-    price = csvline.parse_number(f[5], allow_nan=True)
-    customer_no = csvline.parse_number(f[6], allow_nan=False)
-    is_header = csvline.without_bom(line) == csvline.EXTRACT_HEADER
+    lines = text.select("file_name", "line_no", "ingestion_dt", "record").withColumn(
+        "_line", csvline.without_line_end(F.col("record"))
+    )
+    split = lines.withColumns(
+        {
+            "_q": csvline.quoted_parts(F.col("_line")),
+            "_p": csvline.plain_parts(F.col("_line")),
+            "_is_header": csvline.without_bom(F.col("_line")) == csvline.EXTRACT_HEADER,
+        }
+    )
+    fields = split.withColumns({f"_f{i}": csvline.field_text(F.col("_q"), F.col("_p"), i) for i in range(8)})
+    typed = fields.withColumns(
+        {
+            "_quantity": csvline.parse_long(F.col("_f3")),
+            "_invoice_time": csvline.parse_timestamp(F.col("_f4")),
+            "_price": csvline.parse_number(F.col("_f5"), allow_nan=True),
+            "_customer_no": csvline.parse_number(F.col("_f6"), allow_nan=False),
+        }
+    )
     first = F.col("line_no") == 1
     reason = (
         F.when(first, F.lit(None).cast("string"))
-        .when(line == "", F.lit("empty"))
-        .when(is_header, F.lit("header"))
-        .when(F.size(plain) != 8, F.lit("field_count"))
-        .when(f[3].isNotNull() & quantity.isNull(), F.lit("quantity"))
-        .when(f[4].isNotNull() & invoice_time.isNull(), F.lit("invoice_date"))
-        .when(f[5].isNotNull() & price.isNull(), F.lit("price"))
-        .when(f[6].isNotNull() & customer_no.isNull(), F.lit("customer_id"))
+        .when(F.col("_line") == "", F.lit("empty"))
+        .when(F.col("_is_header"), F.lit("header"))
+        .when(F.size(F.col("_p")) != 8, F.lit("field_count"))
+        .when(F.col("_f3").isNotNull() & F.col("_quantity").isNull(), F.lit("quantity"))
+        .when(F.col("_f4").isNotNull() & F.col("_invoice_time").isNull(), F.lit("invoice_date"))
+        .when(F.col("_f5").isNotNull() & F.col("_price").isNull(), F.lit("price"))
+        .when(F.col("_f6").isNotNull() & F.col("_customer_no").isNull(), F.lit("customer_id"))
     )
-    typed = F.struct(
-        f[0].alias("invoice"),
-        f[1].alias("stock_code"),
-        f[2].alias("description"),
-        quantity.alias("quantity"),
-        invoice_time.alias("invoice_time"),
-        price.alias("price"),
-        customer_no.alias("customer_no"),
-        f[7].alias("country"),
+    row = F.struct(
+        F.col("_f0").alias("invoice"),
+        F.col("_f1").alias("stock_code"),
+        F.col("_f2").alias("description"),
+        F.col("_quantity").alias("quantity"),
+        F.col("_invoice_time").alias("invoice_time"),
+        F.col("_price").alias("price"),
+        F.col("_customer_no").alias("customer_no"),
+        F.col("_f7").alias("country"),
     )
-    return text.select(
+    return typed.select(
         "file_name",
         "line_no",
         "ingestion_dt",
         "record",
         first.alias("is_first_line"),
-        F.when(first, is_header).alias("header_ok"),
+        F.when(first, F.col("_is_header")).alias("header_ok"),
         reason.alias("reason"),
-        typed.alias("typed"),
+        row.alias("typed"),
     )
 
 

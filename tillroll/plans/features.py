@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import features as feat
-from tillroll.plans.reporting import order_fact
+from tillroll.plans.reporting import order_fact, staged_lines
 from tillroll.sources.tables import snapshot_requests
 
 REFERENCE_SNAPSHOT = feat.REFERENCE_SNAPSHOT
@@ -65,3 +65,8 @@ def feature_invariant_check(spark: SparkSession, root: str) -> DataFrame:
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Customers per activity class and their share."""
     return feat.label_distribution(feature_rows(spark, root))
+
+
+def customer_behaviour_features(spark: SparkSession, root: str) -> DataFrame:
+    """Order rhythm and basket shape per customer."""
+    return feat.customer_behaviour_features(staged_lines(spark, root))

@@ -135,3 +135,29 @@ WITH {FEATURES_CTES},
 c AS (SELECT is_active_90d, count(*) AS n FROM features GROUP BY is_active_90d)
 SELECT is_active_90d, n, round(CAST(n AS DOUBLE) / sum(n) OVER (), 4) AS share FROM c
 """
+
+CUSTOMER_BEHAVIOUR_FEATURES_SQL = f"""
+WITH {STAGED_CTE},
+days AS (SELECT DISTINCT customer_id, invoice_date FROM staged),
+gaps AS (
+  SELECT customer_id,
+         date_diff('day', lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date), invoice_date) AS gap,
+         row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date DESC) AS rn
+  FROM days
+),
+per_gap AS (
+  SELECT customer_id, avg(gap) AS mean_gap_days, max(CASE WHEN rn = 1 THEN gap END) AS last_gap_days
+  FROM gaps GROUP BY customer_id
+),
+per_customer AS (
+  SELECT customer_id, count(DISTINCT invoice_date) AS order_days, count(DISTINCT invoice_no) AS orders,
+         count(*) AS lines, sum(quantity) AS units, count(DISTINCT stock_code) AS distinct_products
+  FROM staged GROUP BY customer_id
+)
+SELECT c.customer_id, c.order_days, c.orders,
+       CAST(g.mean_gap_days AS DOUBLE) AS mean_gap_days, CAST(g.last_gap_days AS BIGINT) AS last_gap_days,
+       CASE WHEN c.orders > 0 THEN CAST(c.lines AS DOUBLE) / c.orders END AS avg_lines_per_order,
+       CASE WHEN c.orders > 0 THEN CAST(c.units AS DOUBLE) / c.orders END AS avg_units_per_order,
+       c.distinct_products
+FROM per_customer c JOIN per_gap g ON c.customer_id = g.customer_id
+"""
