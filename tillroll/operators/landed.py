@@ -109,6 +109,31 @@ def quarantine_landed_records(text: DataFrame, day: dt.date | None = None) -> Da
     return _only(parsed, F.col("reason").isNotNull(), [F.col(c) for c in QUARANTINE_COLUMNS])
 
 
+def split_outcomes(text: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Every landed line except file headers, parsed once, with ``outcome`` 'typed' or
+    'quarantine': typed lines carry the raw-line columns and their file and line
+    number; quarantined lines also keep their text and the reason.
+
+    Writing this partitioned by ``outcome`` loads typed lines and quarantine in one pass.
+    """
+    parsed = parse_landed_lines(_for_day(text, day))
+    typed = F.col("reason").isNull()
+    outcome = F.when(typed, F.lit("typed")).otherwise(F.lit("quarantine"))
+    return _only(
+        parsed,
+        ~F.col("is_first_line") | F.col("reason").isNotNull(),
+        [
+            outcome.alias("outcome"),
+            F.col("typed.*"),
+            F.col("file_name"),
+            F.col("line_no"),
+            F.col("ingestion_dt"),
+            F.when(~typed, F.col("record")).alias("record"),
+            F.col("reason"),
+        ],
+    )
+
+
 def landed_file_inventory(text: DataFrame) -> DataFrame:
     """Per file: lines, valid data lines, quarantined lines and whether the header is right."""
     parsed = parse_landed_lines(text)

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import landed
 from tillroll.sources.catalog import Warehouse
 from tillroll.sources.landing import land_files, read_landing
-from tillroll.sources.tables import landed_text
+from tillroll.sources.tables import RAW_LINE_COLUMNS, landed_text
 
 
 def load_raw_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed raw lines of every landed file, headers skipped and bad lines set aside.
 
-    The result replaces the raw table; the quarantined lines go to their own table.
+    Each line is parsed once: a single write splits the outcome into the raw
+    table (typed lines) and the quarantine table (failing lines with a reason).
     """
     wh = Warehouse(spark)
-    text = landed_text(spark, root)
-    wh.replace_table(landed.quarantine_landed_records(text), "landed_quarantine")
-    return wh.replace_table(landed.load_raw_csv(text), "raw_online_retail")
+    tables = wh.replace_tables_by(
+        landed.split_outcomes(landed_text(spark, root)),
+        "outcome",
+        {"typed": "raw_online_retail", "quarantine": "landed_quarantine"},
+    )
+    return tables["typed"].select(*RAW_LINE_COLUMNS)
 
 
 def quarantine_landed_records(spark: SparkSession, root: str) -> DataFrame:

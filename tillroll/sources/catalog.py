@@ -137,6 +137,24 @@ class Warehouse:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         return self.spark.table(self.qualified(name))
 
+    def replace_tables_by(self, df: DataFrame, column: str, names: dict[str, str]) -> dict[str, DataFrame]:
+        """Write ``df`` once, split by the values of ``column``, as one table per value.
+
+        ``names`` maps each value to its table name; every table is a new version
+        whose folder is that value's partition of the single write.
+        """
+        location = f"{self.table_dir('_split')}/{new_version()}"
+        df.write.format("parquet").partitionBy(column).save(location)
+        out = {}
+        for value, name in names.items():
+            part = f"{location}/{column}={value}"
+            if not path_exists(self.spark, part):
+                empty = self.spark.createDataFrame([], df.drop(column).schema)
+                empty.write.format("parquet").save(part)
+            self._register(name, part)
+            out[value] = self.spark.table(self.qualified(name))
+        return out
+
     def table(self, name: str) -> DataFrame:
         """The current version of a table, registering it if this session has not yet."""
         if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
