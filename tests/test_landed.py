@@ -155,3 +155,27 @@ def test_parse_odd_lines(spark):
     }
     inv = landed.landed_file_inventory(text).collect()[0]
     assert (inv["lines"], inv["data_lines"], inv["bad_lines"], inv["header_ok"]) == (12, 2, 9, True)
+
+
+def test_csv_reader_agrees_with_text_parser_on_well_formed_lines(spark, tmp_path):
+    from tillroll.sources.extracts import read_csv_extracts
+
+    # Made-up extract lines; all are well formed, including quotes and padding.
+    lines = [
+        HEADER,
+        '1,A1,"MUG, ""BIG""",2,2011-01-02 03:04:05,2.5,15500.0," UK "',
+        "2,007,PLAIN,1,2011-01-03 00:00:00,1e-10,12346.0,France",
+        "3,B2,,5,2011-01-04 10:00:00,,,",
+    ]
+    folder = tmp_path / "ingestion_dt=2011-01-05"
+    folder.mkdir()
+    (folder / "extract.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    csv_rows = read_csv_extracts(spark, str(tmp_path)).drop("_corrupt_record")
+    text = spark.createDataFrame(
+        [("ingestion_dt=2011-01-05/extract.csv", i + 1, dt.date(2011, 1, 5), s) for i, s in enumerate(lines)],
+        "file_name string, line_no bigint, ingestion_dt date, record string",
+    )
+    parsed = landed.load_raw_csv(text)
+    assert sorted(map(_key, csv_rows.collect())) == sorted(map(_key, parsed.collect()))
+    inferred = read_csv_extracts(spark, str(tmp_path), infer=True)
+    assert inferred.count() == 3
