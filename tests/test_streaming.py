@@ -84,3 +84,19 @@ def test_stage_stream_and_dedupe_stream(spark, lines, days):
     state = jobs.RedeliveryDedupeState(spark, f"{root}/dedupe")
     jobs.run_until_caught_up(state.start(sources.raw_line_stream(spark, f"{root}/landing", 25), f"{root}/ck2"))
     assert rows(state.rows()) == rows(dedupe.dedupe_redelivered_lines(lines))
+
+
+def test_parse_stream_fills_both_sinks_exactly(spark, data_dir):
+    from tillroll.operators import landed
+    from tillroll.sources.tables import landed_text
+
+    text = landed_text(spark, os.path.join(data_dir, "sf0.001"))
+    root = tempfile.mkdtemp(prefix="tillroll-parse-")
+    days = sorted(r[0] for r in text.select("ingestion_dt").distinct().collect())
+    land(text, f"{root}/landing", days)
+    stream = sources.landed_text_stream(spark, f"{root}/landing", files_per_batch=30)
+    for q in jobs.parse_landed_stream(stream, f"{root}/typed", f"{root}/quarantine", f"{root}/ck"):
+        jobs.run_until_caught_up(q)
+    assert rows(spark.read.parquet(f"{root}/typed")) == rows(landed.load_raw_csv(text))
+    quarantine = spark.read.parquet(f"{root}/quarantine").select(*landed.QUARANTINE_COLUMNS)
+    assert rows(quarantine) == rows(landed.quarantine_landed_records(text))
