@@ -130,7 +130,9 @@ class Warehouse:
         location = f"{self.table_dir(name)}/{new_version()}"
         writer = df.write.format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # One file per partition value rather than one per task and value;
+            # adaptive execution splits a value too large for one task.
+            writer = df.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by)
         writer.save(location)
         self._register(name, location)
         if partition_by:
@@ -144,7 +146,7 @@ class Warehouse:
         whose folder is that value's partition of the single write.
         """
         location = f"{self.table_dir('_split')}/{new_version()}"
-        df.write.format("parquet").partitionBy(column).save(location)
+        df.hint("rebalance", column).write.format("parquet").partitionBy(column).save(location)
         out = {}
         for value, name in names.items():
             part = f"{location}/{column}={value}"

@@ -19,12 +19,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.catalog import glob_dirs, list_names, new_version, write_marker
+from tillroll.sources.catalog import glob_dirs, list_dirs, list_names, new_version, write_marker
 
 VERSION_COL = "version"
 
 
-def _key_text(value) -> str:
+def key_text(value) -> str:
+    """A key value as it appears in a partition folder name."""
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
@@ -45,18 +46,33 @@ class KeyedVersionStore:
         readers can ask for the state as it was before a given tag.
         """
         version = f"{tag}_{new_version()}" if tag else new_version()
-        out = df.withColumn(VERSION_COL, F.lit(version))
+        # Rebalancing on the key gives each key one file per write (not one per
+        # task and key); adaptive execution still splits a key too large for one task.
+        out = df.hint("rebalance", self.key_col).withColumn(VERSION_COL, F.lit(version))
         out.write.mode("append").partitionBy(self.key_col, VERSION_COL).parquet(self.root)
         write_marker(self.spark, self._marker(version), version)
         return version
 
-    def current(self, before: str | None = None) -> dict[str, str]:
+    def _version_dirs(self, keys: list | None) -> list[tuple[str, str]]:
+        """(key folder, version folder) pairs: of every key from one glob, or of the
+        given keys from one listing each, so a reader of a few keys never lists the
+        whole store."""
+        if keys is None:
+            pattern = f"{self.root}/{self.key_col}=*/{VERSION_COL}=*"
+            return [tuple(p.rstrip("/").split("/")[-2:]) for p in glob_dirs(self.spark, pattern)]
+        pairs = []
+        for key_dir in sorted({f"{self.key_col}={key_text(k)}" for k in keys}):
+            pairs.extend((key_dir, v) for v in list_dirs(self.spark, f"{self.root}/{key_dir}"))
+        return pairs
+
+    def current(self, before: str | None = None, keys: list | None = None) -> dict[str, str]:
         """Newest completed version folder per key folder (of versions named below
-        ``before`` when given), from two listing calls."""
+        ``before`` when given; of the given keys only when given)."""
         done = list_names(self.spark, f"{self.root}/_versions")
         found: dict[str, str] = {}
-        for path in glob_dirs(self.spark, f"{self.root}/{self.key_col}=*/{VERSION_COL}=*"):
-            key_dir, version_dir = path.rstrip("/").split("/")[-2:]
+        for key_dir, version_dir in self._version_dirs(keys):
+            if not version_dir.startswith(f"{VERSION_COL}="):
+                continue
             version = version_dir.split("=", 1)[1]
             if version not in done or (before is not None and version >= before):
                 continue
@@ -66,12 +82,7 @@ class KeyedVersionStore:
 
     def read(self, keys: list | None = None, schema: str | None = None, before: str | None = None) -> DataFrame:
         """Current rows (optionally of some keys only, or as before a tag), without versions."""
-        wanted = None if keys is None else {f"{self.key_col}={_key_text(k)}" for k in keys}
-        paths = [
-            f"{self.root}/{k}/{v}"
-            for k, v in sorted(self.current(before).items())
-            if wanted is None or k in wanted
-        ]
+        paths = [f"{self.root}/{k}/{v}" for k, v in sorted(self.current(before, keys).items())]
         if not paths:
             if schema is None:
                 raise LookupError(f"no completed data under {self.root}")

@@ -24,7 +24,7 @@ from tillroll.operators import landed, reports, staging, star
 from tillroll.operators.dedupe import repeat_rows
 from tillroll.sources.daystore import KeyedVersionStore
 from tillroll.sources.segments import SegmentStore
-from tillroll.sources.tables import RAW_CONTENT_COLUMNS, RAW_LINE_COLUMNS
+from tillroll.sources.tables import RAW_CONTENT_COLUMNS, RAW_LINE_COLUMNS, RAW_LINE_SCHEMA
 
 STAGED_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity bigint, unit_price decimal(38,9), "
@@ -120,7 +120,7 @@ class OrderStreamState:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         segment = self.lines.append(staging.stage_lines(batch), batch_id)
-        new_lines = self.lines.read(segments=[segment])
+        new_lines = self.lines.read(segments=[segment], schema=STAGED_SCHEMA)
         keys = new_lines.agg(
             F.collect_set("invoice_date").alias("dates"),
             F.collect_set(self._bucket(F.col("customer_id"))).alias("buckets"),
@@ -129,7 +129,7 @@ class OrderStreamState:
         if not dates:
             return
         tag = _batch_tag(batch_id)
-        fact_days = star.fact_orders(self.lines.read(keys=dates))
+        fact_days = star.fact_orders(self.lines.read(keys=dates, schema=STAGED_SCHEMA))
         self.fact.write_keys(fact_days, tag)
         if "daily" in self.outputs:
             daily = reports.sales_daily(self.fact.read(keys=dates, schema=FACT_SCHEMA))
@@ -214,7 +214,7 @@ class RedeliveryDedupeState:
         self.output.append(repeat_rows(growth, "copies").select(*RAW_LINE_COLUMNS), batch_id)
 
     def rows(self) -> DataFrame:
-        return self.output.read().select(*RAW_LINE_COLUMNS)
+        return self.output.read(schema=RAW_LINE_SCHEMA).select(*RAW_LINE_COLUMNS)
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
