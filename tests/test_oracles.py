@@ -31,6 +31,11 @@ CASES = {
     "split_invoices": (reporting.split_invoices, reporting_sql.SPLIT_INVOICES_SQL),
     "customer_main_country": (reporting.customer_main_country, reporting_sql.CUSTOMER_MAIN_COUNTRY_SQL),
     "dedupe_redelivered_lines": (reporting.dedupe_redelivered_lines, reporting_sql.DEDUPE_REDELIVERED_LINES_SQL),
+    "product_returns": (reporting.product_returns, reporting_sql.PRODUCT_RETURNS_SQL),
+    "customer_retention_cohorts": (
+        reporting.customer_retention_cohorts,
+        reporting_sql.CUSTOMER_RETENTION_COHORTS_SQL,
+    ),
     "approx_sales_daily": (reporting.approx_sales_daily, reporting_sql.APPROX_SALES_DAILY_SQL),
     "approx_top_products": (reporting.approx_top_products, reporting_sql.APPROX_TOP_PRODUCTS_SQL),
     "customer_features": (features.customer_features, features_sql.CUSTOMER_FEATURES_SQL),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY, money_per_count, money_sum
+from tillroll.functions.money import MONEY, money_per_count, money_sum, money_times_count, to_money
+from tillroll.operators.staging import keep_filter, return_filter
 
 
 def sales_daily(orders: DataFrame) -> DataFrame:
@@ -120,3 +121,75 @@ def customer_main_country(stg: DataFrame) -> DataFrame:
         F.coalesce(-F.col("best.neg"), F.lit(0)).cast("bigint").alias("lines"),
         F.col("countries").cast("bigint").alias("countries"),
     )
+
+
+def product_returns(raw: DataFrame) -> DataFrame:
+    """Sales and cancellations netted per product and invoice month.
+
+    Sales are the lines staging keeps; returns are cancellation lines (see
+    ``return_filter``), which staging drops. Both come from one scan of the raw
+    lines, with the combined rule pushed into it, and one aggregation on (stock
+    code, month) that partial aggregation combines map-side, so a best-selling
+    product costs one row per map task in the shuffle. Units and money are shown
+    as positive amounts on both sides; ``net_*`` subtracts returns from sales, and
+    ``return_rate`` is units returned over units sold (NULL without sales). A
+    product-month with returns only keeps its row with zero sales.
+    """
+    returned = F.col("quantity") < 0
+    units = F.abs(F.col("quantity")).cast("bigint")
+    lines = raw.filter(keep_filter() | return_filter()).select(
+        F.col("stock_code").cast("string").alias("stock_code"),
+        F.trunc(F.to_date(F.col("invoice_time")), "month").alias("month"),
+        returned.alias("is_return"),
+        units.alias("units"),
+        money_times_count(units, to_money(F.col("price"))).alias("amount"),
+    )
+    r = F.col("is_return")
+    per = lines.groupBy("stock_code", "month").agg(
+        F.coalesce(F.sum(F.when(~r, F.col("units"))), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(F.when(r, F.col("units"))), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.coalesce(money_sum(F.when(~r, F.col("amount"))), F.lit(0).cast(MONEY)).alias("revenue"),
+        F.coalesce(money_sum(F.when(r, F.col("amount"))), F.lit(0).cast(MONEY)).alias("refunds"),
+        F.count_if(r).cast("bigint").alias("return_lines"),
+    )
+    return per.select(
+        "stock_code",
+        "month",
+        "units_sold",
+        "units_returned",
+        (F.col("units_sold") - F.col("units_returned")).cast("bigint").alias("net_units"),
+        "revenue",
+        "refunds",
+        (F.col("revenue") - F.col("refunds")).cast(MONEY).alias("net_revenue"),
+        "return_lines",
+        F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold"))
+        .cast("double")
+        .alias("return_rate"),
+    )
+
+
+def customer_retention_cohorts(stg: DataFrame) -> DataFrame:
+    """Monthly cohorts of customers by first purchase month, and how many of each
+    cohort buy again ``month_offset`` months later.
+
+    Lines are first reduced to distinct (customer, month) pairs, which partial
+    aggregation does map-side, so even a customer holding a large share of all
+    lines leaves at most one row per month; the first month is then a window over
+    those few rows per customer. ``retention`` is the cohort's active customers in
+    that month over its size (offset 0 is always 1.0); months in which nobody of a
+    cohort buys are absent.
+    """
+    active = stg.select("customer_id", F.trunc(F.col("invoice_date"), "month").alias("month")).distinct()
+    first = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = first.groupBy(
+        "cohort_month",
+        F.months_between(F.col("month"), F.col("cohort_month")).cast("int").alias("month_offset"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.select(
+        "cohort_month",
+        "month_offset",
+        F.col("customers").cast("bigint").alias("customers"),
+        size.cast("bigint").alias("cohort_customers"),
+        (F.col("customers") / size).cast("double").alias("retention"),
+    )

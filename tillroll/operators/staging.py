@@ -61,6 +61,15 @@ def keep_rule(require_time: bool = True) -> Column:
     return F.coalesce(keep_filter(require_time), F.lit(False))
 
 
+def return_filter() -> Column:
+    """Cancellation lines: a ``C`` invoice taking units back at a positive price, with
+    an invoice time and a customer number (the staging rule with the sign reversed).
+    Plain comparisons and a prefix test, so the filter reaches the Parquet scan."""
+    return (
+        F.col("invoice").startswith("C") & (F.col("quantity") < 0) & price_ok() & time_ok() & customer_ok()
+    )
+
+
 def reject_reason() -> Column:
     """The first staging rule a raw line breaks, NULL when the line is kept."""
     return (

@@ -148,3 +148,13 @@ def approx_staging_profile(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The twenty products with most units sold."""
     return approx.top_products_by_units(star.fact_order_items(staged_lines(spark, root)), n)
+
+
+def product_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and cancellations netted per product and invoice month."""
+    return reports.product_returns(invoice_lines(spark, root))
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months."""
+    return reports.customer_retention_cohorts(staged_lines(spark, root))

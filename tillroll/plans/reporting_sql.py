@@ -288,3 +288,57 @@ FROM units
 ORDER BY units_estimate DESC NULLS LAST, stock_code ASC NULLS LAST
 LIMIT 20
 """
+
+RETURN_RULE_SQL = (
+    "coalesce(starts_with(invoice, 'C') AND quantity < 0 AND price > 0 AND NOT isnan(price) "
+    "AND invoice_time IS NOT NULL AND customer_no IS NOT NULL, false)"
+)
+
+PRODUCT_RETURNS_SQL = f"""
+WITH lines AS (
+  SELECT CAST(stock_code AS VARCHAR) AS stock_code,
+         CAST(date_trunc('month', CAST(invoice_time AS DATE)) AS DATE) AS month,
+         quantity < 0 AS is_return,
+         abs(quantity) AS units,
+         CAST(CAST(abs(quantity) AS DECIMAL(18,0)) * CAST(TRY_CAST(price AS DECIMAL(38,9)) AS DECIMAL(19,9))
+              AS DECIMAL(38,9)) AS amount
+  FROM invoice_lines
+  WHERE {KEEP_RULE_SQL} OR {RETURN_RULE_SQL}
+),
+per AS (
+  SELECT stock_code, month,
+         CAST(coalesce(sum(units) FILTER (WHERE NOT is_return), 0) AS BIGINT) AS units_sold,
+         CAST(coalesce(sum(units) FILTER (WHERE is_return), 0) AS BIGINT) AS units_returned,
+         CAST(coalesce(sum(amount) FILTER (WHERE NOT is_return), 0) AS DECIMAL(38,9)) AS revenue,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_return), 0) AS DECIMAL(38,9)) AS refunds,
+         count(*) FILTER (WHERE is_return) AS return_lines
+  FROM lines
+  GROUP BY stock_code, month
+)
+SELECT stock_code, month, units_sold, units_returned, units_sold - units_returned AS net_units,
+       revenue, refunds, CAST(revenue - refunds AS DECIMAL(38,9)) AS net_revenue, return_lines,
+       CASE WHEN units_sold > 0 THEN CAST(units_returned AS DOUBLE) / units_sold END AS return_rate
+FROM per
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH {STAGED_CTE},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM staged
+),
+cohorts AS (
+  SELECT customer_id, month, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM active
+),
+cells AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset,
+         count(*) AS customers
+  FROM cohorts GROUP BY cohort_month, month_offset
+),
+sized AS (
+  SELECT *, max(CASE WHEN month_offset = 0 THEN customers END) OVER (PARTITION BY cohort_month) AS cohort_customers
+  FROM cells
+)
+SELECT cohort_month, month_offset, customers, cohort_customers,
+       CAST(customers AS DOUBLE) / cohort_customers AS retention
+FROM sized
+"""
