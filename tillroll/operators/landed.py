@@ -18,6 +18,22 @@ from tillroll.functions import csvline
 QUARANTINE_COLUMNS = ["file_name", "line_no", "ingestion_dt", "record", "reason"]
 
 
+def spread_for_parse(text: DataFrame) -> DataFrame:
+    """The landed lines spread over all cores when the scan yields fewer tasks.
+
+    Parsing costs far more per line than reading, so a few large input splits
+    (one big file, a single-row-group table) would leave most cores idle. With as
+    many splits as cores, as when a cluster reads many files, the lines stay where
+    they are and nothing is shuffled.
+    """
+    if text.isStreaming:
+        return text
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    if text.rdd.getNumPartitions() >= cores:
+        return text
+    return text.repartition(cores)
+
+
 def parse_landed_lines(text: DataFrame) -> DataFrame:
     """Every landed line with its typed fields and the first reason it fails (or NULL).
 
@@ -27,7 +43,7 @@ def parse_landed_lines(text: DataFrame) -> DataFrame:
     separate when it would otherwise repeat a costly expression, so each line is
     split once (two regular-expression passes) and each field converted once.
     """
-    lines = text.select("file_name", "line_no", "ingestion_dt", "record").withColumn(
+    lines = spread_for_parse(text.select("file_name", "line_no", "ingestion_dt", "record")).withColumn(
         "_line", csvline.without_line_end(F.col("record"))
     )
     split = lines.withColumns(
