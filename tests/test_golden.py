@@ -172,6 +172,28 @@ def test_multi_snapshot_equals_single(spark, orders):
         assert got == one
 
 
+def test_multi_snapshot_in_slices_and_empty(spark, orders, monkeypatch):
+    requests = spark.createDataFrame(
+        [(1, S, 12, 90), (2, dt.date(2012, 2, 29), 12, 90), (3, S, 6, 30), (4, None, 12, 90), (5, S, 0, 0)],
+        "snapshot_id bigint, snapshot_date date, lookback_months int, active_days int",
+    )
+    whole = sorted(map(tuple, feat.customer_features_multi_snapshot(orders, requests).collect()), key=repr)
+    # A request without a date still gets one row per customer, with nothing recent.
+    undated = [r for r in whole if r[0] == 4]
+    assert len(undated) == orders.select("customer_id").distinct().count()
+    assert all(r[5] == 0 and r[3] is None for r in undated)
+    monkeypatch.setattr(feat, "MAX_REQUESTS_PER_PASS", 2)
+    sliced = sorted(map(tuple, feat.customer_features_multi_snapshot(orders, requests).collect()), key=repr)
+    assert sliced == whole
+    assert feat.customer_features_multi_snapshot(orders, requests.limit(0)).count() == 0
+
+
+def test_multi_snapshot_pairs_no_orders_with_requests(spark, orders):
+    requests = spark.createDataFrame([(1, S, 12, 90)], "snapshot_id bigint, snapshot_date date, lookback_months int, active_days int")
+    plan = feat.customer_features_multi_snapshot(orders, requests)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_forward_features(orders):
     fwd = {r.customer_id: r for r in feat.forward_activity_features(orders, dt.date(2011, 9, 10)).collect()}
     # Customer 4 only orders after the snapshot and so has no row.

@@ -97,9 +97,10 @@ def customer_features_core(
     return customer_features(orders, snapshot_date, lookback_months, active_days).select(*CORE_FEATURE_COLUMNS)
 
 
-# Snapshot requests are a short list of dates by nature; this bounds the size of
-# the side that is broadcast to every task of the range joins below.
-MAX_BROADCAST_REQUESTS = 10_000
+# Snapshot requests are a short list of dates by nature. The list is counted and
+# handed to every task as one constant array, so this bounds its size; a longer
+# list is processed in slices of at most this many requests.
+MAX_REQUESTS_PER_PASS = 2_000
 
 
 def customer_features_multi_snapshot(orders: DataFrame, requests: DataFrame) -> DataFrame:
@@ -108,10 +109,16 @@ def customer_features_multi_snapshot(orders: DataFrame, requests: DataFrame) ->
     Only recency, the recent-window counts and the label depend on the request;
     first and last dates, order counts, lifetime revenue and active months do not,
     because the recent window has no upper bound. So the request-independent part
-    is one aggregation per customer, and the recent part joins pre-aggregated rows
-    (one per customer and invoice, one per customer and day) to the broadcast
-    request list on ``date >= cut`` and sums per (request, customer). The request
-    list is counted before it is broadcast; a longer list is processed in slices.
+    is one aggregation per customer, which is then expanded to one row per request
+    from the size-checked request list (the output is that grid by definition).
+
+    The recent part never pairs orders with requests. Orders are reduced to one
+    row per customer and day carrying the day's revenue and the invoices that end
+    on that day; a running sum from the latest day backwards gives, for every day,
+    the revenue and invoice count on or after it. Each grid row then takes the
+    running value of the earliest day on or after its cut, found by one sort of
+    the customer's days and requests together. A customer has at most one row per
+    calendar day plus one per request there, however many orders it holds.
     """
     reqs = requests.select(
         F.col("snapshot_id").cast("bigint").alias("snapshot_id"),
@@ -120,18 +127,12 @@ def customer_features_multi_snapshot(orders: DataFrame, requests: DataFrame) ->
         F.date_sub(F.col("snapshot_date"), F.col("active_days")).alias("active_cut"),
     )
     n_requests = reqs.count()
-    if n_requests > MAX_BROADCAST_REQUESTS:
-        return _multi_snapshot_in_slices(orders, reqs, n_requests)
-    return _multi_snapshot(orders, F.broadcast(reqs))
-
-
-def _multi_snapshot_in_slices(orders: DataFrame, reqs: DataFrame, n_requests: int) -> DataFrame:
-    n_slices = n_requests // MAX_BROADCAST_REQUESTS + 1
-    ranked = reqs.withColumn("slice", F.floor(F.percent_rank().over(_by_id()) * n_slices))
-    slices = [r["slice"] for r in ranked.select("slice").distinct().collect()]
+    if n_requests <= MAX_REQUESTS_PER_PASS:
+        return _multi_snapshot(orders, reqs.collect())
+    n_slices = n_requests // MAX_REQUESTS_PER_PASS + 1
+    ranked = reqs.withColumn("slice", F.floor(F.percent_rank().over(Window.orderBy("snapshot_id")) * n_slices))
     parts = [
-        _multi_snapshot(orders, F.broadcast(ranked.filter(F.col("slice") == s).drop("slice")))
-        for s in sorted(slices)
+        _multi_snapshot(orders, ranked.filter(F.col("slice") == s).drop("slice").collect()) for s in range(n_slices + 1)
     ]
     result = parts[0]
     for p in parts[1:]:
@@ -139,11 +140,21 @@ def _multi_snapshot_in_slices(orders: DataFrame, reqs: DataFrame, n_requests: in
     return result
 
 
-def _by_id() -> Window:
-    return Window.orderBy("snapshot_id")
+def _request_array(rows: list) -> Column:
+    return F.array(
+        *[
+            F.struct(
+                F.lit(r["snapshot_id"]).cast("bigint").alias("snapshot_id"),
+                F.lit(r["snapshot_date"]).cast("date").alias("snapshot_date"),
+                F.lit(r["recent_cut"]).cast("date").alias("recent_cut"),
+                F.lit(r["active_cut"]).cast("date").alias("active_cut"),
+            )
+            for r in rows
+        ]
+    )
 
 
-def _multi_snapshot(orders: DataFrame, reqs: DataFrame) -> DataFrame:
+def _multi_snapshot(orders: DataFrame, rows: list) -> DataFrame:
     base = orders.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last"),
         F.min("invoice_date").alias("first"),
@@ -151,25 +162,51 @@ def _multi_snapshot(orders: DataFrame, reqs: DataFrame) -> DataFrame:
         money_sum(F.col("order_amount")).alias("lifetime_revenue"),
         F.count_distinct(F.trunc("invoice_date", "month")).cast("bigint").alias("active_months"),
     )
-    invoices = (
-        orders.filter(F.col("invoice_no").isNotNull())
+    empty = {"snapshot_id": None, "snapshot_date": None, "recent_cut": None, "active_cut": None}
+    grid = base.select("*", F.explode(_request_array(rows or [empty])).alias("r")).select(
+        *base.columns, "r.snapshot_id", "r.snapshot_date", "r.recent_cut", "r.active_cut"
+    )
+    if not rows:
+        grid = grid.filter(F.lit(False))
+
+    dated = orders.filter(F.col("invoice_date").isNotNull())
+    day_amount = dated.groupBy("customer_id", "invoice_date").agg(money_sum(F.col("order_amount")).alias("amount"))
+    # An invoice is recent when any of its rows is, i.e. when its last day is.
+    day_invoices = (
+        dated.filter(F.col("invoice_no").isNotNull())
         .groupBy("customer_id", "invoice_no")
-        .agg(F.max("invoice_date").alias("invoice_last"))
+        .agg(F.max("invoice_date").alias("invoice_date"))
+        .groupBy("customer_id", "invoice_date")
+        .agg(F.count(F.lit(1)).alias("invoices"))
     )
-    frequency = (
-        invoices.join(reqs, F.col("invoice_last") >= F.col("recent_cut"))
-        .groupBy("snapshot_id", "customer_id")
-        .agg(F.count(F.lit(1)).alias("frequency"))
+    days = day_amount.join(day_invoices, ["customer_id", "invoice_date"], "left")
+    latest_first = Window.partitionBy("customer_id").orderBy(F.col("invoice_date").desc())
+    running = days.select(
+        "customer_id",
+        F.col("invoice_date").alias("key"),
+        F.lit(1).alias("side"),
+        F.sum("amount").over(latest_first).cast(MONEY).alias("amount_after"),
+        F.coalesce(F.sum("invoices").over(latest_first), F.lit(0)).cast("bigint").alias("invoices_after"),
     )
-    days = orders.groupBy("customer_id", "invoice_date").agg(money_sum(F.col("order_amount")).alias("day_amount"))
-    monetary = (
-        days.join(reqs, F.col("invoice_date") >= F.col("recent_cut"))
-        .groupBy("snapshot_id", "customer_id")
-        .agg(money_sum(F.col("day_amount")).alias("monetary"))
+    # Days sort before requests on the same date so that a cut picks its own day.
+    sweep = grid.select(
+        *grid.columns, F.col("recent_cut").alias("key"), F.lit(2).alias("side")
+    ).unionByName(running, allowMissingColumns=True)
+    upto = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.col("key").desc(), F.col("side"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    grid = base.crossJoin(reqs)
-    joined = grid.join(frequency, ["snapshot_id", "customer_id"], "left").join(
-        monetary, ["snapshot_id", "customer_id"], "left"
+    swept = sweep.select(
+        "*",
+        F.last("amount_after", ignorenulls=True).over(upto).alias("monetary_from"),
+        F.last("invoices_after", ignorenulls=True).over(upto).alias("frequency_from"),
+    ).filter(F.col("side") == 2)
+    has_cut = F.col("recent_cut").isNotNull()
+    joined = swept.select(
+        "*",
+        F.when(has_cut, F.col("monetary_from")).alias("monetary"),
+        F.when(has_cut, F.col("frequency_from")).alias("frequency"),
     )
     done = _finish(
         F.col("snapshot_date"), F.col("active_cut"), F.col("last"), F.col("first"), F.col("monetary"), F.col("frequency")
