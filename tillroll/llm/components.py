@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if parents is None:
         return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root"))
     return stored(parents, "components")
+
+
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` points linked by ``(a, b)``: the smallest point of each one's component."""
+    root = np.arange(n)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        open_links = root[a] != root[b]
+        a, b = a[open_links], b[open_links]
+    return root

@@ -11,12 +11,13 @@ Two merges find the links, and both confirm each candidate pair on the full sets
 
 1. every document of a posting is compared with one leader of that posting, which
    joins groups of thousands of near copies without forming their pairs;
-2. postings whose documents already form one component are skipped; in the others,
-   documents outside the posting's largest component are compared with all documents
-   of other components.
+2. leaders whose documents already form one component are skipped; for the others,
+   documents outside the largest component are compared with all documents of that
+   leader, in tiles of bounded size that return a spanning forest of the links found.
 
-No pair of different components that share a posting goes unchecked, so components
-equal those of the complete link graph, while pairs inside a component are never formed.
+Documents that share a posting share its leader, so no pair of different components goes
+unchecked and components equal those of the complete link graph. Pairs inside a
+component are never formed, and pairs without a link never leave a tile.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import connected_components, smallest_linked
 from tillroll.llm.scratch import stored
 from tillroll.llm.word_hashes import mix, shingle_hashes
 
 COORDINATES = 32
 ROWS = 4
 MATCHES = 2
+TILE_ROWS = 2_048
 
 
 def _hash_family(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +117,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _similar_sets(a: pa.ChunkedArray, b: pa.ChunkedArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(i, j)`` of similar sets, by products of 0/1 matrices over shared shingles."""
+    sizes = [np.array([len(x) for x in side.to_numpy()]) for side in (a, b)]
+    split = sizes[0].sum()
+    values = np.concatenate([np.asarray(side.combine_chunks().flatten()) for side in (a, b)])
+    rows = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
+    _, column, held = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+    sides = []
+    for part in (slice(0, split), slice(split, None)):
+        order = np.argsort(column[part], kind="stable")
+        sides.append((column[part][order], rows[part][order]))
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, int(column.max(initial=-1)) + 1, 4096):
+        blocks = []
+        for (columns, owners), n in zip(sides, sizes, strict=True):
+            low, high = np.searchsorted(columns, [at, at + 4096])
+            block = np.zeros((len(n), 4096), np.float32)
+            block[owners[low:high], columns[low:high] - at] = 1
+            blocks.append(block)
+        shared += blocks[0] @ blocks[1].T
+    return np.nonzero(100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared))
+
+
+def _links_outside(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components, of ``members (leader, set_id, root)``."""
+    hubs = (
+        members.groupBy("leader", "root")
+        .count()
+        .groupBy("leader")
+        .agg(F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("all"), F.count("*").alias("roots"))
+        .filter("roots > 1")
+        .select("leader", F.col("top.root").alias("hub"), F.ceil(F.col("all") / TILE_ROWS).alias("n_all"), F.ceil((F.col("all") - F.col("top.count")) / TILE_ROWS).alias("n_out"))
+    )
+    rows = members.join(hubs, "leader").withColumn("spot", F.xxhash64("set_id"))
+    outside = rows.filter("root <> hub").select("leader", "set_id", F.lit(True).alias("out"), F.expr("pmod(spot, n_out)").alias("i"), F.explode(F.expr("sequence(0L, n_all - 1)")).alias("j"))
+    every = rows.select("leader", "set_id", F.lit(False).alias("out"), F.explode(F.expr("sequence(0L, n_out - 1)")).alias("i"), F.expr("pmod(spot, n_all)").alias("j"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        out = tile["out"].to_numpy()
+        first, second = tile.filter(pa.array(out)), tile.filter(pa.array(~out))
+        a = b = np.zeros(0, int)
+        if len(first) and len(second):
+            a, b = _similar_sets(first["shingles"], second["shingles"], percent)
+        ids, point = np.unique(np.concatenate([first["set_id"].to_numpy(), second["set_id"].to_numpy()]), return_inverse=True)
+        root = smallest_linked(len(ids), point[a], point[len(first) + b])
+        linked = root != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
+
+    tiles = outside.unionAll(every).join(sets, "set_id")
+    return tiles.select("leader", "i", "j", "set_id", "out", "shingles").groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -126,8 +181,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     signatures = stored(shingle_signatures(docs, id_col, text_col, words), "signatures")
     sets = signatures.filter("set_id is not null")
-    members = sets.groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("postings").alias("postings"))
-    posted = members.select("set_id", "n", "id", F.explode("postings").alias("posting"))
+    distinct = sets.groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("postings").alias("postings"))
+    posted = distinct.select("set_id", "n", "id", F.explode("postings").alias("posting"))
 
     # the smallest set_id ^ posting picks another leader per posting and can be undone
     scrambled = F.col("set_id").bitwiseXOR(F.col("posting"))
@@ -150,29 +205,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     links = stored(_confirmed(first, shingles, percent), "links")
     reached = connected_components(links)
 
-    labelled = stored(
-        shared.join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select("posting", "set_id", "n", F.coalesce("root", "set_id").alias("root")),
-        "labelled-postings",
-    )
-    largest = (
-        labelled.groupBy("posting", "root")
-        .count()
-        .groupBy("posting")
-        .agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("roots"))
-        .filter("roots > 1")
-        .select("posting", F.col("top.root").alias("hub"))
-    )
-    open_lists = labelled.join(largest, "posting")
-    outside = open_lists.filter("root <> hub").select("posting", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    others = open_lists.select("posting", F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"), (F.col("root") == F.col("hub")).alias("in_hub"))
-    rest = (
-        outside.join(others, "posting")
-        .filter("a_root <> b_root and (in_hub or a < b)")
-        .filter(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(stored(rest, "remaining-pairs"), shingles, percent)
+    members = shared.select("leader", "set_id").distinct().join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+    members = stored(members.select("leader", "set_id", F.coalesce("root", "set_id").alias("root")), "leader-members")
+    more = stored(_links_outside(members, shingles, percent), "more-links")
     roots = connected_components(links.unionAll(more)).withColumnRenamed("vertex", "set_id")
 
     found = signatures.select("id", "n_shingles", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import connected_components, smallest_linked
 from tillroll.llm.scratch import stored
 from tillroll.llm.top_k import is_finite, matrix
 
@@ -52,20 +52,6 @@ def cosine_bounds(turned: np.ndarray, codes: np.ndarray, factors: np.ndarray) ->
     return estimate + error.astype(np.float32) + np.float32(1e-5)
 
 
-def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For ``n`` points linked by ``(a, b)``: the smallest point of each one's component."""
-    root = np.arange(n)
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        while (root[root] != root).any():
-            root = root[root]
-        open_links = root[a] != root[b]
-        a, b = a[open_links], b[open_links]
-    return root
-
-
 def _links(units: np.ndarray, codes: np.ndarray, factors: np.ndarray, block: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(i, j)`` of one tile with a cosine of at least ``least``.
 
@@ -130,7 +116,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             a = b = np.zeros(0, int)
         else:
             a, b = _links(matrix(tile, "v"), codes, np.asarray(tile.column("factor")), block, cosine)
-        counts, root = np.bincount(np.concatenate([a, b]), minlength=len(ids)), _forest(len(ids), a, b)
+        counts, root = np.bincount(np.concatenate([a, b]), minlength=len(ids)), smallest_linked(len(ids), a, b)
         linked = counts > 0
         return pa.table({"id": ids[linked], "links": counts[linked].astype(np.int64), "next": ids[root[linked]]})
 
