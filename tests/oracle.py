@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["invoice_lines", "landed_text", "snapshot_dates"]
+TABLES = ["invoice_lines", "landed_text", "relanded_text", "snapshot_dates"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -55,7 +55,7 @@ def test_daily_refresh_rerun_gives_same_tables(spark, sf001):
     assert wh.table("raw_online_retail").filter("ingestion_dt > '2011-06-30'").count() == 0
 
 
-def test_landing_replaces_one_day_and_leaves_others(spark, sf001):
+def test_landing_replaces_one_file_and_leaves_others(spark, sf001):
     root = tempfile.mkdtemp(prefix="tillroll-landing-")
     text = landed_text(spark, sf001)
     files = sorted(r.file_name for r in text.select("file_name").distinct().collect())
@@ -70,5 +70,30 @@ def test_landing_replaces_one_day_and_leaves_others(spark, sf001):
     expected = sorted(((target, r.line_no, r.record) for r in f1.collect()), key=repr)
     assert once == expected
     land_files(f2, root, target)
-    replaced = read_landing(spark, root, [target]).select("line_no", "record")
-    assert rows(replaced) == rows(f2.select("line_no", "record"))
+    both = read_landing(spark, root, [target]).select("line_no", "record")
+    assert rows(both) == rows(f1.unionByName(f2).select("line_no", "record"))
+
+
+def test_warehouses_in_one_session_stay_apart(spark):
+    one, two = (Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-apart-")) for _ in range(2))
+    one.replace_table(spark.range(3), "numbers")
+    assert not two.has_table("numbers")
+    two.replace_table(spark.range(5), "numbers")
+    assert (one.table("numbers").count(), two.table("numbers").count()) == (3, 5)
+
+
+def test_tables_of_one_write_are_found_by_a_new_session(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-split-"))
+    wh.replace_tables_by(spark.range(10).selectExpr("id", "id < 4 as small"), "small", {"true": "small", "false": "large"})
+    again = Warehouse(spark, wh.root, database="tillroll_other_session")
+    assert (again.table("small").count(), again.table("large").count()) == (4, 6)
+
+
+def test_landing_a_file_onto_itself_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="tillroll-landing-")
+    day = dt.date(2011, 3, 1)
+    rows = spark.createDataFrame([("in/a.csv", 1, day, "x"), ("in/b.csv", 1, day, "y")], "file_name string, line_no bigint, ingestion_dt date, record string")
+    land_files(rows, root)
+    assert land_files(read_landing(spark, root), root, source_root=root) is None
+    land_files(rows.filter("record = 'x'"), root)
+    assert sorted(r["record"] for r in read_landing(spark, root).collect()) == ["x", "y"]

@@ -179,3 +179,12 @@ def test_csv_reader_agrees_with_text_parser_on_well_formed_lines(spark, tmp_path
     assert sorted(map(_key, csv_rows.collect())) == sorted(map(_key, parsed.collect()))
     inferred = read_csv_extracts(spark, str(tmp_path), infer=True)
     assert inferred.count() == 3
+
+
+def test_long_quoted_field_parses(spark):
+    # made up for the test: a description of 200,000 characters with commas and quotes
+    text = 'A "B", ' * 28_572
+    quoted = text.replace('"', '""')
+    rows = [("ingestion_dt=2011-01-01/f.csv", n, dt.date(2011, 1, 1), r) for n, r in enumerate([HEADER, f'1,2,"{quoted}",3,2011-01-01 10:00:00,1.5,7.0,X'], 1)]
+    raw = landed.load_raw_csv(spark.createDataFrame(rows, "file_name string, line_no bigint, ingestion_dt date, record string")).collect()
+    assert [(r["description"], r["quantity"], r["country"]) for r in raw] == [(text, 3, "X")]

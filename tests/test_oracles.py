@@ -10,6 +10,9 @@ from oracle import assert_same, duck
 from tillroll.plans import features, features_sql, jobs, reporting, reporting_sql
 
 CASES = {
+    "sales_cube": (reporting.sales_cube, reporting_sql.SALES_CUBE_SQL),
+    "landing_alerts": (reporting.landing_alerts, reporting_sql.LANDING_ALERTS_SQL),
+    "extract_corrections": (reporting.extract_corrections, reporting_sql.EXTRACT_CORRECTIONS_SQL),
     "stage_lines_minimal": (reporting.stage_lines_minimal, reporting_sql.STAGE_LINES_MINIMAL_SQL),
     "staging_rejects": (reporting.staging_rejects, reporting_sql.STAGING_REJECTS_SQL),
     "raw_rule_counts": (reporting.raw_rule_counts, reporting_sql.RAW_RULE_COUNTS_SQL),

@@ -55,6 +55,6 @@ def test_every_customer_is_scored_once_with_a_consistent_class(spark, sf001):
     scores = modelling.score_customers(spark, sf001).collect()
     assert sorted(r["customer_id"] for r in scores) == sorted(split)
     for r in scores:
-        probability = r["proba_is_active_90d"]
+        probability = r["proba_active_90d"]
         assert 0.0 <= probability <= 1.0
         assert r["predicted_is_active_90d"] == (1 if probability > 0.5 else 0)

@@ -1,9 +1,7 @@
-"""Parsing one CSV text line per row with built-in expressions.
+"""Parsing one CSV text line per row with Spark's own CSV reader.
 
-A line is split into fields by a regular expression that accepts a field either
-enclosed in double quotes (a doubled quote inside stands for one quote and commas
-are text) or running to the next comma. Everything stays in the JVM, so landed
-files of any size parse in parallel, one text line per row.
+Lines are parsed one per row inside the JVM, so landed files of any size parse in
+parallel; the conversions below then check each field's text strictly.
 """
 
 from __future__ import annotations
@@ -15,11 +13,9 @@ from pyspark.sql import functions as F
 EXTRACT_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 BYTE_ORDER_MARK = "\ufeff"
 
-_QUOTED = r'"(?:[^"]|"")*"'
-# One field preceded by its comma: either a quoted field that ends at a comma or
-# the end of the line (group 1 holds the text between the quotes), or everything
-# up to the next comma (group 2).
-_FIELD_AFTER_COMMA = r',(?:"((?:[^"]|"")*)"(?=,|\z)|([^,]*))'
+FIELDS = 8
+_FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(FIELDS)) + ", malformed string"
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 _INTEGER = r"^-?[0-9]+\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -36,20 +32,14 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, rf"^{BYTE_ORDER_MARK}", "")
 
 
-def quoted_parts(line: Column) -> Column:
-    """Per field, the text between its quotes ('' for a field that is not quoted)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+def csv_fields(line: Column) -> Column:
+    """Struct of the fields ``f0`` to ``f7``; ``malformed`` is set unless there are eight."""
+    return F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)
 
 
-def plain_parts(line: Column) -> Column:
-    """Per field, its text when not quoted ('' for a quoted field); its size is the field count."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 2)
-
-
-def field_text(quoted: Column, plain: Column, i: int) -> Column:
-    """Text of field ``i``: doubled quotes halved when quoted; NULL when empty."""
-    q = F.get(quoted, F.lit(i))
-    text = F.when(q != "", F.replace(q, F.lit('""'), F.lit('"'))).otherwise(F.get(plain, F.lit(i)))
+def field_text(fields: Column, i: int) -> Column:
+    """Text of field ``i``; NULL when empty, quoted or not."""
+    text = fields[f"f{i}"]
     return F.when(F.length(text) > 0, text)
 
 

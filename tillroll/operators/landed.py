@@ -18,22 +18,6 @@ from tillroll.functions import csvline
 QUARANTINE_COLUMNS = ["file_name", "line_no", "ingestion_dt", "record", "reason"]
 
 
-def spread_for_parse(text: DataFrame) -> DataFrame:
-    """The landed lines spread over all cores when the scan yields fewer tasks.
-
-    Parsing costs far more per line than reading, so a few large input splits
-    (one big file, a single-row-group table) would leave most cores idle. With as
-    many splits as cores, as when a cluster reads many files, the lines stay where
-    they are and nothing is shuffled.
-    """
-    if text.isStreaming:
-        return text
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    if text.rdd.getNumPartitions() >= cores:
-        return text
-    return text.repartition(cores)
-
-
 def parse_landed_lines(text: DataFrame) -> DataFrame:
     """Every landed line with its typed fields and the first reason it fails (or NULL).
 
@@ -41,19 +25,16 @@ def parse_landed_lines(text: DataFrame) -> DataFrame:
     and is flagged by ``is_first_line``. The parse runs as a chain of projections,
     each reading the columns the previous one computed: Catalyst keeps a projection
     separate when it would otherwise repeat a costly expression, so each line is
-    split once (two regular-expression passes) and each field converted once.
+    parsed once and each field converted once.
     """
-    lines = spread_for_parse(text.select("file_name", "line_no", "ingestion_dt", "record")).withColumn(
-        "_line", csvline.without_line_end(F.col("record"))
-    )
+    lines = text.select("file_name", "line_no", "ingestion_dt", "record").withColumn("_line", csvline.without_line_end(F.col("record")))
     split = lines.withColumns(
         {
-            "_q": csvline.quoted_parts(F.col("_line")),
-            "_p": csvline.plain_parts(F.col("_line")),
+            "_fields": csvline.csv_fields(F.col("_line")),
             "_is_header": csvline.without_bom(F.col("_line")) == csvline.EXTRACT_HEADER,
         }
     )
-    fields = split.withColumns({f"_f{i}": csvline.field_text(F.col("_q"), F.col("_p"), i) for i in range(8)})
+    fields = split.withColumns({f"_f{i}": csvline.field_text(F.col("_fields"), i) for i in range(csvline.FIELDS)})
     typed = fields.withColumns(
         {
             "_quantity": csvline.parse_long(F.col("_f3")),
@@ -67,7 +48,7 @@ def parse_landed_lines(text: DataFrame) -> DataFrame:
         F.when(first, F.lit(None).cast("string"))
         .when(F.col("_line") == "", F.lit("empty"))
         .when(F.col("_is_header"), F.lit("header"))
-        .when(F.size(F.col("_p")) != 8, F.lit("field_count"))
+        .when(F.col("_fields.malformed").isNotNull(), F.lit("field_count"))
         .when(F.col("_f3").isNotNull() & F.col("_quantity").isNull(), F.lit("quantity"))
         .when(F.col("_f4").isNotNull() & F.col("_invoice_time").isNull(), F.lit("invoice_date"))
         .when(F.col("_f5").isNotNull() & F.col("_price").isNull(), F.lit("price"))

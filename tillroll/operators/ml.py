@@ -242,7 +242,7 @@ def score_customers(model: TrainedModel, features: DataFrame, key: str = "custom
     return scored.select(
         key,
         F.when(F.col("p") > 0.5, 1).otherwise(0).cast("bigint").alias(f"predicted_{model.label}"),
-        F.col("p").cast("double").alias(f"proba_{model.label}"),
+        F.col("p").cast("double").alias(f"proba_{model.label.removeprefix('is_')}"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, money_per_count, money_sum, money_times_count, to_money
-from tillroll.operators.staging import keep_filter, return_filter
+from tillroll.operators.staging import keep_filter, keep_rule, return_filter
 
 
 def sales_daily(orders: DataFrame) -> DataFrame:
@@ -193,3 +193,58 @@ def customer_retention_cohorts(stg: DataFrame) -> DataFrame:
         size.cast("bigint").alias("cohort_customers"),
         (F.col("customers") / size).cast("double").alias("retention"),
     )
+
+
+def sales_cube(staged: DataFrame) -> DataFrame:
+    """Every subtotal over month, country and product; a flag tells a total from a NULL value."""
+    rows = staged.select(F.trunc("invoice_date", "month").alias("month"), "country", "stock_code", "invoice_no", "customer_id", "quantity", "line_amount")
+    flags = [F.grouping(c).cast("boolean").alias(name) for c, name in (("month", "all_months"), ("country", "all_countries"), ("stock_code", "all_products"))]
+    cube = rows.cube("month", "country", "stock_code").agg(
+        *flags,
+        F.count_distinct("invoice_no").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        money_sum(F.col("line_amount")).alias("revenue"),
+    )
+    return cube.filter("units is not null")
+
+
+def landing_alerts(raw: DataFrame) -> DataFrame:
+    """Per calendar day: lines landed, lines kept, the usual volume and an alert, if any.
+
+    The usual volume is the mean of the same weekday in the four weeks before. Only
+    one row per day is left when days are compared.
+    """
+    daily = raw.groupBy("ingestion_dt").agg(F.count("*").alias("n"), F.count_if(keep_rule()).alias("kept"))
+    span = daily.agg(F.min("ingestion_dt").alias("first"), F.max("ingestion_dt").alias("last")).filter("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("landing_day")).join(daily, F.col("landing_day") == F.col("ingestion_dt"), "left")
+    by_day = Window.orderBy("landing_day")
+    filled = days.select("landing_day", F.coalesce("n", F.lit(0)).alias("lines"), F.coalesce("kept", F.lit(0)).alias("kept_lines"))
+    earlier = F.array_compact(F.array(*[F.lag("lines", back).over(by_day) for back in (7, 14, 21, 28)]))
+    total = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda a, x: a + x)
+    usual = filled.withColumn("usual_lines", F.when(F.size(earlier) > 0, total / F.size(earlier)))
+    alert = (
+        F.when(F.col("lines") == 0, "missing")
+        .when(2 * F.col("kept_lines") < F.col("lines"), "rejects")
+        .when(2 * F.col("lines") < F.col("usual_lines"), "few")
+        .when(F.col("lines") > 2 * F.col("usual_lines"), "many")
+    )
+    return usual.withColumn("alert", alert)
+
+
+def extract_corrections(text: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between successive landings of an extract."""
+    name = F.regexp_extract("file_name", r"([^/]*)$", 1).alias("extract_name")
+    copies = text.groupBy(name, "ingestion_dt", "record").agg(F.count("*").alias("copies"))
+    history = Window.partitionBy("extract_name").orderBy("ingestion_dt")
+    landings = (
+        text.select(name, "ingestion_dt")
+        .distinct()
+        .withColumns({"earlier": F.lag("ingestion_dt").over(history), "later": F.lead("ingestion_dt").over(history)})
+    )
+    known = copies.join(landings, ["extract_name", "ingestion_dt"])
+    none = F.lit(0).cast("bigint")
+    after = known.filter("earlier is not null").select("extract_name", "ingestion_dt", "record", none.alias("before"), F.col("copies").alias("after"))
+    before = known.filter("later is not null").select("extract_name", F.col("later").alias("ingestion_dt"), "record", F.col("copies").alias("before"), none.alias("after"))
+    both = after.unionByName(before).groupBy("extract_name", "ingestion_dt", "record")
+    return both.agg(F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after")).filter("copies_before <> copies_after")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import features as feat
 from tillroll.plans.reporting import order_fact, staged_lines
+from tillroll.sources.catalog import Warehouse
 from tillroll.sources.tables import snapshot_requests
 
 REFERENCE_SNAPSHOT = feat.REFERENCE_SNAPSHOT
@@ -24,12 +25,13 @@ def feature_rows(spark: SparkSession, root: str, snapshot_date: dt.date = REFERE
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """Ten RFM and tenure features per customer with the 90-day activity label."""
-    return feature_rows(spark, root)
+    return Warehouse(spark).replace_table(feature_rows(spark, root), "customer_features")
 
 
 def customer_features_core(spark: SparkSession, root: str) -> DataFrame:
     """The six-column customer snapshot."""
-    return feat.customer_features_core(order_fact(spark, root), REFERENCE_SNAPSHOT)
+    rows = feat.customer_features_core(order_fact(spark, root), REFERENCE_SNAPSHOT)
+    return Warehouse(spark).replace_table(rows, "customer_features_core")
 
 
 def customer_features_multi_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tillroll.functions.money import MONEY, money_sum
 from tillroll.operators import features as feat
 from tillroll.operators import quality, reports, staging, star
 from tillroll.plans.features import REFERENCE_SNAPSHOT
+from tillroll.plans.reporting import SALES_DAILY_VIEW_SQL, TOP_PRODUCTS_VIEW_SQL
 from tillroll.plans.modelling import train_evaluate_score_on
 from tillroll.sources.catalog import Warehouse, list_dirs, new_version, read_marker, write_marker
 from tillroll.sources.daystore import DayPartitionedStore
@@ -25,25 +26,6 @@ from tillroll.sources.tables import invoice_lines
 
 ORDER_KEYS = star.ORDER_KEYS
 
-SALES_DAILY_VIEW_SQL = """
-SELECT invoice_date AS date,
-       count(DISTINCT invoice_no) AS orders,
-       count(DISTINCT customer_id) AS customers,
-       CAST(sum(order_amount) AS DECIMAL(38,9)) AS revenue,
-       CAST(try_divide(CAST(sum(order_amount) AS DECIMAL(38,9)), count(DISTINCT invoice_no)) AS DECIMAL(38,9)) AS aov
-FROM {db}.fact_orders
-GROUP BY invoice_date
-"""
-
-TOP_PRODUCTS_VIEW_SQL = """
-SELECT i.stock_code, p.description,
-       CAST(sum(i.quantity) AS BIGINT) AS units_sold,
-       CAST(sum(i.line_amount) AS DECIMAL(38,9)) AS revenue
-FROM {db}.fact_order_items i LEFT JOIN {db}.dim_product p ON i.stock_code = p.stock_code
-GROUP BY i.stock_code, p.description
-"""
-
-
 def publish_star_schema(wh: Warehouse, raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Stage once, write three dimensions and two facts, publish the two report views."""
     stg = wh.replace_table(staging.stage_lines(raw, load_ts), "stg_online_retail")
@@ -103,7 +85,7 @@ class IncrementalOrders:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.wh = Warehouse(spark, f"{self.root}/tables", database="tillroll_incremental")
+        self.wh = Warehouse(spark, f"{self.root}/tables")
         self.staged = DayPartitionedStore(spark, f"{self.root}/staged_lines")
 
     def last_run(self) -> dt.date | None:

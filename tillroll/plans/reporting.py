@@ -1,7 +1,8 @@
 """Staging, quality, star-schema and report queries over the landed invoice lines.
 
-Each function takes a SparkSession and the folder holding the tables and returns
-a lazy DataFrame over the whole of ``invoice_lines``. Nothing is collected.
+Each function takes a SparkSession and the folder holding the tables and covers the whole
+of ``invoice_lines``. Queries named for a table or view of the warehouse replace it and
+return its rows; the others return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -9,7 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, dedupe, quality, reports, staging, star
-from tillroll.sources.tables import invoice_lines
+from tillroll.sources.catalog import Warehouse
+from tillroll.sources.tables import invoice_lines, landed_text, read_table
+
+SALES_DAILY_VIEW_SQL = """
+SELECT invoice_date AS date,
+       count(DISTINCT invoice_no) AS orders,
+       count(DISTINCT customer_id) AS customers,
+       CAST(sum(order_amount) AS DECIMAL(38,9)) AS revenue,
+       CAST(try_divide(CAST(sum(order_amount) AS DECIMAL(38,9)), count(DISTINCT invoice_no)) AS DECIMAL(38,9)) AS aov
+FROM {db}.fact_orders
+GROUP BY invoice_date
+"""
+
+TOP_PRODUCTS_VIEW_SQL = """
+WITH sold AS (
+  SELECT stock_code, sum(quantity) AS units, sum(line_amount) AS amount
+  FROM {db}.fact_order_items GROUP BY stock_code
+)
+SELECT stock_code, description, CAST(units AS BIGINT) AS units_sold, CAST(amount AS DECIMAL(38,9)) AS revenue
+FROM sold LEFT JOIN {db}.dim_product USING (stock_code)
+"""
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +47,7 @@ def order_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid sale lines, typed, with the run's load time."""
-    return staged_lines(spark, root)
+    return Warehouse(spark).replace_table(staged_lines(spark, root), "stg_online_retail")
 
 
 def stage_lines_minimal(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +57,7 @@ def stage_lines_minimal(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines that staging drops, with the first rule each breaks."""
-    return staging.staging_rejects(invoice_lines(spark, root))
+    return Warehouse(spark).replace_table(staging.staging_rejects(invoice_lines(spark, root)), "stg_rejects")
 
 
 def raw_rule_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -71,27 +92,27 @@ def arrival_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension."""
-    return star.dim_customer(staged_lines(spark, root))
+    return Warehouse(spark).replace_table(star.dim_customer(staged_lines(spark, root)), "dim_customer")
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension."""
-    return star.dim_product(staged_lines(spark, root))
+    return Warehouse(spark).replace_table(star.dim_product(staged_lines(spark, root)), "dim_product")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free calendar over the staged invoice dates."""
-    return star.dim_date(staged_lines(spark, root))
+    return Warehouse(spark).replace_table(star.dim_date(staged_lines(spark, root)), "dim_date")
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Line-grain sales fact."""
-    return star.fact_order_items(staged_lines(spark, root))
+    return Warehouse(spark).replace_table(star.fact_order_items(staged_lines(spark, root)), "fact_order_items")
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order-grain sales fact."""
-    return order_fact(spark, root)
+    return Warehouse(spark).replace_table(order_fact(spark, root), "fact_orders")
 
 
 def fact_orders_line_count(spark: SparkSession, root: str) -> DataFrame:
@@ -101,12 +122,18 @@ def fact_orders_line_count(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders, customers, revenue and average order value."""
-    return reports.sales_daily(order_fact(spark, root))
+    wh = Warehouse(spark)
+    wh.replace_table(order_fact(spark, root), "fact_orders")
+    return wh.publish_view("vw_sales_daily", SALES_DAILY_VIEW_SQL.format(db=f"`{wh.database}`"))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue for every product with its description."""
-    return reports.product_sales(staged_lines(spark, root))
+    wh = Warehouse(spark)
+    stg = wh.replace_table(staged_lines(spark, root), "stg_online_retail")
+    wh.replace_table(star.fact_order_items(stg), "fact_order_items")
+    wh.replace_table(star.dim_product(stg), "dim_product")
+    return wh.publish_view("vw_top_products", TOP_PRODUCTS_VIEW_SQL.format(db=f"`{wh.database}`"))
 
 
 def top_n_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -158,3 +185,21 @@ def product_returns(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Customers of each first-purchase month who buy again in later months."""
     return reports.customer_retention_cohorts(staged_lines(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers, units and revenue by month, country and product, all subtotals."""
+    return Warehouse(spark).replace_table(reports.sales_cube(staged_lines(spark, root)), "sales_cube")
+
+
+def landing_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing day with its volume and alert; days with an alert are also stored."""
+    days = reports.landing_alerts(invoice_lines(spark, root))
+    Warehouse(spark).replace_table(days.filter("alert is not null"), "landing_alerts")
+    return days
+
+
+def extract_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each further landing of an extract adds or removes."""
+    again = read_table(spark, root, "relanded_text").select("file_name", "line_no", "ingestion_dt", "record")
+    return reports.extract_corrections(landed_text(spark, root).unionByName(again))

@@ -207,12 +207,11 @@ SELECT * FROM daily
 """
 
 PRODUCT_SALES_CTE = """products AS (
-  SELECT stock_code, min(description) AS description FROM staged GROUP BY stock_code
+  SELECT stock_code, CASE WHEN stock_code IS NOT NULL THEN min(description) END AS description,
+         CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(line_amount) AS DECIMAL(38,9)) AS revenue
+  FROM staged GROUP BY stock_code
 ), product_sales AS (
-  SELECT i.stock_code, p.description, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
-         CAST(sum(i.line_amount) AS DECIMAL(38,9)) AS revenue
-  FROM staged i LEFT JOIN products p ON i.stock_code = p.stock_code
-  GROUP BY i.stock_code, p.description
+  SELECT stock_code, description, units_sold, revenue FROM products
 )"""
 
 TOP_PRODUCTS_SQL = f"""
@@ -342,3 +341,50 @@ SELECT cohort_month, month_offset, customers, cohort_customers,
        CAST(customers AS DOUBLE) / cohort_customers AS retention
 FROM sized
 """
+
+SALES_CUBE_SQL = f"""
+WITH {STAGED_CTE}
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, country, stock_code,
+       grouping(date_trunc('month', invoice_date)) = 1 AS all_months, grouping(country) = 1 AS all_countries,
+       grouping(stock_code) = 1 AS all_products,
+       count(DISTINCT invoice_no) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_amount) AS DECIMAL(38,9)) AS revenue
+FROM staged GROUP BY CUBE (date_trunc('month', invoice_date), country, stock_code)
+HAVING count(*) > 0
+"""
+
+LANDING_ALERTS_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(ingestion_dt), max(ingestion_dt), INTERVAL 1 DAY)) AS DATE) AS landing_day
+  FROM invoice_lines
+), volumes AS (
+  SELECT landing_day, count(ingestion_dt) AS lines,
+         count(ingestion_dt) FILTER (WHERE {KEEP_RULE_SQL}) AS kept_lines
+  FROM days LEFT JOIN invoice_lines ON ingestion_dt = landing_day GROUP BY landing_day
+), compared AS (
+  SELECT v.landing_day, v.lines, v.kept_lines, avg(w.lines) AS usual_lines
+  FROM volumes v LEFT JOIN volumes w ON v.landing_day - w.landing_day IN (7, 14, 21, 28)
+  GROUP BY v.landing_day, v.lines, v.kept_lines
+)
+SELECT *, CASE WHEN lines = 0 THEN 'missing' WHEN kept_lines < lines / 2 THEN 'rejects'
+               WHEN lines < usual_lines / 2 THEN 'few' WHEN lines > usual_lines * 2 THEN 'many' END AS alert
+FROM compared
+"""
+
+EXTRACT_CORRECTIONS_SQL = """
+WITH lines AS (
+  SELECT regexp_extract(file_name, '([^/]*)$', 1) AS extract_name, ingestion_dt, record
+  FROM (SELECT file_name, ingestion_dt, record FROM landed_text
+        UNION ALL SELECT file_name, ingestion_dt, record FROM relanded_text)
+), landings AS (
+  SELECT extract_name, ingestion_dt, lag(ingestion_dt) OVER (PARTITION BY extract_name ORDER BY ingestion_dt) AS earlier
+  FROM (SELECT DISTINCT extract_name, ingestion_dt FROM lines)
+)
+SELECT g.extract_name, g.ingestion_dt, l.record,
+       count(*) FILTER (WHERE l.ingestion_dt = g.earlier) AS copies_before,
+       count(*) FILTER (WHERE l.ingestion_dt = g.ingestion_dt) AS copies_after
+FROM landings g JOIN lines l ON l.extract_name = g.extract_name AND l.ingestion_dt IN (g.earlier, g.ingestion_dt)
+WHERE g.earlier IS NOT NULL
+GROUP BY g.extract_name, g.ingestion_dt, l.record
+HAVING copies_before <> copies_after
+"""

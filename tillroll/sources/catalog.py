@@ -12,12 +12,14 @@ The warehouse folder defaults to a subfolder of the session's
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "tillroll"
+PART_OF = "_PART_OF"  # marker naming the folder of a version written together with others
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -101,13 +103,17 @@ def new_version() -> str:
 
 
 class Warehouse:
-    """A folder of versioned Parquet tables registered in a catalog database."""
+    """A folder of versioned Parquet tables registered in a catalog database.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str = DEFAULT_DATABASE):
+    Unless named, the database belongs to the folder, so two warehouses in one session
+    never read each other's tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_root(spark)}/tillroll_warehouse").rstrip("/")
-        self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+        self.database = database or f"{DEFAULT_DATABASE}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -121,9 +127,22 @@ class Warehouse:
                 return version
         return None
 
-    def _register(self, name: str, location: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+    def _location(self, name: str, version: str) -> str:
+        """Folder holding a version's files, which may be part of a shared write."""
+        folder = f"{self.table_dir(name)}/{version}"
+        return read_marker(self.spark, f"{folder}/{PART_OF}") or folder
+
+    def _register(self, name: str, location: str, partitioned: bool = False) -> None:
+        """Point the catalog entry at ``location``; an entry of the same columns never vanishes."""
+        table = self.qualified(name)
+        if not partitioned and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            known, new = self.spark.table(table), self.spark.read.parquet(location)
+            if known.schema == new.schema and "PARTITIONED" not in self.spark.sql(f"SHOW CREATE TABLE {table}").first()[0]:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(table)
+                return
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
     def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Materialise ``df`` as the new version of table ``name`` and return a scan of it."""
@@ -134,7 +153,7 @@ class Warehouse:
             # adaptive execution splits a value too large for one task.
             writer = df.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by)
         writer.save(location)
-        self._register(name, location)
+        self._register(name, location, partitioned=bool(partition_by))
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         return self.spark.table(self.qualified(name))
@@ -146,13 +165,16 @@ class Warehouse:
         whose folder is that value's partition of the single write.
         """
         location = f"{self.table_dir('_split')}/{new_version()}"
-        df.hint("rebalance", column).write.format("parquet").partitionBy(column).save(location)
+        df.write.format("parquet").partitionBy(column).save(location)
         out = {}
         for value, name in names.items():
             part = f"{location}/{column}={value}"
             if not path_exists(self.spark, part):
                 empty = self.spark.createDataFrame([], df.drop(column).schema)
                 empty.write.format("parquet").save(part)
+            version = f"{self.table_dir(name)}/{new_version()}"
+            write_marker(self.spark, f"{version}/{PART_OF}", part)
+            write_marker(self.spark, f"{version}/_SUCCESS", "")
             self._register(name, part)
             out[value] = self.spark.table(self.qualified(name))
         return out
@@ -163,8 +185,7 @@ class Warehouse:
             version = self.current_version(name)
             if version is None:
                 raise LookupError(f"table {name} has no committed version under {self.root}")
-            location = f"{self.table_dir(name)}/{version}"
-            self._register(name, location)
+            self._register(name, self._location(name, version))
         return self.spark.table(self.qualified(name))
 
     def has_table(self, name: str) -> bool:
