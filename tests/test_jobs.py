@@ -7,10 +7,11 @@ import os
 import tempfile
 
 from tillroll.operators import staging, star
+from tillroll.operators.landed import QUARANTINE_COLUMNS
 from tillroll.plans import jobs, reporting
 from tillroll.sources.catalog import Warehouse
 from tillroll.sources.landing import land_files, read_landing
-from tillroll.sources.tables import invoice_lines, landed_text
+from tillroll.sources.tables import RAW_LINE_COLUMNS, invoice_lines, landed_text
 
 
 def rows(df):
@@ -97,3 +98,29 @@ def test_landing_a_file_onto_itself_changes_nothing(spark):
     assert land_files(read_landing(spark, root), root, source_root=root) is None
     land_files(rows.filter("record = 'x'"), root)
     assert sorted(r["record"] for r in read_landing(spark, root).collect()) == ["x", "y"]
+
+
+def test_features_from_files_use_the_latest_landing_of_each_extract(spark):
+    # Made-up extract lines for the test; the second landing corrects the first.
+    header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+    first = [header, "1,A,mug,2,2011-12-01 10:00:00,2.5,10.0,France", "2,A,mug,1,2011-12-02 10:00:00,2.5,11.0,France"]
+    second = [header, "1,A,mug,4,2011-12-01 10:00:00,2.5,10.0,France", "3,A,mug,x,2011-12-02 10:00:00,2.5,11.0,France"]
+    landings = [("in/a.csv", dt.date(2011, 12, 3), first), ("in/a.csv", dt.date(2011, 12, 5), second)]
+    text = spark.createDataFrame(
+        [(name, i, day, record) for name, day, records in landings for i, record in enumerate(records, 1)],
+        "file_name string, line_no bigint, ingestion_dt date, record string",
+    )
+    folder = tempfile.mkdtemp(prefix="tillroll-files-")
+    wh = Warehouse(spark, f"{folder}/tables")
+
+    def spend(run_date):
+        found = jobs.refresh_from_files(wh, text, f"{folder}/landing", run_date)
+        return {r.customer_id: float(r.monetary_12m) for r in found.collect()}
+
+    assert spend(dt.date(2011, 12, 4)) == {"10": 5.0, "11": 2.5}
+    assert spend(None) == spend(None) == {"10": 10.0}
+    again = Warehouse(spark, f"{folder}/tables", database="tillroll_files_again")
+    for tables in (wh, again):
+        assert tables.table("landed_quarantine").columns == QUARANTINE_COLUMNS
+        assert [r.reason for r in tables.table("landed_quarantine").collect()] == ["quantity"]
+        assert tables.table("raw_online_retail").columns == RAW_LINE_COLUMNS

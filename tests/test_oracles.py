@@ -57,6 +57,7 @@ CASES = {
         features.customer_behaviour_features,
         features_sql.CUSTOMER_BEHAVIOUR_FEATURES_SQL,
     ),
+    "customer_rfm_scores": (features.customer_rfm_scores, features_sql.CUSTOMER_RFM_SCORES_SQL),
     "build_star_schema": (jobs.build_star_schema, reporting_sql.SALES_DAILY_SQL),
     "daily_refresh": (jobs.daily_refresh, features_sql.CUSTOMER_FEATURES_CORE_SQL),
     "incremental_refresh": (jobs.incremental_refresh, reporting_sql.FACT_ORDERS_SQL),

@@ -1,10 +1,11 @@
 """Physical plans: filters and column pruning reach the scan, no Python in the hot path,
-no cartesian products, and the product report needs no extra shuffle for its join."""
+no cartesian products, and staged lines are hash-aggregated before anything is sorted."""
 
 from __future__ import annotations
 
 import pytest
 
+from tillroll.operators import reports, star
 from tillroll.plans import features, reporting
 
 
@@ -35,7 +36,7 @@ def test_no_python_and_no_cartesian(spark, sf001, build):
 
 
 def test_staging_filter_and_pruning_reach_the_scan(spark, sf001):
-    text = formatted(reporting.sales_daily(spark, sf001))
+    text = formatted(reports.sales_daily(reporting.order_fact(spark, sf001)))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed
     for predicate in [
@@ -51,8 +52,12 @@ def test_staging_filter_and_pruning_reach_the_scan(spark, sf001):
     assert scan and all("description" not in line and "ingestion_dt" not in line for line in scan)
 
 
-def test_product_report_is_one_aggregation(spark, sf001):
-    text = formatted(reporting.top_products(spark, sf001))
+@pytest.mark.parametrize("build", [reports.product_sales, star.dim_product, star.dim_customer])
+def test_lines_are_reduced_by_hashing_in_one_pass(spark, sf001, build):
+    text = formatted(build(reporting.staged_lines(spark, sf001)))
     nodes = [line for line in text.splitlines() if line.startswith("(")]
-    assert len([n for n in nodes if ") Exchange" in n]) == 1
+    assert len([n for n in nodes if "Scan parquet" in n]) == 1
     assert not [n for n in nodes if "Join" in n]
+    first_shuffle = next(i for i, n in enumerate(nodes) if ") Exchange" in n)
+    assert [n for n in nodes[:first_shuffle] if "HashAggregate" in n]
+    assert not [n for n in nodes[:first_shuffle] if "Sort" in n]

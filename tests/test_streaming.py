@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import dedupe, staging, star
 from tillroll.operators import features as feat
@@ -86,6 +87,21 @@ def test_stage_stream_and_dedupe_stream(spark, lines, days):
     assert rows(state.rows()) == rows(dedupe.dedupe_redelivered_lines(lines))
 
 
+def test_a_landing_day_may_span_batches(spark, lines):
+    state = jobs.RedeliveryDedupeState(spark, tempfile.mkdtemp(prefix="tillroll-split-"))
+    line = lines.limit(1)
+    later = line.withColumn("ingestion_dt", F.date_add("ingestion_dt", 3))
+    batches = [line, line, later, later.unionByName(later)]
+    emitted = []
+    for number, batch in enumerate(batches):
+        state.apply_batch(batch, number)
+        emitted.append(state.rows().count())
+    state.apply_batch(batches[-1], len(batches) - 1)
+    assert emitted == [1, 2, 2, 3]
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2]).unionByName(batches[3])
+    assert rows(state.rows()) == rows(dedupe.dedupe_redelivered_lines(everything))
+
+
 def test_parse_stream_fills_both_sinks_exactly(spark, data_dir):
     from tillroll.operators import landed
     from tillroll.sources.tables import landed_text

@@ -358,3 +358,42 @@ def customer_behaviour_features(stg: DataFrame) -> DataFrame:
         F.when(F.col("orders") > 0, F.col("units") / F.col("orders")).cast("double").alias("avg_units_per_order"),
         F.col("distinct_products").cast("bigint").alias("distinct_products"),
     )
+
+
+def customer_rfm_scores(features: DataFrame, groups: int = 5) -> DataFrame:
+    """Scores from 1 to ``groups`` for recency, recent orders and recent spend.
+
+    A score is 1 plus the whole part of ``groups`` times the share of customers with a
+    strictly worse value, so equal values score alike; a missing amount is the worst.
+    Customers are counted per value, and the values are ranked in ranges of about equal
+    numbers of values, so no task ranks all customers. The few values at which a score
+    rises are all that reaches the driver.
+    """
+    measures = {
+        "r": -F.col("recency_days").cast(MONEY),
+        "f": F.col("frequency_12m").cast(MONEY),
+        "m": F.coalesce(F.col("monetary_12m"), F.lit(-1).cast(MONEY)),
+    }
+    pairs = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast(MONEY).alias("value")) for name, value in measures.items()])
+    counts = features.select(F.inline(pairs)).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    edges = counts.groupBy("measure").agg(F.percentile_approx("value", [i / 200 for i in range(1, 200)]).alias("edges"))
+    ranged = counts.join(edges, "measure").select("measure", "value", "n", F.size(F.filter("edges", lambda e: e < F.col("value"))).alias("range"))
+    before = Window.partitionBy("measure").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        ranged.groupBy("measure", "range")
+        .agg(F.sum("n").alias("in_range"))
+        .select("measure", "range", F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("skipped"), F.sum("in_range").over(Window.partitionBy("measure")).alias("all"))
+    )
+    lower = Window.partitionBy("measure", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    worse = ranged.join(totals, ["measure", "range"]).withColumn("worse", F.col("skipped") + F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    rises = [F.min(F.when(groups * F.col("worse") >= k * F.col("all"), F.col("value"))).alias(f"from_{k + 1}") for k in range(1, groups)]
+    found = {row["measure"]: [v for v in row[1:] if v is not None] for row in worse.groupBy("measure").agg(*rises).collect()}
+
+    def score(name: str) -> Column:
+        total = F.lit(1)
+        for start in found.get(name, []):
+            total = total + (measures[name] >= F.lit(start)).cast("int")
+        return total.cast("int").alias(f"{name}_score")
+
+    scores = features.select("customer_id", score("r"), score("f"), score("m"))
+    return scores.withColumn("rfm_segment", F.concat("r_score", "f_score", "m_score"))

@@ -45,12 +45,14 @@ def product_sales(stg: DataFrame) -> DataFrame:
 
     The product dimension picks the smallest description per code and the line
     fact is the staged lines, so description and sums come from one pass; a NULL
-    code matches no dimension row and so gets a NULL description.
+    code matches no dimension row and so gets a NULL description. Lines are summed per
+    code and description first, which leaves few rows to sort for the smallest text.
     """
-    return stg.groupBy("stock_code").agg(
+    sold = stg.groupBy("stock_code", "description").agg(F.sum("quantity").alias("units"), money_sum(F.col("line_amount")).alias("amount"))
+    return sold.groupBy("stock_code").agg(
         F.when(F.col("stock_code").isNotNull(), F.min("description")).alias("description"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        money_sum(F.col("line_amount")).alias("revenue"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        money_sum(F.col("amount")).alias("revenue"),
     )
 
 

@@ -19,20 +19,29 @@ def dim_customer(stg: DataFrame) -> DataFrame:
     """Per customer: first and last purchase date, distinct invoices, revenue, one country.
 
     The country is the smallest non-NULL value on the customer's lines: a member of
-    the group, repeatable across runs, NULL only if every line lacks one.
+    the group, repeatable across runs, NULL only if every line lacks one. The smallest
+    text needs a sort, so lines are first reduced to one row per invoice and country.
     """
-    return stg.groupBy("customer_id").agg(
-        F.min("invoice_date").alias("first_purchase_date"),
-        F.max("invoice_date").alias("last_purchase_date"),
+    invoices = stg.groupBy("customer_id", "invoice_no", "country").agg(
+        F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"), money_sum(F.col("line_amount")).alias("amount")
+    )
+    return invoices.groupBy("customer_id").agg(
+        F.min("first").alias("first_purchase_date"),
+        F.max("last").alias("last_purchase_date"),
         F.count_distinct("invoice_no").alias("lifetime_invoices"),
-        money_sum(F.col("line_amount")).alias("lifetime_revenue"),
+        money_sum(F.col("amount")).alias("lifetime_revenue"),
         F.min("country").alias("country"),
     )
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
-    """One description per stock code (the smallest non-NULL one, repeatable)."""
-    return stg.groupBy("stock_code").agg(F.min("description").alias("description"))
+    """One description per stock code (the smallest non-NULL one, repeatable).
+
+    Lines are first counted per code and description, which leaves few texts to sort;
+    the optimizer would merge a plain distinct into the aggregation that follows.
+    """
+    named = stg.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 0")
+    return named.groupBy("stock_code").agg(F.min("description").alias("description"))
 
 
 def dim_date(stg: DataFrame) -> DataFrame:

@@ -36,7 +36,13 @@ def customer_features_core(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_features_multi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Features for every requested snapshot date and window."""
-    return feat.customer_features_multi_snapshot(order_fact(spark, root), snapshot_requests(spark, root))
+    orders = Warehouse(spark).replace_table(order_fact(spark, root), "fact_orders")
+    return feat.customer_features_multi_snapshot(orders, snapshot_requests(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend of every customer scored from 1 to 5 against all others."""
+    return feat.customer_rfm_scores(customer_features(spark, root))
 
 
 def forward_activity_features(spark: SparkSession, root: str) -> DataFrame:

@@ -161,3 +161,15 @@ SELECT c.customer_id, c.order_days, c.orders,
        c.distinct_products
 FROM per_customer c JOIN per_gap g ON c.customer_id = g.customer_id
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH {FEATURES_CTES},
+scored AS (
+  SELECT customer_id,
+         CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS r_score,
+         CAST(1 + 5 * (rank() OVER (ORDER BY frequency_12m) - 1) // count(*) OVER () AS INTEGER) AS f_score,
+         CAST(1 + 5 * (rank() OVER (ORDER BY monetary_12m NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS m_score
+  FROM features
+)
+SELECT *, concat(r_score, f_score, m_score) AS rfm_segment FROM scored
+"""

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY, money_sum
 from tillroll.operators import features as feat
 from tillroll.operators import quality, reports, staging, star
+from tillroll.operators.landed import latest_landings
 from tillroll.plans.features import REFERENCE_SNAPSHOT
+from tillroll.plans.landing import load_landed_text
 from tillroll.plans.reporting import SALES_DAILY_VIEW_SQL, TOP_PRODUCTS_VIEW_SQL
 from tillroll.plans.modelling import train_evaluate_score_on
 from tillroll.sources.catalog import Warehouse, list_dirs, new_version, read_marker, write_marker
 from tillroll.sources.daystore import DayPartitionedStore
-from tillroll.sources.tables import invoice_lines
+from tillroll.sources.landing import land_files, read_landing
+from tillroll.sources.tables import all_landings, invoice_lines
 
 ORDER_KEYS = star.ORDER_KEYS
 
@@ -51,11 +54,34 @@ def refresh_until(wh: Warehouse, lines: DataFrame, run_date: dt.date | None,
                   load_ts: dt.datetime | None = None) -> DataFrame:
     """Daily full rebuild: raw extract up to D, staged lines, order fact, six-column features."""
     raw = wh.replace_table(staging.lines_landed_until(lines, run_date), "raw_online_retail")
+    return _refresh_features(wh, raw, snapshot_date, load_ts)
+
+
+def _refresh_features(wh: Warehouse, raw: DataFrame, snapshot_date: dt.date, load_ts: dt.datetime | None) -> DataFrame:
     stg = wh.replace_table(staging.stage_lines(raw, load_ts), "stg_online_retail")
     orders = wh.replace_table(star.fact_orders(stg), "fact_orders")
     return wh.replace_table(feat.customer_features_core(orders, snapshot_date), "features_customer_core")
 
 
+def refresh_from_files(wh: Warehouse, text: DataFrame, landing: str, run_date: dt.date | None = None,
+                       snapshot_date: dt.date = REFERENCE_SNAPSHOT,
+                       load_ts: dt.datetime | None = None) -> DataFrame:
+    """The daily flow from extract files to customer features, for landings up to ``run_date``.
+
+    The files are added to the ``landing`` area on their days, the latest landing of each extract is loaded into
+    the raw table with unusable lines set aside, and the tables after it are rebuilt.
+    """
+    land_files(text, landing)
+    raw = load_landed_text(wh, latest_landings(read_landing(wh.spark, landing), run_date))
+    return _refresh_features(wh, raw, snapshot_date, load_ts)
+
+
+def landed_files_to_features(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features from every landed extract, corrected extracts replacing earlier ones."""
+    wh = Warehouse(spark)
+    return refresh_from_files(wh, all_landings(spark, root), f"{wh.root}/landings/{new_version()}")
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Daily full rebuild over every landed line (run date = the latest landing)."""
     return refresh_until(Warehouse(spark), invoice_lines(spark, root), None)
@@ -149,11 +175,11 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Gross revenue of every relation built from the lines, and whether it matches staging.
 
-    Staged lines are written once and every relation is built from that table.
+    Staged lines and the order fact are written once; every relation is built from them.
     """
     wh = Warehouse(spark)
     stg = wh.replace_table(staging.stage_lines(invoice_lines(spark, root)), "stg_online_retail")
-    orders = star.fact_orders(stg)
+    orders = wh.replace_table(star.fact_orders(stg), "fact_orders")
     parts = [
         ("stage_lines", stg.select(F.col("line_amount").alias("v"))),
         ("fact_order_items", star.fact_order_items(stg).select(F.col("line_amount").alias("v"))),

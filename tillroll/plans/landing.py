@@ -10,19 +10,23 @@ from tillroll.sources.landing import land_files, read_landing
 from tillroll.sources.tables import RAW_LINE_COLUMNS, landed_text
 
 
-def load_raw_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw lines of every landed file, headers skipped and bad lines set aside.
+def load_landed_text(wh: Warehouse, text: DataFrame) -> DataFrame:
+    """Replace the raw table by the typed lines of ``text`` and the quarantine table by the rest.
 
-    Each line is parsed once: a single write splits the outcome into the raw
-    table (typed lines) and the quarantine table (failing lines with a reason).
+    Each line is parsed once: a single write splits the outcome into both tables.
     """
-    wh = Warehouse(spark)
     tables = wh.replace_tables_by(
-        landed.split_outcomes(landed_text(spark, root)),
+        landed.split_outcomes(text),
         "outcome",
         {"typed": "raw_online_retail", "quarantine": "landed_quarantine"},
+        {"typed": RAW_LINE_COLUMNS, "quarantine": landed.QUARANTINE_COLUMNS},
     )
-    return tables["typed"].select(*RAW_LINE_COLUMNS)
+    return tables["typed"]
+
+
+def load_raw_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed raw lines of every landed file, headers skipped and bad lines set aside."""
+    return load_landed_text(Warehouse(spark), landed_text(spark, root))
 
 
 def quarantine_landed_records(spark: SparkSession, root: str) -> DataFrame:

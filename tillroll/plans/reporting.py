@@ -164,7 +164,7 @@ def dedupe_redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales report with estimated distinct orders and customers."""
-    return approx.approx_sales_daily(order_fact(spark, root))
+    return approx.approx_sales_daily(Warehouse(spark).replace_table(order_fact(spark, root), "fact_orders"))
 
 
 def approx_staging_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "tillroll"
-PART_OF = "_PART_OF"  # marker naming the folder of a version written together with others
+PART_OF = "_PART_OF"  # marker of a version written together with others: its folder, then its columns
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -127,22 +127,30 @@ class Warehouse:
                 return version
         return None
 
-    def _location(self, name: str, version: str) -> str:
-        """Folder holding a version's files, which may be part of a shared write."""
+    def _location(self, name: str, version: str) -> tuple[str, list[str] | None]:
+        """Folder holding a version's files, which may be part of a shared write, and its columns."""
         folder = f"{self.table_dir(name)}/{version}"
-        return read_marker(self.spark, f"{folder}/{PART_OF}") or folder
+        part = read_marker(self.spark, f"{folder}/{PART_OF}")
+        if part is None:
+            return folder, None
+        location, *columns = part.splitlines()
+        return location, columns or None
 
-    def _register(self, name: str, location: str, partitioned: bool = False) -> None:
+    def _register(self, name: str, location: str, columns: list[str] | None = None, partitioned: bool = False) -> None:
         """Point the catalog entry at ``location``; an entry of the same columns never vanishes."""
         table = self.qualified(name)
+        new = self.spark.read.parquet(location)
+        if columns:
+            new = new.select(*columns)
         if not partitioned and self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            known, new = self.spark.table(table), self.spark.read.parquet(location)
+            known = self.spark.table(table)
             if known.schema == new.schema and "PARTITIONED" not in self.spark.sql(f"SHOW CREATE TABLE {table}").first()[0]:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
                 self.spark.catalog.refreshTable(table)
                 return
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+        shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+        self.spark.sql(f"CREATE TABLE {table} {f'({shape})' if columns else ''} USING parquet LOCATION '{location}'")
 
     def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Materialise ``df`` as the new version of table ``name`` and return a scan of it."""
@@ -158,11 +166,14 @@ class Warehouse:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         return self.spark.table(self.qualified(name))
 
-    def replace_tables_by(self, df: DataFrame, column: str, names: dict[str, str]) -> dict[str, DataFrame]:
+    def replace_tables_by(
+        self, df: DataFrame, column: str, names: dict[str, str], columns: dict[str, list[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Write ``df`` once, split by the values of ``column``, as one table per value.
 
         ``names`` maps each value to its table name; every table is a new version
-        whose folder is that value's partition of the single write.
+        whose folder is that value's partition of the single write. ``columns`` names
+        the columns that a value's table has, all when it is left out.
         """
         location = f"{self.table_dir('_split')}/{new_version()}"
         df.write.format("parquet").partitionBy(column).save(location)
@@ -173,9 +184,10 @@ class Warehouse:
                 empty = self.spark.createDataFrame([], df.drop(column).schema)
                 empty.write.format("parquet").save(part)
             version = f"{self.table_dir(name)}/{new_version()}"
-            write_marker(self.spark, f"{version}/{PART_OF}", part)
+            kept = (columns or {}).get(value)
+            write_marker(self.spark, f"{version}/{PART_OF}", "\n".join([part, *(kept or [])]))
             write_marker(self.spark, f"{version}/_SUCCESS", "")
-            self._register(name, part)
+            self._register(name, part, kept)
             out[value] = self.spark.table(self.qualified(name))
         return out
 
@@ -185,7 +197,7 @@ class Warehouse:
             version = self.current_version(name)
             if version is None:
                 raise LookupError(f"table {name} has no committed version under {self.root}")
-            self._register(name, self._location(name, version))
+            self._register(name, *self._location(name, version))
         return self.spark.table(self.qualified(name))
 
     def has_table(self, name: str) -> bool:

@@ -52,6 +52,13 @@ def landed_text(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_text").select("file_name", "line_no", "ingestion_dt", "record")
 
 
+def all_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed text lines together with those of extracts that landed again."""
+    again = read_table(spark, root, "relanded_text")
+    first = landed_text(spark, root)
+    return first.unionByName(again.select(first.columns))
+
+
 def snapshot_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requested feature snapshots: date, recent window in months, label window in days."""
     return read_table(spark, root, "snapshot_dates").selectExpr(

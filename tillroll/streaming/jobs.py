@@ -163,55 +163,46 @@ class OrderStreamState:
 class RedeliveryDedupeState:
     """Streaming removal of re-landed copies, keeping genuine repeats within a landing.
 
-    State per line content (eight source columns): its first landing day and the
-    number of copies emitted so far, stored by content bucket. A batch holds whole
-    landing days in arrival order; for each content it computes the largest count
-    on one of its days and emits only the copies beyond those already emitted,
-    dated to the content's first day. Emitted rows are never retracted.
+    The state is how often each line content (eight source columns) came on each landing
+    day, appended per batch and never rewritten. A batch adds its counts to the earlier
+    ones of the contents it holds and emits the copies by which a content's largest
+    daily count has grown, dated to its first day. A landing day may therefore span any
+    number of batches. Emitted rows are never retracted.
     """
 
-    STATE_SCHEMA = (
+    COUNT_SCHEMA = (
         "invoice string, stock_code string, description string, quantity bigint, invoice_time timestamp_ntz, "
-        "price double, customer_no double, country string, first_dt date, emitted bigint, bucket int"
+        "price double, customer_no double, country string, ingestion_dt date, n bigint, content bigint, bucket int"
     )
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.state = KeyedVersionStore(spark, f"{self.root}/state", "bucket", "int")
+        self.counts = SegmentStore(spark, f"{self.root}/counts", "bucket", "int")
         self.output = SegmentStore(spark, f"{self.root}/output", "ingestion_dt")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.committed(batch_id):
             return
-        tag = _batch_tag(batch_id)
-        content = [F.col(c) for c in RAW_CONTENT_COLUMNS]
-        per_day = batch.groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt").agg(F.count(F.lit(1)).alias("n"))
-        seen = per_day.groupBy(*RAW_CONTENT_COLUMNS).agg(
-            F.max("n").alias("batch_max"), F.min("ingestion_dt").alias("batch_first")
-        ).withColumn("bucket", F.pmod(F.xxhash64(*content), F.lit(self.buckets)).cast("int"))
-        buckets = [r[0] for r in seen.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        # State as it was before this batch: a replayed batch recomputes the same result.
-        old = self.state.read(keys=buckets, schema=self.STATE_SCHEMA, before=tag)
-        same = [seen[c].eqNullSafe(old[c]) for c in RAW_CONTENT_COLUMNS]
-        before = F.coalesce(old["emitted"], F.lit(0))
-        merged = seen.join(old, same, "full_outer").select(
-            *[F.coalesce(seen[c], old[c]).alias(c) for c in RAW_CONTENT_COLUMNS],
-            F.coalesce(old["first_dt"], seen["batch_first"]).alias("first_dt"),
-            before.alias("before"),
-            F.greatest(before, F.coalesce(seen["batch_max"], F.lit(0))).alias("emitted"),
-            F.coalesce(seen["bucket"], old["bucket"]).alias("bucket"),
+        content = F.xxhash64(*RAW_CONTENT_COLUMNS)
+        per_day = batch.groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt").agg(F.count(F.lit(1)).alias("n")).withColumn("content", content)
+        segment = self.counts.append(per_day.withColumn("bucket", F.pmod("content", F.lit(self.buckets)).cast("int")), batch_id)
+        new = self.counts.read(segments=[segment], schema=self.COUNT_SCHEMA)
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        # Only batches before this one count as earlier, so a replayed batch gives the same result.
+        earlier = self.counts.read(buckets, [s for s in self.counts.segments() if s < segment], self.COUNT_SCHEMA)
+        known = earlier.join(new.select("content").distinct(), "content", "left_semi")
+        per_day = (
+            new.withColumn("old", F.lit(0).cast("bigint"))
+            .unionByName(known.withColumn("old", F.col("n")))
+            .groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt")
+            .agg(F.sum("n").alias("n"), F.sum("old").alias("old"))
         )
-        self.state.write_keys(merged.drop("before"), tag)
-        growth = merged.filter(F.col("emitted") > F.col("before")).select(
-            *RAW_CONTENT_COLUMNS,
-            F.col("first_dt").alias("ingestion_dt"),
-            (F.col("emitted") - F.col("before")).alias("copies"),
+        grown = per_day.groupBy(*RAW_CONTENT_COLUMNS).agg(
+            (F.max("n") - F.max("old")).alias("copies"), F.min("ingestion_dt").alias("ingestion_dt")
         )
-        self.output.append(repeat_rows(growth, "copies").select(*RAW_LINE_COLUMNS), batch_id)
+        self.output.append(repeat_rows(grown, "copies").select(*RAW_LINE_COLUMNS), batch_id)
 
     def rows(self) -> DataFrame:
         return self.output.read(schema=RAW_LINE_SCHEMA).select(*RAW_LINE_COLUMNS)
