@@ -88,7 +88,8 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn for reading like those labelled good; as many as the labels call good."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels").filter("quality in (0, 1)")
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    good = docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    # Labels grow with the documents, so the join never relies on their fitting in memory.
+    good = docs.join(labels.filter("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
     return resample(docs, good, share)
 
 
