@@ -45,6 +45,23 @@ def test_incremental_refresh_matches_full_rebuild_and_reruns_are_noops(spark, sf
     assert rows(state.run(lines, d2)) == rows(full_until(d2))
 
 
+def test_incremental_refresh_rewrites_only_the_dates_of_new_lines(spark, sf001):
+    lines = invoice_lines(spark, sf001)
+    state = jobs.IncrementalOrders(spark, tempfile.mkdtemp(prefix="tillroll-inc-"))
+    d0, d1 = dt.date(2011, 3, 31), dt.date(2011, 4, 7)
+    state.run(lines, d0)
+    before = state.orders.current()
+    # A run that stopped after staging its lines leaves nothing that counts.
+    state.staged.append(staging.stage_lines(lines), len(state.staged.segments()))
+    found = rows(state.run(lines, d1))
+    after = state.orders.current()
+    new = staging.stage_lines(lines.filter(lines.ingestion_dt.between(d0 + dt.timedelta(1), d1)))
+    touched = {f"invoice_date={r[0]}" for r in new.select("invoice_date").distinct().collect()}
+    assert {day for day in after if after[day] != before.get(day)} == touched
+    assert len(touched) < len(after) / 4
+    assert found == rows(star.fact_orders(staging.stage_lines(lines.filter(lines.ingestion_dt <= d1))))
+
+
 def test_daily_refresh_rerun_gives_same_tables(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-daily-"), database="tillroll_daily_test")
     lines = invoice_lines(spark, sf001)

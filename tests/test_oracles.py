@@ -13,6 +13,7 @@ CASES = {
     "sales_cube": (reporting.sales_cube, reporting_sql.SALES_CUBE_SQL),
     "landing_alerts": (reporting.landing_alerts, reporting_sql.LANDING_ALERTS_SQL),
     "extract_corrections": (reporting.extract_corrections, reporting_sql.EXTRACT_CORRECTIONS_SQL),
+    "products_bought_together": (reporting.products_bought_together, reporting_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "stage_lines_minimal": (reporting.stage_lines_minimal, reporting_sql.STAGE_LINES_MINIMAL_SQL),
     "staging_rejects": (reporting.staging_rejects, reporting_sql.STAGING_REJECTS_SQL),
     "raw_rule_counts": (reporting.raw_rule_counts, reporting_sql.RAW_RULE_COUNTS_SQL),

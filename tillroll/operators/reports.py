@@ -250,3 +250,41 @@ def extract_corrections(text: DataFrame) -> DataFrame:
     before = known.filter("later is not null").select("extract_name", F.col("later").alias("ingestion_dt"), "record", F.col("copies").alias("before"), none.alias("after"))
     both = after.unionByName(before).groupBy("extract_name", "ingestion_dt", "record")
     return both.agg(F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after")).filter("copies_before <> copies_after")
+
+
+def basket_items(items: DataFrame) -> DataFrame:
+    """Distinct products of every numbered invoice, over all its dates and countries."""
+    return items.filter("invoice_no is not null and stock_code is not null").select("invoice_no", "stock_code").distinct()
+
+
+def products_bought_together(baskets: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Pairs of products that at least ``min_support`` of all ``baskets`` hold, with their rules.
+
+    Both products of such a pair are as frequent themselves, so rarer ones are dropped before
+    pairs are formed. At most (mean basket size / ``min_support``) products remain, which bounds
+    a basket however long its invoice is; pairs are counted within each task before the shuffle.
+    """
+    total = F.lit(baskets.select("invoice_no").distinct().count())
+    products = baskets.groupBy("stock_code").agg(F.count("*").alias("orders")).filter(F.col("orders") / total >= min_support)
+    frequent = baskets.join(products.select("stock_code"), "stock_code")
+    codes = frequent.groupBy("invoice_no").agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
+    first = codes.select("codes", F.posexplode("codes").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("product_b"))
+    both = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
+    sized = (
+        both.filter(F.col("orders_both") / total >= min_support)
+        .join(products.select(F.col("stock_code").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(products.select(F.col("stock_code").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+    )
+    confidence = F.col("orders_both") / F.col("orders_a")
+    return sized.select(
+        "product_a",
+        "product_b",
+        "orders_both",
+        "orders_a",
+        "orders_b",
+        (F.col("orders_both") / total).alias("support"),
+        confidence.alias("confidence_ab"),
+        (F.col("orders_both") / F.col("orders_b")).alias("confidence_ba"),
+        (confidence / (F.col("orders_b") / total)).alias("lift"),
+    )

@@ -22,12 +22,13 @@ from tillroll.plans.features import REFERENCE_SNAPSHOT
 from tillroll.plans.landing import load_landed_text
 from tillroll.plans.reporting import SALES_DAILY_VIEW_SQL, TOP_PRODUCTS_VIEW_SQL
 from tillroll.plans.modelling import train_evaluate_score_on
-from tillroll.sources.catalog import Warehouse, list_dirs, new_version, read_marker, write_marker
-from tillroll.sources.daystore import DayPartitionedStore
+from tillroll.sources.catalog import Warehouse, new_version
+from tillroll.sources.daystore import KeyedVersionStore
 from tillroll.sources.landing import land_files, read_landing
+from tillroll.sources.segments import SegmentStore
 from tillroll.sources.tables import all_landings, invoice_lines
+from tillroll.streaming.jobs import FACT_COLUMNS, FACT_SCHEMA, STAGED_SCHEMA
 
-ORDER_KEYS = star.ORDER_KEYS
 
 def publish_star_schema(wh: Warehouse, raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Stage once, write three dimensions and two facts, publish the two report views."""
@@ -99,64 +100,47 @@ def full_refresh_and_score(spark: SparkSession, root: str) -> DataFrame:
 class IncrementalOrders:
     """Staged lines and the order fact, brought forward by reading new landings only.
 
-    Staged lines are kept in a day-partitioned store by landing day; a run for D
-    after a run for D0 stages only lines with D0 < ingestion_dt <= D (rewriting
-    those days, so a rerun is harmless), finds the order keys they touch, and
-    recomputes exactly those orders from all staged lines. Orders merge across
-    landings because they are recomputed from lines, never added up. The order
-    fact is replaced by a new version (untouched orders plus recomputed ones), and
-    the run date is recorded last, so a stop at any step is repaired by rerunning.
+    Both are stored by invoice date. A run for D after a run for D0 stages the lines with
+    D0 < ingestion_dt <= D, appends them, and recomputes the orders of the invoice dates
+    they fall on from all staged lines of those dates; an order's keys include its date,
+    so other dates stay as they are. Work therefore grows with the new lines and the
+    dates they touch, not with the history. The new version of the touched dates commits
+    the run: what a run that stopped before left behind is never read.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.wh = Warehouse(spark, f"{self.root}/tables")
-        self.staged = DayPartitionedStore(spark, f"{self.root}/staged_lines")
+        self.staged = SegmentStore(spark, f"{self.root}/staged_lines", "invoice_date")
+        self.orders = KeyedVersionStore(spark, f"{self.root}/fact_orders", "invoice_date", "date")
+
+    def _runs(self) -> list[tuple[dt.date, int]]:
+        """Run date and number of every completed run."""
+        parts = [version.split("_") for version in self.orders.versions()]
+        return [(dt.date.fromisoformat(day), int(number)) for day, number, *_ in parts]
 
     def last_run(self) -> dt.date | None:
         """Run date of the newest completed run, None before the first."""
-        dates = []
-        for name in list_dirs(self.spark, f"{self.root}/runs"):
-            text = read_marker(self.spark, f"{self.root}/runs/{name}/_DONE")
-            if text:
-                dates.append(dt.date.fromisoformat(text.strip()))
-        return max(dates) if dates else None
-
-    def _record_run(self, run_date: dt.date) -> None:
-        write_marker(self.spark, f"{self.root}/runs/{new_version()}/_DONE", run_date.isoformat())
+        return max((day for day, _ in self._runs()), default=None)
 
     def fact(self) -> DataFrame:
-        return self.wh.table("fact_orders")
+        return self.orders.read(schema=FACT_SCHEMA).select(*FACT_COLUMNS)
 
     def run(self, lines: DataFrame, run_date: dt.date, load_ts: dt.datetime | None = None) -> DataFrame:
         """Bring the order fact up to ``run_date``; a run for a date already reached is a no-op."""
         last = self.last_run()
         if last is not None and run_date <= last:
             return self.fact()
-        window = F.col("ingestion_dt") <= F.lit(run_date)
+        new = lines.filter(F.col("ingestion_dt") <= F.lit(run_date))
         if last is not None:
-            window = window & (F.col("ingestion_dt") > F.lit(last))
-        self.staged.write_days(staging.stage_lines(lines.filter(window), load_ts, carry=("ingestion_dt",)))
-        staged = self.staged.read(schema=STAGED_STORE_SCHEMA).filter(F.col("ingestion_dt") <= F.lit(run_date))
-        if last is None or not self.wh.has_table("fact_orders"):
-            fact = star.fact_orders(staged)
-        else:
-            touched = staged.filter(window).select(*[F.col(k).alias(f"touched_{k}") for k in ORDER_KEYS]).distinct()
-            same = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in ORDER_KEYS]
-            recomputed = star.fact_orders(staged.join(touched, same, "left_semi"))
-            untouched = self.fact().join(touched, same, "left_anti")
-            fact = untouched.unionByName(recomputed)
-        result = self.wh.replace_table(fact, "fact_orders")
-        self._record_run(run_date)
-        return result
-
-
-STAGED_STORE_SCHEMA = (
-    "invoice_no string, stock_code string, description string, quantity bigint, unit_price decimal(38,9), "
-    "line_amount decimal(38,9), invoice_ts timestamp_ntz, invoice_date date, customer_id string, "
-    "country string, load_ts timestamp, ingestion_dt date"
-)
+            new = new.filter(F.col("ingestion_dt") > F.lit(last))
+        number = len(self.staged.segments())
+        segment = self.staged.append(staging.stage_lines(new, load_ts), number)
+        dates = [dt.date.fromisoformat(folder.split("=", 1)[1]) for folder in self.staged.key_dirs(segment)]
+        known = [self.staged.segment_of(earlier) for _, earlier in self._runs()]
+        touched = self.staged.read(dates, [*known, segment], STAGED_SCHEMA)
+        self.orders.write_keys(star.fact_orders(touched), f"{run_date.isoformat()}_{number}")
+        return self.fact()
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -192,6 +192,12 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark).replace_table(reports.sales_cube(staged_lines(spark, root)), "sales_cube")
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy in the same order, for recommendations and bundles."""
+    items = star.fact_order_items(staged_lines(spark, root))
+    return reports.products_bought_together(Warehouse(spark).replace_table(reports.basket_items(items), "basket_items"))
+
+
 def landing_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every landing day with its volume and alert; days with an alert are also stored."""
     days = reports.landing_alerts(invoice_lines(spark, root))

@@ -353,6 +353,24 @@ FROM staged GROUP BY CUBE (date_trunc('month', invoice_date), country, stock_cod
 HAVING count(*) > 0
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {STAGED_CTE}, baskets AS (
+  SELECT DISTINCT invoice_no, stock_code FROM staged WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL
+), products AS (
+  SELECT stock_code, count(*) AS orders FROM baskets GROUP BY stock_code
+), pairs AS (
+  SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS orders_both,
+         (SELECT count(DISTINCT invoice_no) FROM baskets) AS total
+  FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
+  GROUP BY a.stock_code, b.stock_code
+)
+SELECT product_a, product_b, orders_both, a.orders AS orders_a, b.orders AS orders_b,
+       orders_both / total AS support, orders_both / a.orders AS confidence_ab,
+       orders_both / b.orders AS confidence_ba, orders_both / a.orders / (b.orders / total) AS lift
+FROM pairs JOIN products a ON a.stock_code = product_a JOIN products b ON b.stock_code = product_b
+WHERE orders_both / total >= CAST(0.001 AS DOUBLE)
+"""
+
 LANDING_ALERTS_SQL = f"""
 WITH days AS (
   SELECT CAST(unnest(generate_series(min(ingestion_dt), max(ingestion_dt), INTERVAL 1 DAY)) AS DATE) AS landing_day

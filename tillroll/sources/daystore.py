@@ -53,6 +53,10 @@ class KeyedVersionStore:
         write_marker(self.spark, self._marker(version), version)
         return version
 
+    def versions(self) -> list[str]:
+        """Names of all completed versions, oldest first."""
+        return sorted(list_names(self.spark, f"{self.root}/_versions"))
+
     def _version_dirs(self, keys: list | None) -> list[tuple[str, str]]:
         """(key folder, version folder) pairs: of every key from one glob, or of the
         given keys from one listing each, so a reader of a few keys never lists the
