@@ -19,7 +19,7 @@ def two_point(spark):
 
 
 def test_class_weights_and_closed_form_coefficients(spark, two_point):
-    pipeline, weights = ml.fit_weighted_logistic(two_point, ["x"], "label")
+    pipeline, weights = ml.fit_weighted(two_point, ["x"], "label", ml.logistic())
     assert weights == pytest.approx({0: 5 / 6, 1: 5 / 4})
     model = ml.TrainedModel(pipeline, ["x"], "label", weights, "ALL")
     terms = {r.feature: r.weight for r in ml.model_terms(model, spark).collect()}

@@ -10,7 +10,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -103,14 +103,32 @@ def check_training_input(rows: DataFrame, features: list[str], label: str) -> di
     return counts
 
 
-def fit_weighted_logistic(
-    rows: DataFrame,
-    features: list[str],
-    label: str,
-    max_iter: int = 50,
-    tol: float = 1e-12,
+def logistic(max_iter: int = 50, tol: float = 1e-12) -> LogisticRegression:
+    """Unpenalised logistic regression."""
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="label",
+        weightCol=WEIGHT_COL,
+        family="binomial",
+        regParam=0.0,
+        elasticNetParam=0.0,
+        standardization=True,
+        maxIter=max_iter,
+        tol=tol,
+    )
+
+
+def boosted_trees(trees: int = 20, depth: int = 3) -> GBTClassifier:
+    """Gradient-boosted trees, small ones as there are few features."""
+    return GBTClassifier(
+        featuresCol="features", labelCol="label", weightCol=WEIGHT_COL, maxIter=trees, maxDepth=depth, seed=17
+    )
+
+
+def fit_weighted(
+    rows: DataFrame, features: list[str], label: str, classifier: LogisticRegression | GBTClassifier
 ) -> tuple[PipelineModel, dict[int, float]]:
-    """Unpenalised logistic regression where a row of class c weighs n / (2 n_c)."""
+    """``classifier`` fitted with a row of class c weighing n / (2 n_c)."""
     counts = _class_counts(rows, label)
     n = sum(counts.values())
     weights = {c: n / (len(counts) * k) for c, k in counts.items()}
@@ -122,22 +140,7 @@ def fit_weighted_logistic(
         F.col(label).cast("double").alias("label"),
         weight.alias(WEIGHT_COL),
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                weightCol=WEIGHT_COL,
-                family="binomial",
-                regParam=0.0,
-                elasticNetParam=0.0,
-                standardization=True,
-                maxIter=max_iter,
-                tol=tol,
-            ),
-        ]
-    )
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), classifier])
     return pipeline.fit(prepared), weights
 
 
@@ -146,14 +149,15 @@ def train_classifier(
     features: list[str] = ACTIVITY_FEATURES,
     label: str = "is_active_90d",
     max_iter: int = 50,
+    classifier: GBTClassifier | None = None,
 ) -> TrainedModel:
-    """Fit on TRAIN rows; if TRAIN or TEST lacks a class, fit and evaluate on all rows."""
+    """Fit a logistic model, or ``classifier``, on TRAIN rows; if TRAIN or TEST lacks a class, fit and evaluate on all rows."""
     check_training_input(split_rows, features, label)
     per_side = split_rows.groupBy("split").agg(F.count_distinct(label).alias("classes")).collect()
     sides = {r["split"]: r["classes"] for r in per_side}
     both = sides.get("TRAIN", 0) >= 2 and sides.get("TEST", 0) >= 2
     train_rows = split_rows.filter(F.col("split") == "TRAIN") if both else split_rows
-    pipeline, weights = fit_weighted_logistic(train_rows, features, label, max_iter=max_iter)
+    pipeline, weights = fit_weighted(train_rows, features, label, classifier or logistic(max_iter))
     return TrainedModel(pipeline, list(features), label, weights, "TEST" if both else "ALL")
 
 
@@ -236,11 +240,14 @@ def model_weights(model: TrainedModel, spark: SparkSession) -> DataFrame:
     )
 
 
-def score_customers(model: TrainedModel, features: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Predicted class (p > 0.5) and probability of class 1 for every feature row."""
-    scored = positive_probability(model, features.select(key, *model.features))
+def score_customers(
+    model: TrainedModel, features: DataFrame, key: str = "customer_id", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Predicted class (p > 0.5) and probability of class 1 for every feature row, after ``carry`` columns."""
+    scored = positive_probability(model, features.select(key, *carry, *model.features))
     return scored.select(
         key,
+        *carry,
         F.when(F.col("p") > 0.5, 1).otherwise(0).cast("bigint").alias(f"predicted_{model.label}"),
         F.col("p").cast("double").alias(f"proba_{model.label.removeprefix('is_')}"),
     )

@@ -21,6 +21,7 @@ from tillroll.sources.catalog import Warehouse
 ACTIVITY_MODEL = "model_active_90d_lr_v2"
 RECENCY_MODEL = "model_active_90d_lr"
 FORWARD_MODEL = "model_active_next_90d_lr"
+BOOSTED_MODEL = "model_active_next_90d_gbt"
 
 
 def split_rows(spark: SparkSession, root: str, wh: Warehouse | None = None,
@@ -31,10 +32,10 @@ def split_rows(spark: SparkSession, root: str, wh: Warehouse | None = None,
 
 
 def fit_and_store(wh: Warehouse, rows: DataFrame, name: str, features: list[str], label: str,
-                  max_iter: int = 50) -> ml.TrainedModel:
+                  max_iter: int = 50, classifier=None) -> ml.TrainedModel:
     """Train on the split rows, store the model, and return the stored copy."""
     store = ml.ModelStore(wh)
-    store.save(ml.train_classifier(rows, features, label, max_iter=max_iter), name)
+    store.save(ml.train_classifier(rows, features, label, max_iter, classifier), name)
     return store.load(name)
 
 
@@ -111,10 +112,29 @@ def train_evaluate_score_on(spark: SparkSession, wh: Warehouse, features: DataFr
     return wh.replace_table(ml.score_customers(model, features), "scoring_active_90d")
 
 
+def forward_rows(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Write the training table of the leak-free forward label at 2011-09-10 and return a scan of it."""
+    forward = feat.forward_activity_features(order_fact(spark, root), FORWARD_SNAPSHOT)
+    return wh.replace_table(forward.withColumn("split", ml.split_column(F.col("customer_id"))), "ml_input_forward")
+
+
 def train_forward_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on the leak-free forward label at 2011-09-10 and report hold-out metrics."""
     wh = Warehouse(spark)
-    forward = feat.forward_activity_features(order_fact(spark, root), FORWARD_SNAPSHOT)
-    rows = wh.replace_table(forward.withColumn("split", ml.split_column(F.col("customer_id"))), "ml_input_forward")
+    rows = forward_rows(spark, root, wh)
     model = fit_and_store(wh, rows, FORWARD_MODEL, ml.ACTIVITY_FEATURES, "active_next_90d")
     return ml.evaluate_classifier(model, rows)
+
+
+def train_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out customers scored by boosted trees trained on the forward label.
+
+    The metrics of the trees and of the logistic model go to ``forward_model_metrics``.
+    """
+    wh, label = Warehouse(spark), "active_next_90d"
+    rows = forward_rows(spark, root, wh)
+    boosted = fit_and_store(wh, rows, BOOSTED_MODEL, ml.ACTIVITY_FEATURES_WITH_RECENCY, label, classifier=ml.boosted_trees())
+    linear = fit_and_store(wh, rows, FORWARD_MODEL, ml.ACTIVITY_FEATURES, label)
+    metrics = [ml.evaluate_classifier(m, rows).withColumn("model", F.lit(n)) for m, n in ((boosted, BOOSTED_MODEL), (linear, FORWARD_MODEL))]
+    wh.replace_table(metrics[0].unionByName(metrics[1]), "forward_model_metrics")
+    return ml.score_customers(boosted, ml.holdout_rows(boosted, rows), carry=(label,))
