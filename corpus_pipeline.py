@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import mix_passes
 from tillroll.llm.near_duplicates import near_duplicate_components
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import mask_personal_data
@@ -25,6 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for every row, stored so that it stays the same.
+
+    Document ids can be missing or repeated, so stages that decide on rows go by this key.
+    """
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by 80% common runs of five words."""
     groups = near_duplicate_components(docs, words=5, percent=80)
@@ -37,11 +45,14 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, parts rounded to whole documents."""
-    taken = mix_sources(docs)
-    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    copies = taken.select("doc_id", times.alias("copies")).filter("copies > 0").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Documents in the order of the mix, once for every pass that takes at least half of them.
+
+    A document taken twice stands in two places far apart, and any stretch of the rows
+    holds the sources close to their weights.
+    """
+    rows = with_row_key(docs)
+    places = mix_passes(rows, "row_key", hashed=("doc_id", "text")).filter("2 * taken >= size")
+    return rows.join(places.select("row_key", "slot", "begin"), "row_key").orderBy("slot", "begin").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

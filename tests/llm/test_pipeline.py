@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import collections
 import os
+import random
 
 import corpus_pipeline
 
+DOCS = "doc_id long, text string, source string"
+
+
+def sentence(rng, n):
+    return " ".join(rng.choices([f"w{i}" for i in range(3000)], k=n))
+
 
 def test_stages_keep_the_columns_of_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
@@ -20,3 +28,16 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir):
         if name in ("toxicity", "near duplicates"):
             assert docs.count() < before
     assert docs.groupBy("sequence_id").agg({"length": "sum"}).filter("`sum(length)` > 2048").isEmpty()
+
+
+def test_mix_spreads_sources_and_repeated_documents(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, sentence(rng, 500), "ab"[i % 2]) for i in range(400)], DOCS)
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    places = collections.defaultdict(list)
+    for at, row in enumerate(mixed):
+        places[row.doc_id].append(at)
+    assert all(len(at) == 2 and at[1] - at[0] > 100 for doc, at in places.items() if doc % 2 == 0)
+    share = sum(r.source == "a" for r in mixed) / len(mixed)
+    for at in range(0, len(mixed) - 100, 50):
+        assert abs(sum(r.source == "a" for r in mixed[at : at + 100]) / 100 - share) < 0.15

@@ -20,6 +20,7 @@ from tillroll.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
+ROW = ("source_no", "bucket", "place", "id", "size", "source_size", "target")  # tells documents apart
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, repeats: int) -> DataFrame:
@@ -85,6 +86,29 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     return ranked.select("source_no", F.col("before").alias("block"), words.alias("words"), "slot")
 
 
+def _pieces(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str, hashed: tuple[str, ...], weights: tuple[int, ...], share: float, repeats: int, block_words: int
+) -> DataFrame:
+    """One row per document, pass and block it lies in: ``ROW``, ``pass``, ``begin``, ``taken`` and ``slot``."""
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    turn = F.xxhash64(*hashed, F.lit(7)).alias("turn")
+    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), turn), "sizes")
+    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats), "targets")
+    slots = slot_schedule(targets, block_words)
+
+    same_source = sized["source"].eqNullSafe(targets["source"])
+    placed = sized.join(targets, same_source).select("id", "size", "source_no", "source_size", "target", "turn")
+    stream = _with_running_total(placed, "source_no", F.pmod("turn", F.lit(BUCKETS)), ["turn", "id", "size"], "size")
+
+    each_pass = stream.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("pass")).withColumn("begin", F.col("before") + F.col("pass") * F.col("source_size"))
+    blocks = F.when(F.col("size") > 0, F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})"))
+    pieces = each_pass.withColumn("block", F.explode_outer(blocks))
+    start = F.greatest("begin", F.col("block") * block_words)
+    end = F.least(F.col("begin") + F.col("size"), F.col("block") * block_words + F.col("words"))
+    taken = F.when(F.col("words").isNull(), 0).otherwise(F.greatest(end - start, F.lit(0)))
+    return pieces.join(slots, ["source_no", "block"], "left").select(*ROW, "pass", "begin", taken.alias("taken"), F.when(taken > 0, F.col("slot")).alias("slot"))
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -103,26 +127,35 @@ def mix_sources(
     nothing is taken). Repeated and null ids are documents of their own; a null source
     is a source; other columns are ignored. The order depends on ids only, so reruns agree.
     """
-    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "sizes")
-    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats), "targets")
-    slots = slot_schedule(targets, block_words)
-
-    same_source = sized["source"].eqNullSafe(targets["source"])
-    placed = sized.join(targets, same_source).select("id", "size", "source_no", "source_size", "target", F.xxhash64("id", F.lit(7)).alias("turn"))
-    stream = _with_running_total(placed, "source_no", F.pmod("turn", F.lit(BUCKETS)), ["turn", "id", "size"], "size")
-
-    each_pass = stream.withColumn("begin", F.explode(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda i: F.col("before") + i * F.col("source_size"))))
-    blocks = F.when(F.col("size") > 0, F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})"))
-    pieces = each_pass.withColumn("block", F.explode_outer(blocks))
-    start = F.greatest("begin", F.col("block") * block_words)
-    end = F.least(F.col("begin") + F.col("size"), F.col("block") * block_words + F.col("words"))
-    row = ["source_no", "bucket", "place", "id", "size", "source_size", "target"]
-    taken = F.when(F.col("words").isNull(), 0).otherwise(F.greatest(end - start, F.lit(0)))
     return (
-        pieces.join(slots, ["source_no", "block"], "left")
-        .select(*row, taken.alias("taken"), F.when(taken > 0, F.col("slot")).alias("slot"))
-        .groupBy(*row)
+        _pieces(docs, id_col, text_col, source_col, (id_col,), weights, share, repeats, block_words)
+        .groupBy(*ROW)
         .agg(F.sum("taken").alias("taken"), F.min("slot").alias("first_slot"))
         .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "first_slot")
     )
+
+
+def mix_passes(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    hashed: tuple[str, ...] | None = None,
+    weights: tuple[int, ...] = (5, 2, 1),
+    share: float = 1.5,
+    repeats: int = 2,
+    block_words: int = 4096,
+) -> DataFrame:
+    """Where in the mix each document stands, one row per time that it is taken.
+
+    ``id_col``, ``size``, ``taken`` (words taken in this pass over the source), ``slot``
+    and ``begin``; rows sorted by ``slot`` and ``begin`` are the mix. Documents are dealt
+    by a hash of the columns ``hashed``, ``id_col`` if not given.
+    """
+    return (
+        _pieces(docs, id_col, text_col, source_col, hashed or (id_col,), weights, share, repeats, block_words)
+        .filter("taken > 0")
+        .groupBy(*ROW, "pass", "begin")
+        .agg(F.sum("taken").alias("taken"), F.min("slot").alias("slot"))
+        .select(F.col("id").alias(id_col), "size", "taken", "slot", "begin")
+    )
