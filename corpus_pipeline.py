@@ -34,9 +34,14 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by 80% common runs of five words."""
-    groups = near_duplicate_components(docs, words=5, percent=80)
-    return docs.join(groups.filter("not kept and doc_id is not null").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group linked by 80% common runs of five words.
+
+    The smallest document id stays, and of rows that share it the first.
+    """
+    rows = with_row_key(docs)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("row"), "text")
+    groups = near_duplicate_components(keyed, "row", words=5, percent=80)
+    return rows.join(groups.filter("not kept").select("row.row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,3 +41,17 @@ def test_mix_spreads_sources_and_repeated_documents(spark):
     share = sum(r.source == "a" for r in mixed) / len(mixed)
     for at in range(0, len(mixed) - 100, 50):
         assert abs(sum(r.source == "a" for r in mixed[at : at + 100]) / 100 - share) < 0.15
+
+
+def test_rows_without_an_own_id_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    copied, near = sentence(rng, 200), sentence(rng, 200)
+    alone = [sentence(rng, 200) for _ in range(6)]
+    ids = [None, None, 1, 1, 2, 3]
+    copies = [(None, copied), (None, copied), (1, copied), (2, near), (2, near), (3, near + " end"), (None, near)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in [*zip(ids, alone, strict=True), *copies]], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([*alone, copied, near])
+    assert {r.doc_id for r in kept.filter(kept.text.isin(copied, near)).collect()} == {1, 2}
+    mixed = corpus_pipeline.mix(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(r.doc_id, r.text) for r in kept.collect()}
