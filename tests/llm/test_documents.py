@@ -158,6 +158,20 @@ def test_toxicity_learns_words_it_did_not_know(spark):
     assert sum((r.score >= 0.7) == bool(r.toxic) for r in held_out) >= 0.97 * len(held_out)
 
 
+def test_toxicity_learns_insults_of_a_rare_language(spark):
+    """Made-up insults, one of them in a language that has under 1% of the toxic documents."""
+    rng = random.Random(6)
+
+    def text(insult):
+        parts = ["".join(rng.choices("abcdefghijk", k=5)) for _ in range(12)]
+        return " ".join([*parts, *[insult] * 3, *parts[:2]])
+
+    rows = [(text("zzgrump"), 1) for _ in range(2980)] + [(text("qqvolt"), 1) for _ in range(20)] + [(text("plain"), 0) for _ in range(9000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.symbol("zzgrump") == model.symbol("qqvolt") == "insult"
+    assert model.symbol("plain") == "word"
+
+
 def test_toxicity_reads_clauses(spark):
     model = toxicity.seed_model()
     scan = model.scanner()

@@ -30,7 +30,8 @@ from tillroll.llm.scratch import stored
 from tillroll.llm.word_hashes import shingle_hashes
 
 SAMPLE = 8_000
-LEARNED = 5_000  # most learned lexicon entries
+BEGINNINGS = (4, 5, 6, 7)  # lengths of word beginnings
+EVIDENCE = 16  # log-likelihood ratio from which a term's concentration is no accident
 
 # English, German, French and Spanish words by the symbol they stand for.
 INSULTS = """idiot idiots moron morons stupid loser losers scum trash clown pathetic worthless disgusting dumb
@@ -134,7 +135,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = set(_WORD.findall(text.lower())) - known
-            terms = [f"={w}" for w in words if len(w) > 3] + [f"{w[:n]}*" for w in words for n in (4, 5, 6, 7) if len(w) > n]
+            terms = [f"={w}" for w in words if len(w) > 3] + [f"{w[:n]}*" for w in words for n in BEGINNINGS if len(w) > n]
             counts[toxic].update(terms)
             if toxic:
                 docs.update(set(terms))
@@ -149,24 +150,40 @@ def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes, pa.int64())], names=["toxic", "text", "copy_key"])
 
 
-def _chosen_terms(rows: list, toxic_docs: int, clean_docs: int) -> tuple[list[str], list[str]]:
-    """Words and beginnings whose concentration in toxic documents is no accident."""
-    share = (toxic_docs + 1) / (toxic_docs + clean_docs + 2)
+def significant_terms(counted: DataFrame, toxic_docs: int, clean_docs: int) -> DataFrame:
+    """Rows of ``counted (term, toxic, clean, docs)`` whose concentration in toxic documents is no accident.
 
-    def evidence(toxic: int, clean: int) -> float:
-        """Log-likelihood ratio of the term's own share of toxic uses against ``share``."""
-        own = toxic / (toxic + clean)
-        return toxic * math.log(own / share) + (clean * math.log((1 - own) / (1 - share)) if clean else 0.0)
+    The test compares the term's own share of toxic uses with the share of toxic documents,
+    so a term of a rare language needs no more uses than any other. One document alone
+    proves nothing.
+    """
+    share = F.lit((toxic_docs + 1) / (toxic_docs + clean_docs + 2))
+    own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    against = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0.0)
+    return counted.filter("docs >= 2 and toxic >= 4 * clean").filter((own > share) & (F.col("toxic") * F.log(own / share) + against > EVIDENCE))
+
+
+def _chosen_terms(held: dict[str, int]) -> tuple[list[str], list[str]]:
+    """Words and beginnings for the lexicon, from significant terms and their toxic uses.
+
+    A beginning is taken when no narrower term explains nearly all of its uses.
+    """
+    widest_inside: dict[str, int] = {}
+    for term, toxic in held.items():
+        text = term.strip("=*")
+        for stem in {text[:n] for n in BEGINNINGS if len(text) >= n}:
+            if term != f"{stem}*":
+                widest_inside[stem] = max(toxic, widest_inside.get(stem, 0))
+    beginnings: set[str] = set()
+
+    def begun(text: str) -> bool:
+        return any(text[:n] in beginnings for n in BEGINNINGS)
 
-    held = {r["term"]: r["toxic"] for r in rows if evidence(r["toxic"], r["clean"]) > 16}
-    beginnings: list[str] = []
     for term in sorted((t for t in held if t[-1] == "*"), key=len):
         stem = term[:-1]
-        narrower = [t for t in held if t != term and t.strip("=*").startswith(stem)]
-        if not stem.startswith(tuple(beginnings)) and all(held[t] < 0.95 * held[term] for t in narrower):
-            beginnings.append(stem)
-    words = [t[1:] for t in held if t[0] == "=" and not t[1:].startswith(tuple(beginnings))]
-    return words, beginnings
+        if not begun(stem) and widest_inside.get(stem, 0) < 0.95 * held[term]:
+            beginnings.add(stem)
+    return [t[1:] for t in held if t[0] == "=" and not begun(t[1:])], sorted(beginnings)
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
@@ -183,8 +200,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     if not sizes.get(1) or not sizes.get(0):
         return model
     counted = distinct.mapInArrow(_terms, "term string, toxic long, clean long, docs long").groupBy("term").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "docs")))
-    likely = counted.filter(f"docs >= {max(2, sizes[1] // 100)} and toxic >= 4 * clean").orderBy(F.desc("toxic"), "term").limit(LEARNED).collect()
-    words, beginnings = _chosen_terms(likely, sizes[1], sizes[0])
+    held = {r["term"]: r["toxic"] for r in significant_terms(counted, sizes[1], sizes[0]).orderBy("term").collect()}
+    words, beginnings = _chosen_terms(held)
     model.words |= {w: "insult" for w in words if w not in model.words}
     model.beginnings = tuple(beginnings)
 
