@@ -142,6 +142,17 @@ def test_personal_data_of_odd_rows(spark, docs):
     assert personal_data.find_personal_data(docs.filter("false")).count() == 0
 
 
+# Made up for the test: none of these opens anything.
+CREDENTIALS = ['password = "correct-horse-battery"', '{"password": "open sesame please", "port": 1}', "the secret key: swordfish", "DB_PASSWORD=opensesame"]
+PROSE = ["the secret ingredient of key features", "a phone number and a passport office", "an account holder with a token gesture"]
+
+
+def test_credentials_without_digits_are_masked(spark):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(20 * [*CREDENTIALS, *PROSE])], "doc_id long, text string")
+    masked = {r.text for r in personal_data.mask_personal_data(rows).collect()}
+    assert masked == {'password = "[secret]"', '{"password": "[secret]", "port": 1}', "the secret key: [secret]", "DB_PASSWORD=[secret]", *PROSE}
+
+
 def test_toxicity_learns_words_it_did_not_know(spark):
     """Made-up insults in a made-up language, held-out documents scored."""
     rng = random.Random(2)

@@ -1,8 +1,9 @@
 """Personal data and credentials in texts, found by weak supervision.
 
 Four kinds have a fixed form and are always reported: e-mail addresses, IPv4 addresses,
-payment card numbers and international phone numbers. Every other stretch with a digit
-is a candidate on which four labelers vote yes, no or abstain: known forms, a gazetteer
+payment card numbers and international phone numbers. Every other stretch with a digit,
+and whatever follows the name of a credential field or a word for personal data, is
+a candidate on which four labelers vote yes, no or abstain: known forms, a gazetteer
 of field names and units, the words before it, and its mixture of letters and digits.
 Expectation-maximisation over the vote counts of all documents estimates how reliable
 each labeler is and how likely each vote pattern means personal data; a logistic
@@ -41,10 +42,21 @@ _ISSUED = re.compile(
 )
 _PLAIN_NUMBER = re.compile(r"[#$€£]?[0-9]{1,6}(?:[.,:/-][0-9]{1,4})*%?")
 # Names of fields that hold credentials, and words that come before harmless numbers.
-_FIELDS = re.compile(r"(?i)(?:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|iban|ssn)\W{0,3}(?:[=:]|$)")
+_FIELDS = re.compile(r"(?i)(?:passw(?:or)?d|passwd|pwd|secret(?:[ _-]?key)?|token|api[_-]?key|access[_-]?key|private[_-]?key|iban|ssn)\W{0,3}(?:[=:]|$)")
 _HARMLESS = re.compile(r"(?i)(?:version|license|licence|page|chapter|section|figure|table|vol|no|copyright|©|cc|by-nc)\W*$")
 _PERSONAL = re.compile(r"(?i)(?:password|passwort|contraseña|key|secret|token|iban|ssn|passport|account|konto|cuenta|compte|phone|tel|id)\W*$")
 
+# Such a name or word with what divides it from its value: a quoted one, or all up to the next space.
+# Searched in lower case, with a letter first in every branch: that is several times faster.
+_WHOLE_WORDS = "iban ssn passport account konto cuenta compte phone tel id".split()
+_INTRODUCES = re.compile(
+    r"(?:passw(?:or)?d|passwd|pwd|passwort|contraseña|secret|token|key|"
+    + "|".join(rf"{word}(?<![^\W_]{word})" for word in _WHOLE_WORDS)
+    + r")(?![^\W_])[\"']?(?:\s*(?:=>|:=|[=:])\s*|[^\S\n]+)"
+)
+_VALUE = re.compile(r"\"[^\"\n]+\"|'[^'\n]+'|\S+")
+_ASSIGNED = re.compile(r"[=:]\W*$")
+
 
 def _luhn(digits: str) -> bool:
     doubled = "0246813579"
@@ -83,8 +95,40 @@ def fixed_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case, every character in its old place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, int]]:
-    """``(start, end, pattern)`` of further stretches with digits outside ``taken``."""
+    """``(start, end, pattern)`` of further stretches that may be personal data.
+
+    These are tokens with digits outside ``taken``, and introduced values that are not
+    part of such a token or of ``taken``.
+    """
+    numbered = list(_numbered(text, taken))
+    yield from numbered
+    covered = sorted((s[0], s[1]) for s in [*taken, *numbered])
+    at = reach = 0
+    for name in _INTRODUCES.finditer(_lower(text)):
+        found = _VALUE.match(text, name.end()) if reach <= name.end() else None
+        value = found[0].strip("\"'.,;:()[]{}<>") if found else ""
+        if value:
+            start = name.end() + found[0].index(value)
+            end = start + len(value)
+            while at < len(covered) and covered[at][0] <= start:
+                reach = max(reach, covered[at][1])
+                at += 1
+            if reach < end:
+                before = text[max(0, start - 24) : start]
+                yield start, end, _pattern(value, before, introduced=True)
+                if _ASSIGNED.search(before):  # in prose the value can be a field name itself
+                    reach = end
+
+
+def _numbered(text: str, taken: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """``(start, end, pattern)`` of tokens with digits outside ``taken``."""
     done, busy = 0, iter([*sorted((s[0], s[1]) for s in taken), (len(text) + 1, 0)])
     block = next(busy)
     found = _DIGIT.search(text)
@@ -108,12 +152,17 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, int]]:
         found = _DIGIT.search(text, at)
 
 
-def _pattern(value: str, before: str) -> int:
-    """Votes of the four labelers and two coarse features, as one number."""
-    name, _, content = value.rpartition("=")
+def _pattern(value: str, before: str, introduced: bool = False) -> int:
+    """Votes of the four labelers and two coarse features, as one number.
+
+    A value that was only proposed for the name before it is in a credential field when
+    it is assigned to it, since in prose any word can follow such a name.
+    """
+    name, _, content = ("", "", value) if introduced else value.rpartition("=")
     content = content.strip("\"'")
-    form = YES if _ISSUED.fullmatch(content) else NO if _PLAIN_NUMBER.fullmatch(content) else ABSTAIN
-    field = YES if _FIELDS.search(name + "=" if name else before.rstrip()) else ABSTAIN
+    prose = introduced and not _ASSIGNED.search(before)
+    form = YES if _ISSUED.fullmatch(content) else NO if _PLAIN_NUMBER.fullmatch(content) or (prose and content.isalpha()) else ABSTAIN
+    field = YES if not prose and _FIELDS.search(name + "=" if name else before.rstrip()) else ABSTAIN
     context = YES if _PERSONAL.search(before) else NO if _HARMLESS.search(before) else ABSTAIN
     digits = sum(c.isdigit() for c in content[:64])
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(content[:64], content[1:64], strict=False))
@@ -173,7 +222,7 @@ def fit_candidate_patterns(docs: DataFrame, text_col: str = "text") -> frozenset
         for batch in batches:
             for text in batch.column(0):
                 text = text.as_py()
-                if text and _DIGIT.search(text):
+                if text:
                     for _, _, pattern in candidates(text, fixed_spans(text)):
                         seen[pattern] = seen.get(pattern, 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())], names=["pattern", "n"])
@@ -190,8 +239,6 @@ def fit_candidate_patterns(docs: DataFrame, text_col: str = "text") -> frozenset
 
 def personal_spans(text: str, accepted: frozenset[int]) -> list[tuple[int, int, int, bool]]:
     """All spans of a text: ``(start, end, kind number, fixed form)``, sorted."""
-    if "@" not in text and not _DIGIT.search(text):
-        return []
     fixed = fixed_spans(text)
     more = [(start, end, 4, False) for start, end, pattern in candidates(text, fixed) if pattern in accepted]
     return sorted([(*span, True) for span in fixed] + more, key=lambda s: (s[0], s[2]))
