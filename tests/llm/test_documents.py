@@ -153,6 +153,13 @@ def test_credentials_without_digits_are_masked(spark):
     assert masked == {'password = "[secret]"', '{"password": "[secret]", "port": 1}', "the secret key: [secret]", "DB_PASSWORD=[secret]", *PROSE}
 
 
+def test_votes_see_the_whole_candidate():
+    """A made-up key whose digits come late is voted on like one whose digits come first."""
+    letters, mixed = "abcdefgh" * 8, "a1b2c3d4" * 8
+    late, early = ([p for _, _, p in personal_data.candidates(t, [])] for t in (letters + mixed, mixed + letters))
+    assert late == early
+
+
 def test_toxicity_learns_words_it_did_not_know(spark):
     """Made-up insults in a made-up language, held-out documents scored."""
     rng = random.Random(2)

@@ -164,11 +164,11 @@ def _pattern(value: str, before: str, introduced: bool = False) -> int:
     form = YES if _ISSUED.fullmatch(content) else NO if _PLAIN_NUMBER.fullmatch(content) or (prose and content.isalpha()) else ABSTAIN
     field = YES if not prose and _FIELDS.search(name + "=" if name else before.rstrip()) else ABSTAIN
     context = YES if _PERSONAL.search(before) else NO if _HARMLESS.search(before) else ABSTAIN
-    digits = sum(c.isdigit() for c in content[:64])
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(content[:64], content[1:64], strict=False))
+    digits = sum(c.isdigit() for c in content)
+    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(content, content[1:], strict=False))
     mixture = YES if changes >= 4 and len(content) >= 12 else NO if changes <= 1 else ABSTAIN
     size = min(3, len(content) // 8)
-    share = min(3, 4 * digits // max(1, min(64, len(content))))
+    share = min(3, 4 * digits // max(1, len(content)))
     return (((((form * 3 + field) * 3 + context) * 3 + mixture) * 4) + size) * 4 + share
 
 
