@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat import chat_examples, count_turns, read_turns, unescape
+from tillroll.llm.collocations import collocations
 from tillroll.llm.importance import resample
+from tillroll.llm.language_id import fit_languages, identify_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicate_components
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.periodic_runs import periodic_runs
 from tillroll.llm.personal_data import KINDS, find_personal_data
 from tillroll.llm.top_k import top_k
 from tillroll.llm.toxicity import fit_toxicity, sample_labels, score_toxicity
@@ -111,3 +114,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", scaled.alias("embedding"))
     found = top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of phrases used 100 times or more."""
+    return collocations(_table(spark, folder, "documents"), least=100, longest=5, top=2000)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs, fit_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the longest one, and digests of all runs and of the text without them."""
+    longest = F.expr("array_min(transform(runs, r -> named_struct('size', -r.length, 'start', r.start, 'period', r.period)))")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = periodic_runs(docs).withColumn("longest", longest).withColumn("length", -F.col("longest.size"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "length",
+        "longest.period",
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
