@@ -79,7 +79,7 @@ def test_phrases_of_empty_tables_and_large_counts(docs, spark):
 def test_pair_counts_equal_plain_counts(monkeypatch, tile):
     monkeypatch.setattr(collocations, "TILE", tile)
     rng = np.random.default_rng(tile)
-    left, right = (np.minimum(rng.geometric(0.2, 5000), 900) + (rng.integers(0, 2, 5000) << 33) for _ in range(2))
+    left, right = (np.minimum(rng.geometric(0.2, 5000), 900) * rng.integers(1, 3, 5000) for _ in range(2))
     found = zip(*(x.tolist() for x in collocations.count_pairs(left, right)), strict=True)
     assert sorted(found) == sorted((*pair, n) for pair, n in collections.Counter(zip(left.tolist(), right.tolist(), strict=True)).items())
 

@@ -1,31 +1,32 @@
 """Phrases of each language whose words stand together far more often than by chance.
 
-Documents are cut into chunks of text in one language, and words into numbers that follow
-their frequency. Frequent neighbours are then counted chunk by chunk: pairs of numbers fall
-into square tiles. A tile with many occurrences, as the frequent words have, is counted in
-place by a dense table that is addressed by the pair itself; all others are sorted and
-counted as coordinate lists. Spark adds up the chunks.
-
-Frequent pairs get numbers by frequency of their own, and neighbours of these are the
-phrases of three words, and so on: a phrase can only be frequent if the phrases without its
-first and without its last word are. Each phrase keeps the counts of its beginnings and of
-its ends, so that no phrase is ever looked up by its text.
+Documents are cut into chunks of text in one language. In every chunk the frequent words are
+ranked by their number of uses, and pairs of neighbours fall into square tiles of these
+ranks. A tile with many occurrences, as the most frequent words have, is counted in place by
+a dense table that is addressed by the pair itself; all others are sorted and counted as
+coordinate lists. Spark adds up the chunks.
+
+The frequent pairs are then ranked in the same way, and neighbours of these are the phrases
+of three words, and so on: a phrase can only be frequent if the phrases without its first
+and without its last word are. Each phrase keeps the counts of its beginnings and of its
+ends, so that no phrase is ever looked up by its text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import stored
 
-CHUNK_WORDS = 1_000_000
-TILE = 9  # bits of a number that address it within a tile
+CHUNK_WORDS = 1_500_000
+TILE = 9  # bits of a rank that address it within a tile
 UNKNOWN = "und"
 
 _BREAK = b"."  # stands for every mark that ends a piece; no word can hold it
@@ -40,66 +41,94 @@ class _Numbers(dict):
         return number
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype(np.int32).tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int32)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each language numbered within their chunk, with the number of their uses."""
-    numbers, texts, size = defaultdict(lambda: _Numbers({_BREAK: 0})), defaultdict(list), 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, parts in texts.items():
-            places = np.concatenate(parts)
-            uses = np.bincount(places, minlength=len(numbers[lang]))[1:]
-            ends = pa.array([0, len(uses)], pa.int32())
-            words = pa.array([*numbers[lang]][1:], pa.binary()).cast(pa.string())
-            lists = [pa.ListArray.from_arrays(ends, values) for values in (words, pa.array(uses, pa.int64()))]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([places.tobytes()])], names=["lang", "words", "uses", "places"])
-        numbers.clear()
-        texts.clear()
+    numbers, texts, sizes = defaultdict(lambda: _Numbers({_BREAK: 0})), defaultdict(list), Counter()
+
+    def flush(lang: str) -> pa.RecordBatch:
+        places, words = np.concatenate(texts.pop(lang)), [*numbers.pop(lang)][1:]
+        del sizes[lang]
+        uses = np.bincount(places, minlength=len(words) + 1)[1:]
+        ends = pa.array([0, len(words)], pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, values) for values in (pa.array(words, pa.binary()).cast(pa.string()), pa.array(uses, pa.int64()))]
+        return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([_packed(places)])], names=["lang", "words", "uses", "places"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
             words = (text.as_py() or b"").lower().translate(_MARKS).replace(_BREAK, b" . ").split()
-            if words:
-                words.append(_BREAK)
-                texts[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
-                size += len(words)
-            if size >= CHUNK_WORDS:
-                yield from flush()
-                size = 0
-    yield from flush()
-
-
-def _without_gaps(ids: np.ndarray) -> bytes:
-    """``ids`` with each row of breaks (-1) cut to one."""
-    return ids[np.append(True, (ids[1:] >= 0) | (ids[:-1] >= 0))].tobytes() if len(ids) else b""
+            if not words:
+                continue
+            words.append(_BREAK)
+            texts[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
+            sizes[lang] += len(words)
+            if sizes[lang] >= CHUNK_WORDS:
+                yield flush(lang)
+            elif sizes.total() >= 3 * CHUNK_WORDS:
+                yield flush(sizes.most_common(1)[0][0])
+    for lang in [*texts]:
+        yield flush(lang)
+
+
+_RANKED = "chunk long, known binary, ranks binary"
+
+
+def _ranked(chunk: pa.Table, ids: np.ndarray) -> pa.Table:
+    """The chunk with ``ids`` as ranks by frequency, rows of breaks (-1) cut to one."""
+    ids = ids[np.append(True, (ids[1:] >= 0) | (ids[:-1] >= 0))]
+    known, place, uses = np.unique(ids, return_inverse=True, return_counts=True)
+    uses[known < 0] = 0  # breaks come last
+    order = np.argsort(-uses, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    rank[known < 0] = -1
+    return pa.table({"chunk": chunk["chunk"], "known": [known[order].tobytes()], "ranks": [_packed(rank[place])]})
 
 
 def _number_words(chunk: pa.Table, words: pa.Table) -> pa.Table:
-    """The chunk with its frequent words' numbers; all other words are breaks."""
-    places = np.frombuffer(chunk["places"][0].as_py(), np.int32)
+    """Frequent words of a chunk as ranks; all other words are breaks."""
+    places = _unpacked(chunk["places"][0].as_py())
     ids = np.full(int(places.max()) + 1, -1, np.int64)
     ids[words["place"].to_numpy()] = words["id"].to_numpy()
-    return pa.table({"chunk": chunk["chunk"], "ids": [_without_gaps(ids[places])]})
+    return _ranked(chunk, ids[places])
 
 
 def _number_pairs(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
-    """The chunk with the numbers of its frequent pairs, each where the pair begins."""
-    ids = np.frombuffer(chunk["ids"][0].as_py(), np.int64)
-    left, right, number = (pairs[c].to_numpy() for c in ("left", "right", "id"))
-    known = np.unique(np.concatenate([left, right, [-1]]))
-    code = np.searchsorted(known, left) * len(known) + np.searchsorted(known, right)
-    order = np.argsort(code)
-    near = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-    near[known[near] != ids] = 0
-    here = near[:-1] * len(known) + near[1:]
-    at = np.minimum(np.searchsorted(code[order], here), len(code) - 1)
-    return pa.table({"chunk": chunk["chunk"], "ids": [_without_gaps(np.where(code[order][at] == here, number[order][at], -1))]})
+    """Frequent pairs of a chunk as ranks, each where the pair begins."""
+    known, ranks = np.frombuffer(chunk["known"][0].as_py(), np.int64), _unpacked(chunk["ranks"][0].as_py()).astype(np.int64)
+    order = np.argsort(known)
+    left, right = (order[np.searchsorted(known[order], pairs[side].to_numpy())] for side in ("left", "right"))
+    codes = left * len(known) + right
+    order = np.argsort(codes)
+    codes, ids = codes[order], pairs["id"].to_numpy()[order]
+    here = np.where((ranks[:-1] >= 0) & (ranks[1:] >= 0), ranks[:-1] * len(known) + ranks[1:], -1)
+    at = np.minimum(np.searchsorted(codes, here), len(codes) - 1)
+    return _ranked(chunk, np.where(codes[at] == here, ids[at], -1))
+
+
+def _nonempty(number: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """``number`` for chunks with something frequent; others have nothing more to count."""
+
+    def apply(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        if chunk.num_rows and found.num_rows:
+            return number(chunk, found)
+        return pa.table({"chunk": pa.array([], pa.int64()), "known": pa.array([], pa.binary()), "ranks": pa.array([], pa.binary())})
+
+    return apply
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs ``(left, right)`` of numbers and how often each occurs."""
+    """Distinct pairs ``(left, right)`` of ranks and how often each occurs."""
     cells, inside = 1 << 2 * TILE, (1 << TILE) - 1
-    blocks, block = np.unique(np.concatenate([left, right]) >> TILE, return_inverse=True)
-    tile = block[: len(left)] * len(blocks) + block[len(left) :]
+    across = (int(max(left.max(initial=0), right.max(initial=0))) >> TILE) + 1
+    tile = (left >> TILE) * across + (right >> TILE)
     address = (left & inside) << TILE | (right & inside)
     tiles, filled = np.unique(tile, return_counts=True)
     codes, counts, sparse = [], [], np.ones(len(tile), np.bool_)
@@ -113,31 +142,30 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     listed = np.unique(tile[sparse] * cells + address[sparse], return_counts=True)
     code, count = np.concatenate([*codes, listed[0]]), np.concatenate([*counts, listed[1]])
     tile, address = code // cells, code % cells
-    return blocks[tile // len(blocks)] << TILE | address >> TILE, blocks[tile % len(blocks)] << TILE | address & inside, count
+    return tile // across << TILE | address >> TILE, tile % across << TILE | address & inside, count
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            numbers = np.frombuffer(ids.as_py(), np.int64)
-            both = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-            found = count_pairs(numbers[:-1][both], numbers[1:][both])
-            for at in range(0, len(found[0]), 50_000):
-                part = [x[at : at + 50_000] for x in found]
+        for chunk, ids, data in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            known, ranks = np.frombuffer(ids.as_py(), np.int64), _unpacked(data.as_py()).astype(np.int64)
+            both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
+            left, right, uses = count_pairs(ranks[:-1][both], ranks[1:][both])
+            for at in range(0, len(uses), 50_000):
+                part = [known[left[at : at + 50_000]], known[right[at : at + 50_000]], uses[at : at + 50_000]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), chunk)), *map(pa.array, part)], names=["chunk", "left", "right", "uses"])
 
 
 def _frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Rows whose ``uses`` over all chunks reach ``least``, with that sum as ``a``.
+    """Rows whose ``uses`` over all chunks reach ``least``, with that sum ``a`` and an ``id``.
 
-    A chunk has one row of each key, so no key is hot however frequent it is.
+    Rows of equal ``keys`` share the id, and the one marked ``first`` stands for them. A
+    chunk has one row of each key, so no key is hot however frequent it is.
     """
-    return rows.withColumn("a", F.sum("uses").over(Window.partitionBy(*keys))).filter(F.col("a") >= least)
-
-
-def _ranked(phrases: DataFrame, name: str) -> DataFrame:
-    """``phrases`` with ids that follow their frequency within each language."""
-    return stored(phrases.orderBy("lang", F.desc("a"), "words").withColumn("id", F.monotonically_increasing_id()), name)
+    alike = Window.partitionBy(*keys)
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    summed = numbered.withColumns({"a": F.sum("uses").over(alike), "id": F.min("row").over(alike)}).filter(F.col("a") >= least)
+    return summed.withColumn("first", F.col("row") == F.col("id")).drop("row", "uses")
 
 
 def _lowest_cut(length: int) -> Column:
@@ -184,24 +212,24 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
     words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("place", "word"))
-    words = words.select("chunk", "lang", (F.col("place") + 1).alias("place"), F.array("word.words").alias("words"), "word.uses")
-    words = stored(_frequent(words, ["lang", "words"], least), "phrase-words")
-    levels = [_ranked(words.groupBy("lang", "words").agg(F.max("a").alias("a")).withColumns({"begins": F.array("a"), "ends": F.array("a")}), "phrases")]
-    named = words.join(levels[0].select("lang", "words", "id"), ["lang", "words"]).select("chunk", "place", "id")
-    numbered = chunks.select("chunk", "places").groupBy("chunk").cogroup(named.groupBy("chunk")).applyInArrow(_skip_empty(_number_words), "chunk long, ids binary")
+    words = words.select("chunk", "lang", (F.col("place") + 1).alias("place"), F.col("word.words").alias("word"), "word.uses")
+    words = stored(_frequent(words, ["lang", "word"], least), "phrase-words")
+    levels = [words.filter("first").select("id", "lang", "a", F.array("word").alias("words"), F.array("a").alias("begins"), F.array("a").alias("ends"))]
+    named = words.select("chunk", "place", "id").groupBy("chunk")
+    ranked = chunks.select("chunk", "places").groupBy("chunk").cogroup(named).applyInArrow(_nonempty(_number_words), _RANKED)
 
     for length in range(2, longest + 1):
-        numbered = stored(numbered, "phrase-numbers")
-        counted = numbered.mapInArrow(_neighbours, "chunk long, left long, right long, uses long")
+        ranked = stored(ranked, "phrase-ranks")
+        counted = ranked.mapInArrow(_neighbours, "chunk long, left long, right long, uses long")
         pairs = stored(_frequent(counted, ["left", "right"], least), "phrase-pairs")
-        left = levels[-1].select(F.col("id").alias("left"), "lang", F.col("words").alias("first"), "begins")
+        left = levels[-1].select(F.col("id").alias("left"), "lang", F.col("words").alias("front"), "begins")
         right = levels[-1].select(F.col("id").alias("right"), F.element_at("words", -1).alias("last"), "ends")
-        longer = pairs.groupBy("left", "right").agg(F.max("a").alias("a")).join(left, "left").join(right, "right")
-        grown = {"words": F.array_append("first", F.col("last")), "begins": F.array_append("begins", F.col("a")), "ends": F.array_append("ends", F.col("a"))}
-        levels.append(_ranked(longer.withColumns(grown).drop("first", "last"), "phrases"))
+        grown = {"words": F.array_append("front", F.col("last")), "begins": F.array_append("begins", F.col("a")), "ends": F.array_append("ends", F.col("a"))}
+        longer = pairs.filter("first").select("id", "left", "right", "a").join(left, "left").join(right, "right")
+        levels.append(stored(longer.withColumns(grown).drop("front", "last"), "phrases"))
         if length < longest:
-            named = pairs.join(levels[-1].select("left", "right", "id"), ["left", "right"]).select("chunk", "left", "right", "id")
-            numbered = numbered.groupBy("chunk").cogroup(named.groupBy("chunk")).applyInArrow(_skip_empty(_number_pairs), "chunk long, ids binary")
+            named = pairs.select("chunk", "left", "right", "id").groupBy("chunk")
+            ranked = ranked.groupBy("chunk").cogroup(named).applyInArrow(_nonempty(_number_pairs), _RANKED)
 
     scored = []
     for length, phrases in enumerate(levels[1:], 2):
@@ -215,13 +243,3 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     found = _top_of_each(stored(every, "phrases-scored"), top)
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
-
-def _skip_empty(number):
-    """Chunks without any frequent entry have nothing more to count."""
-
-    def apply(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        if not chunk.num_rows or not found.num_rows:
-            return pa.table({"chunk": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
-        return number(chunk, found)
-
-    return apply
