@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import importance, mixing, packing, personal_data, toxicity
-from tillroll.llm.near_duplicates import near_duplicate_components
+from tillroll.llm.near_duplicates import COLLISIONS, _signature, near_duplicate_components
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -210,3 +210,13 @@ def test_importance_prefers_the_target(spark):
     kept = [r.doc_id for r in found if r.kept]
     assert len(found) == 402 and len(kept) == round(0.25 * 402)
     assert sum(i % 2 for i in kept) >= 0.95 * len(kept)
+
+
+def test_only_similar_sets_collide_often():
+    """Sets at the similarity asked for are always confirmed, those that share a third are not."""
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        common, own = rng.integers(0, 2**63, 800).astype(np.uint64), rng.integers(0, 2**63, (2, 800)).astype(np.uint64)
+        for extra, enough in ((100, True), (800, False)):
+            a, b = (np.frombuffer(_signature(np.concatenate([common, own[i, :extra]]))[1], np.uint8) for i in (0, 1))
+            assert ((a == b).sum() >= COLLISIONS) == enough

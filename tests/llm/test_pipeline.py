@@ -55,3 +55,22 @@ def test_rows_without_an_own_id_are_documents_of_their_own(spark):
     assert {r.doc_id for r in kept.filter(kept.text.isin(copied, near)).collect()} == {1, 2}
     mixed = corpus_pipeline.mix(spark, kept, "").collect()
     assert {(r.doc_id, r.text) for r in mixed} == {(r.doc_id, r.text) for r in kept.collect()}
+
+
+def test_own_columns_of_documents_pass_every_stage(spark, data_dir):
+    rng = random.Random(9)
+    names = ["slot", "begin", "score", "row_key", "toxicity", "size", "id", "n_chars"]
+    kinds = ", ".join(f"{name} string" for name in names[:-1])
+    rows = [(i, sentence(rng, 300), "ab"[i % 2], *(f"{name}{i}" for name in names[:-1]), 1) for i in range(60)]
+    odd = [(100 + i, text, None, *names[:-1], 1) for i, text in enumerate([None, None, "", "", " \n"])]
+    docs = corpus_pipeline.stored(spark.createDataFrame([*rows, *odd], f"{DOCS}, {kinds}, n_chars long"), "test-docs")
+    folder = f"{data_dir}/sf0.001"
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        empty = stage(spark, docs.filter("false"), folder)
+        assert empty.columns == docs.columns and empty.count() == 0
+        found = corpus_pipeline.stored(stage(spark, docs, folder), "test-stage")
+        assert found.columns == docs.columns
+        assert {tuple(r)[3:-1] for r in found.collect()} >= {r[3:-1] for r in rows}
+        assert found.filter("doc_id >= 100").count() == (0 if name == "source mix" else 5)
+    assert corpus_pipeline.pack(spark, docs.filter("false"), folder).count() == 0
+    assert corpus_pipeline.pack(spark, docs, folder).select("doc_id").distinct().count() == 65

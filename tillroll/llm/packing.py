@@ -142,15 +142,16 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], names=schema.names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
+        texts = encoder(tokenizer_path)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows += packer.add(doc, encode(text.as_py() or "") + end)
+                rows += packer.add(doc, texts.encode(text.as_py() or "") + end)
                 if len(rows) >= 1000:
                     yield batch_of(rows)
                     rows = []
+        texts.forget()  # workers go on to other tasks
         rows += packer.finish()
         for at in range(0, len(rows), 1000):
             yield batch_of(rows[at : at + 1000])

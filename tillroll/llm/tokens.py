@@ -79,6 +79,11 @@ class TextEncoder(dict):
             self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop all kept pieces."""
+        self.clear()
+        self.earlier = {}
+
     def encode(self, text: str) -> bytes:
         if not self.by_piece:
             return self._ids(text)

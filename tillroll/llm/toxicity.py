@@ -244,11 +244,12 @@ def sample_labels(labels: DataFrame, docs: DataFrame, id_col: str = "doc_id") ->
     return docs.select(id_col, "text").join(chosen, id_col)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1), the probability that a text is toxic.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col`` (0 to 1), the probability that a text is toxic.
 
-    Null and empty texts score as texts without a match. A column named ``score`` is
-    replaced; all others pass unread.
+    Null and empty texts score as texts without a match. Every row is judged by itself,
+    also rows that repeat an id. An own column named ``score_col`` is replaced; all others
+    pass unread.
     """
 
     @F.pandas_udf("double")
@@ -256,4 +257,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         scanner = model.scanner()
         return texts.map(lambda t: model.probability(model.weight(t, scanner) if t else 0.0))
 
-    return docs.withColumn("score", score(F.col(text_col)))
+    return docs.withColumn(score_col, score(F.col(text_col)))
