@@ -43,6 +43,7 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.earlier: dict[str, bytes] = {}
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         joined = self._ids(" ".join(_PROBE))
         self.by_piece = joined == b"".join(map(self._ids, _PROBE)) and self._ids("a  b") == self._ids("a") + self._ids("b")
         self.letters = _Letters(self.tokenizer)
@@ -62,14 +63,15 @@ class TextEncoder(dict):
             piece = piece.translate(self.letters)
             if _MIXED in piece:
                 return None
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(piece)])
+        as_bytes = self.as_bytes
+        return b"".join([as_bytes[token.id] for token in self.tokenizer.model.tokenize(piece)])
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.earlier.get(piece)
-        if ids is None and self.by_word and piece:
-            ids = self._word(piece)
-            if ids is None and (word := piece.rstrip(string.punctuation)) and word != piece and (ids := self._word(word)) is not None:
-                ids += self[piece[len(word) :]]
+        if ids is None and self.by_word and (word := piece.rstrip(string.punctuation)):
+            ids = self.get(word) or self._word(word)
+            if ids is not None and word != piece:
+                ids = ids + self[piece[len(word) :]] if word.isalpha() else None
         if ids is None:
             ids = self._ids(piece)
         if len(piece) <= 50:
