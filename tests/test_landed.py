@@ -188,3 +188,14 @@ def test_long_quoted_field_parses(spark):
     rows = [("ingestion_dt=2011-01-01/f.csv", n, dt.date(2011, 1, 1), r) for n, r in enumerate([HEADER, f'1,2,"{quoted}",3,2011-01-01 10:00:00,1.5,7.0,X'], 1)]
     raw = landed.load_raw_csv(spark.createDataFrame(rows, "file_name string, line_no bigint, ingestion_dt date, record string")).collect()
     assert [(r["description"], r["quantity"], r["country"]) for r in raw] == [(text, 3, "X")]
+
+
+def test_lines_with_very_many_fields_are_set_aside(spark):
+    # Made-up lines: commas that separate fields, and commas inside quoted text.
+    line = "1,A,{},2,2011-12-01 10:00:00,2.5,10.0,France"
+    long, odd = '"' + "a," * 30_000 + '"', '"' + 'a"",' * 30_000 + '"'
+    records = [HEADER, "," * 30_000, "x," * 25_000, line.format(long) + "," * 25_000, line.format(long), line.format(odd), line.format("mug")]
+    text = spark.createDataFrame([("f.csv", i, dt.date(2011, 12, 2), r) for i, r in enumerate(records, 1)], "file_name string, line_no bigint, ingestion_dt date, record string")
+    assert sorted((r.line_no, r.reason) for r in landed.quarantine_landed_records(text).collect()) == [(n, "field_count") for n in (2, 3, 4)]
+    assert sorted(r.description for r in landed.load_raw_csv(text).collect()) == sorted(["a," * 30_000, 'a",' * 30_000, "mug"])
+    assert landed.landed_file_inventory(text).first().bad_lines == 3

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tillroll.functions.fingerprint import fingerprint64
+from tillroll.functions.fingerprint import fingerprint64, fingerprints
 from tillroll.operators import ml
 from tillroll.sources.catalog import Warehouse
 
@@ -88,3 +88,10 @@ def test_model_store_round_trip(spark, two_point):
     before = sorted(tuple(r) for r in ml.positive_probability(model, two_point).select("x", "p").collect())
     after = sorted(tuple(r) for r in ml.positive_probability(loaded, two_point).select("x", "p").collect())
     assert before == after
+
+
+def test_fingerprints_of_a_batch_equal_those_of_single_texts():
+    texts = ["é" * (n // 2) + "x" * (n % 2) + str(n) for n in range(300)] * 2
+    assert fingerprints(texts).tolist() == [fingerprint64(text) for text in texts]
+    assert len(set(fingerprints(texts).tolist())) == 300
+    assert fingerprints([]).tolist() == []

@@ -17,6 +17,11 @@ FIELDS = 8
 _FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(FIELDS)) + ", malformed string"
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
+# The CSV reader gives up on a line of more than 20,480 fields. Lines with so many commas are
+# rare; of these, quoted fields are left out before the commas that separate fields are counted.
+MANY_COMMAS = 20_000
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+
 _INTEGER = r"^-?[0-9]+\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -32,9 +37,16 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, rf"^{BYTE_ORDER_MARK}", "")
 
 
+def _commas(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+
+
 def csv_fields(line: Column) -> Column:
     """Struct of the fields ``f0`` to ``f7``; ``malformed`` is set unless there are eight."""
-    return F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)
+    long = (F.length(line) > MANY_COMMAS) & (_commas(line) > MANY_COMMAS)
+    endless = long & (_commas(F.regexp_replace(line, _QUOTED_FIELD, "")) > MANY_COMMAS)
+    readable = F.when(endless, F.lit("," * FIELDS)).otherwise(line)  # one field too many as well
+    return F.from_csv(readable, _FIELD_SCHEMA, _CSV_OPTIONS)
 
 
 def field_text(fields: Column, i: int) -> Column:

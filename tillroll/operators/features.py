@@ -260,6 +260,55 @@ def forward_activity_features(
     )
 
 
+def forward_features_at(orders: DataFrame, requests: list[tuple[int, dt.date, int, int]]) -> DataFrame:
+    """``forward_activity_features`` at many dates, from one pass over the orders.
+
+    ``requests`` lists ``(request, snapshot date, look-back months, horizon days)``; the
+    result has their number in ``request``. Orders are first reduced to one row per
+    customer and day with the day's revenue, and one per customer and set of days with
+    the number of invoices that fall on just these; only those rows are compared with
+    the requests.
+    """
+    by_day = orders.groupBy("customer_id", "invoice_date").agg(money_sum(F.col("order_amount")).alias("amount"))
+    invoices = orders.filter(F.col("invoice_no").isNotNull()).groupBy("customer_id", "invoice_no")
+    by_days = invoices.agg(F.sort_array(F.collect_set("invoice_date")).alias("days")).groupBy("customer_id", "days").agg(F.count(F.lit(1)).alias("invoices"))
+    reduced = by_day.select("customer_id", F.array("invoice_date").alias("days"), "amount").unionByName(by_days, allowMissingColumns=True)
+    asked = F.array(
+        *[
+            F.struct(
+                F.lit(number).cast("bigint").alias("request"),
+                F.lit(day).alias("at"),
+                F.add_months(F.lit(day), -months).alias("since"),
+                F.date_add(F.lit(day), horizon).alias("until"),
+            )
+            for number, day, months, horizon in requests
+        ]
+    )
+    rows = reduced.select("*", F.inline(asked))
+
+    def falls(low: Column | None, high: Column) -> Column:
+        return F.exists("days", lambda d: (d <= high) if low is None else (d >= low) & (d <= high))
+
+    past, recent = falls(None, F.col("at")), falls(F.col("since"), F.col("at"))
+    ahead = falls(F.date_add("at", 1), F.col("until"))
+    found = rows.groupBy("request", "at", "customer_id").agg(
+        F.max(F.when(F.col("invoices").isNull() & past, F.col("days")[0])).alias("last"),
+        F.sum(F.when(past, F.col("invoices"))).alias("total_orders"),
+        F.sum(F.when(recent, F.col("invoices"))).alias("frequency"),
+        money_sum(F.when(recent, F.col("amount"))).alias("monetary"),
+        F.max(ahead.cast("int")).alias("ahead"),
+    )
+    return found.filter(F.col("last").isNotNull()).select(
+        "request",
+        "customer_id",
+        F.datediff("at", "last").cast("bigint").alias("recency_days"),
+        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency_12m"),
+        F.coalesce("monetary", F.lit(0)).cast(MONEY).alias("monetary_12m"),
+        F.coalesce("ahead", F.lit(0)).cast("bigint").alias("active_next_90d"),
+    )
+
+
 def features_profile(features: DataFrame) -> DataFrame:
     """Customer count, recency range, mean recent spend and share of active customers."""
     agg = features.agg(

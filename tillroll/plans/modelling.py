@@ -17,6 +17,7 @@ from tillroll.operators import ml
 from tillroll.plans.features import FORWARD_SNAPSHOT, REFERENCE_SNAPSHOT, feature_rows
 from tillroll.plans.reporting import order_fact
 from tillroll.sources.catalog import Warehouse
+from tillroll.sources.tables import snapshot_requests
 
 ACTIVITY_MODEL = "model_active_90d_lr_v2"
 RECENCY_MODEL = "model_active_90d_lr"
@@ -138,3 +139,44 @@ def train_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
     metrics = [ml.evaluate_classifier(m, rows).withColumn("model", F.lit(n)) for m, n in ((boosted, BOOSTED_MODEL), (linear, FORWARD_MODEL))]
     wh.replace_table(metrics[0].unionByName(metrics[1]), "forward_model_metrics")
     return ml.score_customers(boosted, ml.holdout_rows(boosted, rows), carry=(label,))
+
+
+def backtest_on(wh: Warehouse, orders: DataFrame, requests: DataFrame, last_known: dt.date = REFERENCE_SNAPSHOT, least: int = 20) -> DataFrame:
+    """Quality that the activity model would have had at each requested date.
+
+    A request ``(snapshot_id, snapshot_date, lookback_months, active_days)`` is tested when
+    the orders reach back far enough for training and ``last_known`` covers its label. The
+    model is trained on the features and labels known at the snapshot, one label window
+    earlier, and measured on what followed. With fewer than ``least`` training rows of a
+    class no model is fitted and its metrics are NULL. The list of requests is short by
+    nature, as each needs a model of its own.
+    """
+    label, spark = "active_next_90d", wh.spark
+    begin = orders.agg(F.min("invoice_date")).first()[0]
+    known = requests.withColumn("trained_at", F.date_sub("snapshot_date", F.col("active_days")))
+    usable = known.filter((F.add_months("trained_at", -F.col("lookback_months")) >= F.lit(begin)) & (F.date_add("snapshot_date", F.col("active_days")) <= F.lit(last_known)))
+    asked = usable.orderBy("snapshot_id").collect()
+    dates = [(2 * i + side, day, r.lookback_months, r.active_days) for i, r in enumerate(asked) for side, day in enumerate((r.trained_at, r.snapshot_date))]
+    shape = "snapshot_id bigint, snapshot_date date, customers bigint, active_share double, roc_auc double, accuracy double, precision double, recall double, f1_score double"
+    if not asked:
+        return wh.replace_table(spark.createDataFrame([], shape), "activity_backtest")
+    rows = wh.replace_table(feat.forward_features_at(orders, dates), "ml_input_backtest")
+    counts = {r.request: r for r in rows.groupBy("request").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("active")).collect()}
+    found = []
+    for i, request in enumerate(asked):
+        before, after = counts.get(2 * i), counts.get(2 * i + 1)
+        metrics = (None,) * 5
+        if before and after and min(before.active, before.n - before.active) >= least:
+            training, following = (rows.filter(F.col("request") == 2 * i + side) for side in (0, 1))
+            pipeline, weights = ml.fit_weighted(training, ml.ACTIVITY_FEATURES, label, ml.logistic())
+            model = ml.TrainedModel(pipeline, ml.ACTIVITY_FEATURES, label, weights, "ALL")
+            metrics = tuple(ml.evaluate_classifier(model, following).first())
+        customers = after.n if after else 0
+        found.append((request.snapshot_id, request.snapshot_date, customers, after.active / customers if customers else None, *metrics))
+    return wh.replace_table(spark.createDataFrame(found, shape), "activity_backtest")
+
+
+def backtest_activity_model(spark: SparkSession, root: str) -> DataFrame:
+    """The activity model trained and measured at every past snapshot, as it would have been used."""
+    wh = Warehouse(spark)
+    return backtest_on(wh, wh.replace_table(order_fact(spark, root), "fact_orders"), snapshot_requests(spark, root))
