@@ -42,11 +42,14 @@ class _Numbers(dict):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(numbers.astype(np.int32).tobytes())
+    """32-bit numbers, compressed with the bytes of equal weight together."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int32)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4")[:, 0]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +163,12 @@ def _frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
     """Rows whose ``uses`` over all chunks reach ``least``, with that sum ``a`` and an ``id``.
 
     Rows of equal ``keys`` share the id, and the one marked ``first`` stands for them. A
-    chunk has one row of each key, so no key is hot however frequent it is.
+    chunk has one row of each key, so no key is hot however frequent it is. Rows are
+    numbered after they have moved; the result must be stored at once, as another run
+    may number them otherwise.
     """
     alike = Window.partitionBy(*keys)
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    numbered = rows.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
     summed = numbered.withColumns({"a": F.sum("uses").over(alike), "id": F.min("row").over(alike)}).filter(F.col("a") >= least)
     return summed.withColumn("first", F.col("row") == F.col("id")).drop("row", "uses")
 
