@@ -50,7 +50,7 @@ def test_archives_round_trip(spark):
     system, root = web_archives._open(folder)
     for row in archives.collect():  # any gzip reader can read the archive as a whole
         data = system.open_input_file(f"{root}/{row.archive}").read()
-        assert gzip.decompress(data).count(b"WARC-Type: ") == row.records
+        assert gzip.decompress(data).count(b"WARC-Type: ") == gzip.decompress(data).count(b"\r\nWARC-Date: 20") == row.records
         assert system.get_file_info(root + "/" + row["index"]).type == fs.FileType.File
 
 

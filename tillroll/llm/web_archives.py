@@ -17,6 +17,7 @@ import base64
 import hashlib
 import json
 import re
+import time
 import zlib
 from collections.abc import Iterator
 
@@ -103,7 +104,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write every page as a response record into archives of one gzip stream each.
 
     Returns ``(archive, place, page, digest, size)`` per record. A null payload is empty.
+    All records bear the time at which the run began.
     """
+    now = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     source = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     name, count, written = f"{_attempt()}-{number}.warc.gz", 0, 0
                     out, engine = system.open_output_stream(f"{root}/{name}", compression=None), zlib.compressobj(6, zlib.DEFLATED, GZIP)
                 digest = digest_of(payload)
-                out.write(engine.compress(record("response", page.as_py(), url.as_py(), payload, {"WARC-Payload-Digest": f"sha1:{digest}"})))
+                out.write(engine.compress(record("response", page.as_py(), url.as_py(), payload, {"WARC-Date": now, "WARC-Payload-Digest": f"sha1:{digest}"})))
                 rows.append((name, count, page.as_py(), digest, len(payload)))
                 count, written = count + 1, written + len(payload)
                 if written >= ARCHIVE_BYTES:
@@ -181,7 +184,7 @@ def normalise_archives(archives: DataFrame, folder: str, target: str) -> DataFra
                 ):
                     for headers, payload in read_records(inflate(stream)):
                         kind, page = headers["WARC-Type"], headers["WARC-Record-ID"][len("<urn:page:") : -1]
-                        more = {"WARC-Payload-Digest": headers["WARC-Payload-Digest"], "X-Payload-Length": len(payload)}
+                        more = {"WARC-Date": headers["WARC-Date"], "WARC-Payload-Digest": headers["WARC-Payload-Digest"], "X-Payload-Length": len(payload)}
                         if place in refers:
                             kind = "revisit"
                             more["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
