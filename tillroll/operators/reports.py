@@ -288,3 +288,25 @@ def products_bought_together(baskets: DataFrame, min_support: float = 0.001) ->
         (F.col("orders_both") / F.col("orders_b")).alias("confidence_ba"),
         (confidence / (F.col("orders_b") / total)).alias("lift"),
     )
+
+
+def recommend_products(items: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:
+    """Up to ``n`` products for every customer that go best with what they have bought.
+
+    ``pairs`` come from ``products_bought_together``. A candidate is paired with a bought
+    product and not bought yet; it counts with its highest confidence, and ``because_of``
+    is the product that gives it. Ties go to the first code. What a customer bought takes
+    part as rows marked ``bought``, so one grouping finds the best reason and drops known
+    products. A customer has at most one candidate for each frequent product.
+    """
+    bought = items.filter("stock_code is not null").select("customer_id", "stock_code").distinct()
+    ways = [("product_a", "product_b", "confidence_ab"), ("product_b", "product_a", "confidence_ba")]
+    rules = F.array(*[F.struct(F.col(a).alias("because_of"), F.col(b).alias("candidate"), F.col(c).alias("confidence")) for a, b, c in ways])
+    partners = bought.withColumnRenamed("stock_code", "because_of").join(pairs.select(F.inline(rules)), "because_of")
+    reason = F.struct((-F.col("confidence")).alias("against"), "because_of")
+    offers = partners.select("customer_id", F.col("candidate").alias("stock_code"), reason.alias("reason"), F.lit(False).alias("bought"))
+    known = bought.select("customer_id", "stock_code", F.lit(None).cast(offers.schema["reason"].dataType).alias("reason"), F.lit(True).alias("bought"))
+    best = offers.unionByName(known).groupBy("customer_id", "stock_code").agg(F.min("reason").alias("reason"), F.max("bought").alias("bought"))
+    order = Window.partitionBy("customer_id").orderBy("reason.against", "stock_code")
+    placed = best.filter(~F.col("bought")).withColumn("position", F.row_number().over(order)).filter(F.col("position") <= n)
+    return placed.select("customer_id", "position", "stock_code", (-F.col("reason.against")).alias("confidence"), "reason.because_of")

@@ -7,9 +7,11 @@ return its rows; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, dedupe, quality, reports, staging, star
+from tillroll.operators import approx, dedupe, demand, quality, reports, returns, staging, star
 from tillroll.sources.catalog import Warehouse
 from tillroll.sources.tables import invoice_lines, landed_text, read_table
 
@@ -198,6 +200,26 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return reports.products_bought_together(Warehouse(spark).replace_table(reports.basket_items(items), "basket_items"))
 
 
+def recommend_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Products that each customer has not bought yet but that go with what they have."""
+    wh = Warehouse(spark)
+    items = wh.replace_table(star.fact_order_items(staged_lines(spark, root)), "fact_order_items")
+    baskets = wh.replace_table(reports.basket_items(items), "basket_items")
+    pairs = wh.replace_table(reports.products_bought_together(baskets), "products_bought_together")
+    return wh.replace_table(reports.recommend_products(items, pairs, n), "product_recommendations")
+
+
+def orders_net_of_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact with the units and amounts that customers kept."""
+    lines = returns.sales_and_returns(invoice_lines(spark, root))
+    return Warehouse(spark).replace_table(returns.orders_net_of_returns(lines), "fact_orders_net")
+
+
+def forecast_product_demand(spark: SparkSession, root: str, until: dt.date = dt.date(2011, 12, 9)) -> DataFrame:
+    """Expected weekly units of every product, with the usual error, to plan stock."""
+    return Warehouse(spark).replace_table(demand.forecast_product_demand(staged_lines(spark, root), until), "product_demand")
+
+
 def landing_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every landing day with its volume and alert; days with an alert are also stored."""
     days = reports.landing_alerts(invoice_lines(spark, root))
