@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.scratch import stored
+from tillroll.llm.scratch import stored, stored_by
 
 CHUNK_WORDS = 1_500_000
 TILE = 9  # bits of a rank that address it within a tile
@@ -213,7 +213,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     cut = source.mapInArrow(_chunks, "lang string, words array<string>, uses array<long>, places binary")
-    chunks = stored(cut.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks")
+    chunks = stored_by(cut.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks", "chunk")
     sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
     words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("place", "word"))
@@ -224,7 +224,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ranked = chunks.select("chunk", "places").groupBy("chunk").cogroup(named).applyInArrow(_nonempty(_number_words), _RANKED)
 
     for length in range(2, longest + 1):
-        ranked = stored(ranked, "phrase-ranks")
+        ranked = stored_by(ranked, "phrase-ranks", "chunk")
         counted = ranked.mapInArrow(_neighbours, "chunk long, left long, right long, uses long")
         pairs = stored(_frequent(counted, ["left", "right"], least), "phrase-pairs")
         left = levels[-1].select(F.col("id").alias("left"), "lang", F.col("words").alias("front"), "begins")
