@@ -1,4 +1,4 @@
-"""Net orders, demand forecasts and recommendations against plain step-by-step versions."""
+"""Planning reports against plain step-by-step versions, and jobs run as of a past day."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators import demand, reports, returns, staging, star
-from tillroll.plans import reporting
+from tillroll.plans import jobs, landing, reporting
 from tillroll.sources.tables import RAW_LINE_SCHEMA, invoice_lines
 
 LANDED = dt.date(2011, 12, 10)
@@ -140,3 +140,25 @@ def test_nothing_is_recommended_without_pairs(spark):
     staged = staging.stage_lines(spark.createDataFrame([("1", "A", "x", 1, dt.datetime(2011, 5, 1), 1.0, 1.0, "UK", LANDED)], RAW_LINE_SCHEMA))
     pairs = reports.products_bought_together(reports.basket_items(staged))
     assert reports.recommend_products(staged, pairs).count() == 0
+
+
+def test_unknown_revenue_is_no_day_without_sales(spark):
+    # Made-up lines: the first day's price is too large for money, the second day has no sales.
+    rows = [(str(day), "A", "x", 1, dt.datetime(2011, 5, day), price, 1.0, "UK", LANDED) for day, price in ((1, 1e35), (3, 2.0))]
+    staged = staging.stage_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    days = reports.sales_calendar(star.dim_date(staged), reports.sales_daily(star.fact_orders(staged))).orderBy("date")
+    assert [(r.orders, r.revenue) for r in days.collect()] == [(1, None), (0, Decimal(0)), (1, Decimal(2))]
+
+
+def test_jobs_can_run_as_of_a_past_day(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    landed = sorted(r[0] for r in invoice_lines(spark, folder).select("ingestion_dt").distinct().collect())
+    day = landed[len(landed) // 2]
+    early = staging.stage_lines(invoice_lines(spark, folder).filter(f"ingestion_dt <= '{day}'"))
+    got = {r.customer_id for r in jobs.daily_refresh(spark, folder, day).collect()}
+    assert got and got <= {r[0] for r in early.select("customer_id").distinct().collect()}
+
+    every = landing.load_raw_csv(spark, folder).groupBy("ingestion_dt").count().collect()
+    day = sorted(r[0] for r in every)[len(every) // 2]
+    some = landing.load_raw_csv(spark, folder, day).groupBy("ingestion_dt").count().collect()
+    assert sorted(some) == sorted(r for r in every if r[0] <= day)

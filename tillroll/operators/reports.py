@@ -75,7 +75,10 @@ def top_n_products(products: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sales_calendar(calendar: DataFrame, daily: DataFrame) -> DataFrame:
-    """Daily sales on every calendar day; days without sales show zeros and NULL aov."""
+    """Daily sales on every calendar day; days without sales show zeros and NULL aov.
+
+    A day with sales whose revenue is unknown, as no amount fits the money type, keeps NULL.
+    """
     joined = calendar.select("date", "day_name", "is_weekend").join(daily, on="date", how="left")
     return joined.select(
         "date",
@@ -83,7 +86,7 @@ def sales_calendar(calendar: DataFrame, daily: DataFrame) -> DataFrame:
         "is_weekend",
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
-        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
+        F.when(F.col("orders").isNull(), F.lit(0).cast(MONEY)).otherwise(F.col("revenue")).alias("revenue"),
         F.col("aov").cast(MONEY).alias("aov"),
     )
 

@@ -83,9 +83,9 @@ def landed_files_to_features(spark: SparkSession, root: str) -> DataFrame:
     return refresh_from_files(wh, all_landings(spark, root), f"{wh.root}/landings/{new_version()}")
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily full rebuild over every landed line (run date = the latest landing)."""
-    return refresh_until(Warehouse(spark), invoice_lines(spark, root), None)
+def daily_refresh(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Daily full rebuild over the lines landed up to ``run_date`` (all lines by default)."""
+    return refresh_until(Warehouse(spark), invoice_lines(spark, root), run_date)
 
 
 def full_refresh_and_score(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import landed
+from tillroll.operators.staging import lines_landed_until
 from tillroll.sources.catalog import Warehouse
 from tillroll.sources.landing import land_files, read_landing
 from tillroll.sources.tables import RAW_LINE_COLUMNS, landed_text
@@ -24,9 +27,12 @@ def load_landed_text(wh: Warehouse, text: DataFrame) -> DataFrame:
     return tables["typed"]
 
 
-def load_raw_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw lines of every landed file, headers skipped and bad lines set aside."""
-    return load_landed_text(Warehouse(spark), landed_text(spark, root))
+def load_raw_csv(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Typed raw lines of the files landed up to ``run_date`` (all files by default).
+
+    Headers are skipped and bad lines set aside.
+    """
+    return load_landed_text(Warehouse(spark), lines_landed_until(landed_text(spark, root), run_date))
 
 
 def quarantine_landed_records(spark: SparkSession, root: str) -> DataFrame:

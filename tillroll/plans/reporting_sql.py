@@ -237,7 +237,7 @@ days AS (
 )
 SELECT days.date, strftime(days.date, '%A') AS day_name, dayofweek(days.date) IN (0, 6) AS is_weekend,
        CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(customers, 0) AS BIGINT) AS customers,
-       CAST(coalesce(revenue, 0) AS DECIMAL(38,9)) AS revenue, aov
+       CAST(CASE WHEN daily.date IS NULL THEN 0 ELSE revenue END AS DECIMAL(38,9)) AS revenue, aov
 FROM days LEFT JOIN daily ON days.date = daily.date
 """
 
