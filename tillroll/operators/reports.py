@@ -298,18 +298,23 @@ def recommend_products(items: DataFrame, pairs: DataFrame, n: int = 10) -> DataF
 
     ``pairs`` come from ``products_bought_together``. A candidate is paired with a bought
     product and not bought yet; it counts with its highest confidence, and ``because_of``
-    is the product that gives it. Ties go to the first code. What a customer bought takes
-    part as rows marked ``bought``, so one grouping finds the best reason and drops known
-    products. A customer has at most one candidate for each frequent product.
+    is the product that gives it. Ties go to the first code.
+
+    The reasons for a product are numbered once, best first, so that a customer's best one
+    is the least number, which each task finds before rows move; 0 marks a bought product.
+    Few rows go into the join and many come out, so its number of tasks is set here.
     """
-    bought = items.filter("stock_code is not null").select("customer_id", "stock_code").distinct()
     ways = [("product_a", "product_b", "confidence_ab"), ("product_b", "product_a", "confidence_ba")]
-    rules = F.array(*[F.struct(F.col(a).alias("because_of"), F.col(b).alias("candidate"), F.col(c).alias("confidence")) for a, b, c in ways])
-    partners = bought.withColumnRenamed("stock_code", "because_of").join(pairs.select(F.inline(rules)), "because_of")
-    reason = F.struct((-F.col("confidence")).alias("against"), "because_of")
-    offers = partners.select("customer_id", F.col("candidate").alias("stock_code"), reason.alias("reason"), F.lit(False).alias("bought"))
-    known = bought.select("customer_id", "stock_code", F.lit(None).cast(offers.schema["reason"].dataType).alias("reason"), F.lit(True).alias("bought"))
-    best = offers.unionByName(known).groupBy("customer_id", "stock_code").agg(F.min("reason").alias("reason"), F.max("bought").alias("bought"))
-    order = Window.partitionBy("customer_id").orderBy("reason.against", "stock_code")
-    placed = best.filter(~F.col("bought")).withColumn("position", F.row_number().over(order)).filter(F.col("position") <= n)
-    return placed.select("customer_id", "position", "stock_code", (-F.col("reason.against")).alias("confidence"), "reason.because_of")
+    both = F.array(*[F.struct(F.col(a).alias("because_of"), F.col(b).alias("stock_code"), F.col(c).alias("confidence")) for a, b, c in ways])
+    strongest = Window.partitionBy("stock_code").orderBy(F.desc("confidence"), "because_of")
+    reasons = pairs.select(F.inline(both)).withColumn("reason", F.row_number().over(strongest))
+
+    bought = items.filter("stock_code is not null").select("customer_id", "stock_code").distinct()
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owned = bought.withColumnRenamed("stock_code", "because_of").repartition(tasks, "because_of")
+    offers = owned.join(reasons.drop("confidence"), "because_of").select("customer_id", "stock_code", "reason")
+    known = bought.withColumn("reason", F.lit(0))
+    best = offers.unionByName(known).groupBy("customer_id", "stock_code").agg(F.min("reason").alias("reason")).filter("reason > 0")
+    order = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "stock_code")
+    placed = best.join(reasons, ["stock_code", "reason"]).withColumn("position", F.row_number().over(order))
+    return placed.filter(F.col("position") <= n).select("customer_id", "position", "stock_code", "confidence", "because_of")
