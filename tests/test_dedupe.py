@@ -6,7 +6,12 @@ import collections
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
+from shuffles import moved_rows
+from tillroll.operators import dedupe
 from tillroll.operators.dedupe import dedupe_redelivered_lines, repeat_rows
+from tillroll.operators.selection import split_by_keys
 from tillroll.sources.tables import RAW_LINE_SCHEMA
 
 T = dt.datetime(2011, 5, 1, 10, 0)
@@ -56,3 +61,32 @@ def test_repeat_rows_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3), ("d", 0)], "k string, n bigint")
     got = collections.Counter(r.k for r in repeat_rows(df, "n", chunk=3).collect())
     assert got == {"a": 1, "b": 7, "c": 3}
+
+
+def test_lines_of_a_single_landing_stay_where_they_are(spark):
+    # Made-up landings: 4,000 lines that landed once, one of which landed again.
+    lines = spark.range(4000).selectExpr(
+        "string(id) invoice", "'A' stock_code", "'MUG' description", "id quantity", "timestamp_ntz'2011-05-01 10:00:00' invoice_time",
+        "2.5D price", "1D customer_no", "'UK' country", "date'2011-05-01' ingestion_dt",
+    )
+    again = lines.filter("quantity = 7").withColumn("ingestion_dt", F.date_add("ingestion_dt", 2))
+    kept = dedupe_redelivered_lines(lines.unionByName(again))
+    assert kept.exceptAll(lines).count() == 0 and kept.count() == 4000
+    assert moved_rows(kept) < 40
+
+
+def test_rows_are_split_alike_by_few_and_by_many_keys(spark):
+    rows = spark.range(100).selectExpr("id", "id % 10 as k")
+    for few in (0, 100):
+        inside, outside = split_by_keys(rows, rows.filter("k < 3").select("k").distinct(), "k", few)
+        assert (inside.count(), outside.count()) == (30, 70)
+        assert inside.filter("k >= 3").count() == 0
+
+
+def test_different_lines_may_share_a_hash(spark, monkeypatch):
+    # Made-up landings, with a hash that is the same for every content.
+    monkeypatch.setattr(dedupe, "content_hash", lambda: F.lit(1).cast("bigint"))
+    a, b = ("1", "A", "MUG", 2, T, 2.5, 1.0, "UK"), ("2", "B", "CUP", 1, T, 1.0, 2.0, "UK")
+    rows = [a + (D1,), a + (D1,), a + (D3,), b + (D2,), b + (D2,)]
+    got = dedupe_redelivered_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA)).collect()
+    assert sorted((_key(tuple(r)) for r in got), key=repr) == brute_force(rows)
