@@ -116,3 +116,13 @@ def test_parse_stream_fills_both_sinks_exactly(spark, data_dir):
     assert rows(spark.read.parquet(f"{root}/typed")) == rows(landed.load_raw_csv(text))
     quarantine = spark.read.parquet(f"{root}/quarantine").select(*landed.QUARANTINE_COLUMNS)
     assert rows(quarantine) == rows(landed.quarantine_landed_records(text))
+
+
+def test_a_stream_tells_lines_apart_that_share_a_hash(spark, lines, days, monkeypatch):
+    monkeypatch.setattr(jobs, "content_hash", lambda: F.lit(1).cast("bigint"))
+    state = jobs.RedeliveryDedupeState(spark, tempfile.mkdtemp(prefix="tillroll-hash-"))
+    landed = lines.filter(lines.ingestion_dt.isin(days[:4]))
+    again = landed.filter(lines.ingestion_dt == days[0]).withColumn("ingestion_dt", F.lit(days[5]))
+    state.apply_batch(landed, 0)
+    state.apply_batch(again, 1)
+    assert rows(state.rows()) == rows(dedupe.dedupe_redelivered_lines(landed.unionByName(again)))

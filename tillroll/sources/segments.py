@@ -45,15 +45,19 @@ class SegmentStore:
     def committed(self, batch_id: int) -> bool:
         return self.segment_of(batch_id) is not None
 
-    def append(self, df: DataFrame, batch_id: int) -> str:
-        """Append ``df`` as the segment of ``batch_id`` unless that batch already committed."""
+    def append(self, df: DataFrame, batch_id: int, gather: bool = True) -> str:
+        """Append ``df`` as the segment of ``batch_id`` unless that batch already committed.
+
+        Rows that lie together by key already need no ``gather``, which moves them all.
+        """
         existing = self.segment_of(batch_id)
         if existing is not None:
             return existing
         segment = f"{batch_id:012d}_{new_version()}"
         # One file per key and segment rather than one per task and key; adaptive
         # execution still splits a key too large for one task.
-        df.hint("rebalance", self.key_col).write.mode("append").parquet(
+        rows = df.hint("rebalance", self.key_col) if gather else df
+        rows.write.mode("append").parquet(
             f"{self.root}/{SEGMENT_COL}={segment}", partitionBy=self.key_col
         )
         key_dirs = list_dirs(self.spark, f"{self.root}/{SEGMENT_COL}={segment}")

@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import features as feat
 from tillroll.operators import landed, reports, staging, star
-from tillroll.operators.dedupe import repeat_rows
+from tillroll.operators.dedupe import content_hash, landing_day, repeat_rows
+from tillroll.operators.selection import split_by_keys
 from tillroll.sources.daystore import KeyedVersionStore
 from tillroll.sources.segments import SegmentStore
 from tillroll.sources.tables import RAW_CONTENT_COLUMNS, RAW_LINE_COLUMNS, RAW_LINE_SCHEMA
@@ -163,46 +164,43 @@ class OrderStreamState:
 class RedeliveryDedupeState:
     """Streaming removal of re-landed copies, keeping genuine repeats within a landing.
 
-    The state is how often each line content (eight source columns) came on each landing
-    day, appended per batch and never rewritten. A batch adds its counts to the earlier
-    ones of the contents it holds and emits the copies by which a content's largest
-    daily count has grown, dated to its first day. A landing day may therefore span any
-    number of batches. Emitted rows are never retracted.
+    The state is the lines of every batch with a hash of their content (eight source
+    columns), appended and never rewritten. Lines whose content is new and came on a single
+    day are emitted as they are. For the others, a batch counts how often each content came
+    on each landing day so far and emits the copies by which its largest daily count has
+    grown, dated to its first day. Only hashes are shuffled to tell the two apart. A landing
+    day may span any number of batches. Emitted rows are never retracted.
     """
 
-    COUNT_SCHEMA = (
-        "invoice string, stock_code string, description string, quantity bigint, invoice_time timestamp_ntz, "
-        "price double, customer_no double, country string, ingestion_dt date, n bigint, content bigint, bucket int"
-    )
+    LINES_SCHEMA = f"{RAW_LINE_SCHEMA}, content bigint"
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.counts = SegmentStore(spark, f"{self.root}/counts", "bucket", "int")
+        self.lines = SegmentStore(spark, f"{self.root}/lines", "ingestion_dt")
         self.output = SegmentStore(spark, f"{self.root}/output", "ingestion_dt")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.committed(batch_id):
             return
-        content = F.xxhash64(*RAW_CONTENT_COLUMNS)
-        per_day = batch.groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt").agg(F.count(F.lit(1)).alias("n")).withColumn("content", content)
-        segment = self.counts.append(per_day.withColumn("bucket", F.pmod("content", F.lit(self.buckets)).cast("int")), batch_id)
-        new = self.counts.read(segments=[segment], schema=self.COUNT_SCHEMA)
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        # Landed files hold one day each, so lines of a day lie together already.
+        landed_lines = batch.select(*RAW_LINE_COLUMNS, content_hash().alias("content"))
+        segment = self.lines.append(landed_lines, batch_id, gather=False)
+        new = self.lines.read(segments=[segment], schema=self.LINES_SCHEMA)
         # Only batches before this one count as earlier, so a replayed batch gives the same result.
-        earlier = self.counts.read(buckets, [s for s in self.counts.segments() if s < segment], self.COUNT_SCHEMA)
-        known = earlier.join(new.select("content").distinct(), "content", "left_semi")
-        per_day = (
-            new.withColumn("old", F.lit(0).cast("bigint"))
-            .unionByName(known.withColumn("old", F.col("n")))
-            .groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt")
-            .agg(F.sum("n").alias("n"), F.sum("old").alias("old"))
-        )
+        earlier = self.lines.read(segments=[s for s in self.lines.segments() if s < segment], schema=self.LINES_SCHEMA)
+        known = new.withColumn("earlier", F.lit(False)).unionByName(earlier.withColumn("earlier", F.lit(True)))
+        # Everything before this batch counts as one early day, so a content is new if it has no other day.
+        day = F.when(F.col("earlier"), F.lit("0000-01-01").cast("date")).otherwise(landing_day())
+        days = known.groupBy("content").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        again, once = split_by_keys(known, days.filter("first < last"), "content")
+        per_day = again.groupBy(*RAW_CONTENT_COLUMNS, "ingestion_dt").agg(F.count(F.lit(1)).alias("n"), F.count_if("earlier").alias("old"))
         grown = per_day.groupBy(*RAW_CONTENT_COLUMNS).agg(
             (F.max("n") - F.max("old")).alias("copies"), F.min("ingestion_dt").alias("ingestion_dt")
         )
-        self.output.append(repeat_rows(grown, "copies").select(*RAW_LINE_COLUMNS), batch_id)
+        copies = repeat_rows(grown, "copies").select(*RAW_LINE_COLUMNS).hint("rebalance", "ingestion_dt")
+        fresh = once.filter(~F.col("earlier")).select(*RAW_LINE_COLUMNS)
+        self.output.append(fresh.unionByName(copies), batch_id, gather=False)
 
     def rows(self) -> DataFrame:
         return self.output.read(schema=RAW_LINE_SCHEMA).select(*RAW_LINE_COLUMNS)
