@@ -200,16 +200,51 @@ def customer_retention_cohorts(stg: DataFrame) -> DataFrame:
     )
 
 
+CUBE = {"month": "all_months", "country": "all_countries", "stock_code": "all_products"}
+
+
+def _distinct_per_subtotal(rows: DataFrame, who: str) -> DataFrame:
+    """How many different values of ``who`` every subtotal holds, in a column ``who``.
+
+    For subtotals by product, lines move once, to the task of their product and value, which
+    then lists them for every month and country. All others are counted from a list
+    without products.
+    """
+    known = rows.filter(F.col(who).isNotNull())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_product = known.select("month", "country", "stock_code", who).repartition(tasks, "stock_code", who)
+    by_place = known.groupBy("month", "country", who).agg(F.count(F.lit(1)).alias("lines")).filter("lines > 0")
+
+    places = []
+    for all_months in (False, True):
+        for all_countries in (False, True):
+            month, country = F.when(F.lit(not all_months), F.col("month")), F.when(F.lit(not all_countries), F.col("country"))
+            places.append(F.struct(month.alias("month"), country.alias("country"), F.lit(all_months).alias("all_months"), F.lit(all_countries).alias("all_countries")))
+    listed = [
+        by_product.select("stock_code", who, F.lit(False).alias("all_products"), F.inline(F.array(*places))),
+        by_place.select(F.lit(None).cast("string").alias("stock_code"), who, F.lit(True).alias("all_products"), F.inline(F.array(*places))),
+    ]
+    counts = [each.distinct().groupBy(*CUBE, *CUBE.values()).agg(F.count(F.lit(1)).alias(who)) for each in listed]
+    return counts[0].unionByName(counts[1])
+
+
 def sales_cube(staged: DataFrame) -> DataFrame:
-    """Every subtotal over month, country and product; a flag tells a total from a NULL value."""
+    """Every subtotal over month, country and product; a flag tells a total from a NULL value.
+
+    Units and revenue are summed by all three first, so that only these few rows are
+    multiplied. Orders and customers do not add up and are counted for each subtotal.
+    """
     rows = staged.select(F.trunc("invoice_date", "month").alias("month"), "country", "stock_code", "invoice_no", "customer_id", "quantity", "line_amount")
-    flags = [F.grouping(c).cast("boolean").alias(name) for c, name in (("month", "all_months"), ("country", "all_countries"), ("stock_code", "all_products"))]
-    cube = rows.cube("month", "country", "stock_code").agg(
-        *flags,
-        F.count_distinct("invoice_no").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        money_sum(F.col("line_amount")).alias("revenue"),
+    cells = rows.groupBy(*CUBE).agg(F.sum("quantity").alias("units"), money_sum(F.col("line_amount")).alias("revenue"))
+    flags = [F.grouping(c).cast("boolean").alias(name) for c, name in CUBE.items()]
+    sums = cells.cube(*CUBE).agg(*flags, F.sum("units").cast("bigint").alias("units"), money_sum(F.col("revenue")).alias("revenue"))
+    parts = sums.unionByName(_distinct_per_subtotal(rows, "invoice_no"), True).unionByName(_distinct_per_subtotal(rows, "customer_id"), True)
+    none = F.lit(0).cast("bigint")
+    cube = parts.groupBy(*CUBE, *CUBE.values()).agg(
+        F.coalesce(F.sum("invoice_no"), none).alias("orders"),
+        F.coalesce(F.sum("customer_id"), none).alias("customers"),
+        F.sum("units").alias("units"),
+        money_sum(F.col("revenue")).alias("revenue"),
     )
     return cube.filter("units is not null")
 
