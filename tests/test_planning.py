@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from shuffles import moved_rows
 from tillroll.operators import demand, reports, returns, staging, star
 from tillroll.plans import jobs, landing, reporting
 from tillroll.sources.tables import RAW_LINE_SCHEMA, invoice_lines
@@ -162,3 +163,18 @@ def test_jobs_can_run_as_of_a_past_day(spark, data_dir):
     day = sorted(r[0] for r in every)[len(every) // 2]
     some = landing.load_raw_csv(spark, folder, day).groupBy("ingestion_dt").count().collect()
     assert sorted(some) == sorted(r for r in every if r[0] <= day)
+
+
+def test_sales_without_returns_are_only_summed_by_order(spark):
+    # Made-up lines: one order of 4,000 products, one of which is sent back.
+    lines = spark.range(4000).selectExpr(
+        "'1' invoice", "string(id) stock_code", "'MUG' description", "2L quantity", "timestamp_ntz'2011-05-01 10:00:00' invoice_time",
+        "2.5D price", "1D customer_no", "'UK' country", "date'2011-05-01' ingestion_dt",
+    )
+    back = lines.filter("stock_code = '7'").selectExpr(
+        "'C2' invoice", "stock_code", "description", "-1L quantity", "timestamp_ntz'2011-05-02 10:00:00' invoice_time",
+        "price", "customer_no", "country", "ingestion_dt",
+    )
+    net = returns.orders_net_of_returns(returns.sales_and_returns(lines.unionByName(back)))
+    assert [(r.net_items, r.net_amount) for r in net.collect()] == [(7999, Decimal("19997.5"))]
+    assert moved_rows(net) < 200

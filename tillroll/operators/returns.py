@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum, money_times_count
+from tillroll.operators.selection import split_by_keys
 from tillroll.operators.staging import stage_lines
 from tillroll.operators.star import ORDER_KEYS
 
@@ -49,10 +50,16 @@ def orders_net_of_returns(lines: DataFrame) -> DataFrame:
     invoice, country and price go first. Returns without a sale, and lines without a stock
     code, cancel nothing. An order that was returned whole stays, with zeros.
 
+    Only products that a customer returned at some time have a stack to settle; all other
+    sales count in full and go straight into their orders.
+
     Stacks are settled within each day first. A day then acts like a single step, so the
     rows of a customer and product never meet in one task, only their days do.
     """
     sold = ~F.col("returned")
+    lines = lines.withColumn("product", F.xxhash64(*_PRODUCT))
+    sent_back = lines.filter(F.col("returned") & F.col("stock_code").isNotNull()).select("product").distinct()
+    lines, whole = split_by_keys(lines, sent_back, "product")
     details = [F.when(sold, F.col(c)).alias(c) for c in ("invoice_no", "country", "unit_price")]
     steps = lines.groupBy(*_DAY, "invoice_ts", "returned", *details).agg(F.sum("quantity").alias("units"), money_sum(F.col("line_amount")).alias("amount"))
     none = F.lit(0).cast("bigint")
@@ -70,8 +77,8 @@ def orders_net_of_returns(lines: DataFrame) -> DataFrame:
     left = F.least(F.col("left"), F.greatest(none, F.col("day_left") - F.col("below")))
     settled = within.filter(sold).join(kept, same_day).withColumn("left", left)
 
-    unnamed = steps.filter(sold & F.col("stock_code").isNull()).withColumn("left", F.col("units"))
-    columns = [*ORDER_KEYS, "units", "left", "unit_price", "amount"]
-    net = settled.select(columns).unionByName(unnamed.select(columns))
     amount = F.when(F.col("left") == F.col("units"), F.col("amount")).otherwise(money_times_count(F.col("left"), F.col("unit_price")))
-    return net.groupBy(*ORDER_KEYS).agg(F.sum("left").cast("bigint").alias("net_items"), money_sum(amount).alias("net_amount"))
+    unnamed = steps.filter(sold & F.col("stock_code").isNull()).select(*ORDER_KEYS, F.col("units").alias("left"), "amount")
+    in_full = whole.filter(sold).select(*ORDER_KEYS, F.col("quantity").alias("left"), F.col("line_amount").alias("amount"))
+    net = settled.select(*ORDER_KEYS, "left", amount.alias("amount")).unionByName(unnamed).unionByName(in_full)
+    return net.groupBy(*ORDER_KEYS).agg(F.sum("left").cast("bigint").alias("net_items"), money_sum(F.col("amount")).alias("net_amount"))
