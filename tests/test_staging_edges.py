@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from shuffles import moved_rows
+from tillroll.operators.quality import duplicate_lines
+from tillroll.operators.staging import stage_lines
 from tillroll.operators import features as feat
 from tillroll.operators import quality, reports, staging, star
 from tillroll.sources.tables import RAW_LINE_SCHEMA
@@ -107,3 +110,14 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
+def test_only_repeated_lines_are_grouped_in_full(spark):
+    # Made-up lines: 4,000 different ones, one of which comes twice.
+    lines = spark.range(4000).selectExpr(
+        "'1' invoice", "string(id) stock_code", "'MUG' description", "2L quantity", "timestamp_ntz'2011-05-01 10:00:00' invoice_time",
+        "2.5D price", "1D customer_no", "'UK' country", "date'2011-05-01' ingestion_dt",
+    )
+    copies = duplicate_lines(stage_lines(lines.unionByName(lines.filter("stock_code = '7'"))))
+    assert [(r.stock_code, r.copies) for r in copies.collect()] == [("7", 2)]
+    assert moved_rows(copies) < 40

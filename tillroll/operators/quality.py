@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
+from tillroll.operators.selection import split_by_keys
 
 
 def staging_profile(stg: DataFrame) -> DataFrame:
@@ -54,11 +55,16 @@ DUPLICATE_KEY = [
 def duplicate_lines(stg: DataFrame) -> DataFrame:
     """Staged line contents that occur more than once, with their number of copies.
 
-    Grouping treats NULL as a value, so copies with missing fields are found too.
-    Partial aggregation before the shuffle collapses a hot repeated line locally.
+    Grouping treats NULL as a value, so copies with missing fields are found too. Lines are
+    first counted by a hash of their content, which takes little memory; only those whose
+    hash occurs again are grouped in full. Partial aggregation before each shuffle
+    collapses a hot repeated line locally.
     """
+    lines = stg.select(*DUPLICATE_KEY, F.xxhash64(*DUPLICATE_KEY).alias("content"))
+    repeated = lines.groupBy("content").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    copies, _ = split_by_keys(lines, repeated, "content")
     return (
-        stg.groupBy(*DUPLICATE_KEY)
+        copies.groupBy(*DUPLICATE_KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
