@@ -120,7 +120,8 @@ class OrderStreamState:
         return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        segment = self.lines.append(staging.stage_lines(batch), batch_id)
+        # Most lines land soon after their invoice date, so lines of a date lie in few landed files.
+        segment = self.lines.append(staging.stage_lines(batch), batch_id, gather=False)
         new_lines = self.lines.read(segments=[segment], schema=STAGED_SCHEMA)
         keys = new_lines.agg(
             F.collect_set("invoice_date").alias("dates"),
