@@ -9,6 +9,7 @@ import re
 
 import duckdb
 
+from shuffles import moved_rows
 from tillroll.operators import landed
 
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
@@ -199,3 +200,20 @@ def test_lines_with_very_many_fields_are_set_aside(spark):
     assert sorted((r.line_no, r.reason) for r in landed.quarantine_landed_records(text).collect()) == [(n, "field_count") for n in (2, 3, 4)]
     assert sorted(r.description for r in landed.load_raw_csv(text).collect()) == sorted(["a," * 30_000, 'a",' * 30_000, "mug"])
     assert landed.landed_file_inventory(text).first().bad_lines == 3
+
+
+def test_lines_of_a_large_extract_stay_spread_when_its_latest_landing_is_found(spark):
+    # Made-up text: one extract of 5,000 lines that landed on two days.
+    text = spark.range(10_000).selectExpr(
+        "concat(id % 2, '/a.csv') file_name", "id div 2 + 1 line_no", "date_add(date'2011-05-01', int(id % 2)) ingestion_dt", "string(id) record"
+    ).localCheckpoint()
+    few = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(few)
+    spark.conf.set(few, "-1")  # as if the list of extracts had no known size
+    try:
+        latest = landed.latest_landings(text)
+        assert {r.ingestion_dt for r in latest.collect()} == {dt.date(2011, 5, 2)}
+        assert latest.count() == 5_000
+        assert moved_rows(landed.latest_landings(text)) < 100
+    finally:
+        spark.conf.set(few, before)

@@ -135,12 +135,13 @@ def latest_landings(text: DataFrame, until: dt.date | None = None) -> DataFrame:
     """The rows of each extract's latest landing, up to day ``until`` if given.
 
     An extract is known by its file name without folders. A later landing replaces an
-    earlier one whole, even when it holds fewer lines.
+    earlier one whole, even when it holds fewer lines. The list of extracts goes to every
+    task, so that the lines of a large extract stay spread.
     """
     rows = text if until is None else text.filter(F.col("ingestion_dt") <= F.lit(until))
     named = rows.withColumn("_extract", F.regexp_extract("file_name", r"([^/]*)$", 1))
     latest = named.groupBy("_extract").agg(F.max("ingestion_dt").alias("ingestion_dt"))
-    return named.join(latest, ["_extract", "ingestion_dt"], "left_semi").select(text.columns)
+    return named.join(F.broadcast(latest), ["_extract", "ingestion_dt"], "left_semi").select(text.columns)
 
 
 def landed_file_inventory(text: DataFrame) -> DataFrame:

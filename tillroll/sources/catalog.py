@@ -176,7 +176,14 @@ class Warehouse:
         the columns that a value's table has, all when it is left out.
         """
         location = f"{self.table_dir('_split')}/{new_version()}"
-        df.write.format("parquet").partitionBy(column).save(location)
+        # With a file open per value, tasks need not hold and sort their rows first.
+        writers = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(writers)
+        self.spark.conf.set(writers, len(names))
+        try:
+            df.write.format("parquet").partitionBy(column).save(location)
+        finally:
+            self.spark.conf.set(writers, before)
         out = {}
         for value, name in names.items():
             part = f"{location}/{column}={value}"
