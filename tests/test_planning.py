@@ -143,6 +143,22 @@ def test_nothing_is_recommended_without_pairs(spark):
     assert reports.recommend_products(staged, pairs).count() == 0
 
 
+def test_recommending_does_not_move_every_partner_of_a_product(spark):
+    # Made-up pairs: 60 products that all go together, the higher numbers best. Most customers have bought five
+    # of them, the last one the 55 best.
+    pairs = spark.sql("""
+        select string(a.id) product_a, string(b.id) product_b, b.id / 100 confidence_ab, a.id / 100 confidence_ba
+        from range(10, 70) a join range(10, 70) b on a.id < b.id""").localCheckpoint()
+    items = spark.sql("""
+        select string(c.id) customer_id, string(p.id) stock_code from range(1001) c join range(10, 70) p
+        on if(c.id = 1000, p.id >= 15, (c.id + p.id) % 12 = 0)""").localCheckpoint()
+    found = reports.recommend_products(items, pairs).localCheckpoint()
+    assert found.count() == 10_005
+    last = found.filter("customer_id = '1000'").orderBy("position").collect()
+    assert [(r.stock_code, r.because_of, r.confidence) for r in last] == [(str(p), "15", p / 100) for p in (14, 13, 12, 11, 10)]
+    assert moved_rows(reports.recommend_products(items, pairs)) < 40_000
+
+
 def test_unknown_revenue_is_no_day_without_sales(spark):
     # Made-up lines: the first day's price is too large for money, the second day has no sales.
     rows = [(str(day), "A", "x", 1, dt.datetime(2011, 5, day), price, 1.0, "UK", LANDED) for day, price in ((1, 1e35), (3, 2.0))]

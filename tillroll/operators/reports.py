@@ -335,21 +335,34 @@ def recommend_products(items: DataFrame, pairs: DataFrame, n: int = 10) -> DataF
     product and not bought yet; it counts with its highest confidence, and ``because_of``
     is the product that gives it. Ties go to the first code.
 
-    The reasons for a product are numbered once, best first, so that a customer's best one
-    is the least number, which each task finds before rows move; 0 marks a bought product.
-    Few rows go into the join and many come out, so its number of tasks is set here.
+    A recommended product is among the first ``n`` not bought yet that go with the product
+    that gives it, so of each bought product's partners only that many are looked at.
+    Customers are brought together once. There are few partners, as ``pairs`` keeps
+    frequent products only, and every task gets them. The reasons for a product are
+    numbered, best first, so that a customer's best one is the least number.
     """
     ways = [("product_a", "product_b", "confidence_ab"), ("product_b", "product_a", "confidence_ba")]
     both = F.array(*[F.struct(F.col(a).alias("because_of"), F.col(b).alias("stock_code"), F.col(c).alias("confidence")) for a, b, c in ways])
     strongest = Window.partitionBy("stock_code").orderBy(F.desc("confidence"), "because_of")
     reasons = pairs.select(F.inline(both)).withColumn("reason", F.row_number().over(strongest))
+    products = reasons.select("stock_code").distinct().withColumn("product", F.row_number().over(Window.orderBy("stock_code")))
+    numbered = reasons.join(F.broadcast(products), "stock_code")
+    by_strength = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "product", "reason")))
+    partners = numbered.groupBy(F.col("because_of").alias("stock_code")).agg(by_strength.alias("partners"))
+    partners = partners.join(F.broadcast(products), "stock_code").select(F.col("product").alias("bought"), "partners")
 
-    bought = items.filter("stock_code is not null").select("customer_id", "stock_code").distinct()
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owned = bought.withColumnRenamed("stock_code", "because_of").repartition(tasks, "because_of")
-    offers = owned.join(reasons.drop("confidence"), "because_of").select("customer_id", "stock_code", "reason")
-    known = bought.withColumn("reason", F.lit(0))
-    best = offers.unionByName(known).groupBy("customer_id", "stock_code").agg(F.min("reason").alias("reason")).filter("reason > 0")
+    lines = items.join(F.broadcast(products), "stock_code").select("customer_id", "product").distinct()
+    # Few rows go in and many come out, so the number of tasks is set here.
+    bought = lines.repartition(tasks, "customer_id").groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("owned"))
+    # has[p - 1] is true for a bought product p, false or absent for others
+    gap = F.transform("owned", lambda p, i: F.concat(F.array_repeat(F.lit(False), p - F.when(i > 0, F.get("owned", i - 1)).otherwise(0) - 1), F.array(F.lit(True))))
+    known = bought.select("customer_id", "owned", F.flatten(gap).alias("has"))
+    owned = known.select("customer_id", "has", F.size("owned").alias("n_owned"), F.explode("owned").alias("bought"))
+    near = F.slice("partners", F.lit(1), F.col("n_owned") + n)
+    new = F.filter(near, lambda p: ~F.coalesce(F.get("has", p["product"] - 1), F.lit(False)))
+    offers = owned.join(F.broadcast(partners), "bought").select("customer_id", F.explode(F.slice(new, 1, n)).alias("offer"))
+    best = offers.groupBy("customer_id", F.col("offer.product").alias("product")).agg(F.min("offer.reason").alias("reason"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "stock_code")
-    placed = best.join(reasons, ["stock_code", "reason"]).withColumn("position", F.row_number().over(order))
+    placed = best.join(F.broadcast(numbered), ["product", "reason"]).withColumn("position", F.row_number().over(order))
     return placed.filter(F.col("position") <= n).select("customer_id", "position", "stock_code", "confidence", "because_of")
