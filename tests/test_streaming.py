@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shuffles import moved_rows
 from tillroll.operators import dedupe, staging, star
 from tillroll.operators import features as feat
 from tillroll.operators import reports
@@ -126,3 +127,16 @@ def test_a_stream_tells_lines_apart_that_share_a_hash(spark, lines, days, monkey
     state.apply_batch(landed, 0)
     state.apply_batch(again, 1)
     assert rows(state.rows()) == rows(dedupe.dedupe_redelivered_lines(landed.unionByName(again)))
+
+
+def test_lines_of_a_batch_move_once_to_find_their_orders(spark, monkeypatch):
+    # Made-up lines: 100 invoices of 10 products each.
+    batch = spark.range(1000).selectExpr(
+        "string(id % 100) invoice", "string(id div 100) stock_code", "'mug' description", "1L quantity", "timestamp_ntz'2011-05-01 10:00:00' invoice_time",
+        "2.5D price", "double(id % 100) customer_no", "'UK' country", "date'2011-05-02' ingestion_dt",
+    )
+    state = jobs.OrderStreamState(spark, tempfile.mkdtemp(prefix="tillroll-moves-"), outputs=("fact",))
+    moved = []
+    monkeypatch.setattr(state.fact, "write_keys", lambda orders, tag: moved.append((orders.count(), moved_rows(orders))))
+    state.apply_batch(batch, 0)
+    assert moved == [(100, 1000)]

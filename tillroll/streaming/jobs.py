@@ -131,14 +131,22 @@ class OrderStreamState:
         if not dates:
             return
         tag = _batch_tag(batch_id)
-        fact_days = star.fact_orders(self.lines.read(keys=dates, schema=STAGED_SCHEMA))
-        self.fact.write_keys(fact_days, tag)
+        self.fact.write_keys(self._orders_of(dates), tag)
         if "daily" in self.outputs:
             daily = reports.sales_daily(self.fact.read(keys=dates, schema=FACT_SCHEMA))
             self.daily.write_keys(daily, tag)
         if "features" in self.outputs:
             self._update_features(new_lines, buckets, tag)
 
+    def _orders_of(self, dates: list[dt.date]) -> DataFrame:
+        """The orders of ``dates``, from all their staged lines.
+
+        Lines move once, to the task of their invoice; grouping alone would move them by
+        product and then by order.
+        """
+        staged = self.lines.read(keys=dates, schema=STAGED_SCHEMA)
+        return star.fact_orders(staged.repartition("invoice_date", "invoice_no"))
+
     def _update_features(self, new_lines: DataFrame, buckets: list[int], tag: str) -> None:
         touched = new_lines.select("customer_id").distinct()
         orders = self.fact.read(schema=FACT_SCHEMA).join(touched, "customer_id", "left_semi")
