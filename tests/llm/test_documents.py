@@ -9,9 +9,10 @@ import re
 
 import numpy as np
 import pytest
+from shuffles import moved_rows
 from tokenizers import Tokenizer
 
-from tillroll.llm import importance, mixing, packing, personal_data, toxicity
+from tillroll.llm import importance, mixing, near_duplicates, packing, personal_data, toxicity
 from tillroll.llm.near_duplicates import COLLISIONS, _signature, near_duplicate_components
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -60,6 +61,24 @@ def test_near_duplicates_equal_brute_force(docs):
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
 
 
+def test_near_duplicates_leave_texts_in_place(spark, docs, monkeypatch):
+    moved, store = {}, near_duplicates.stored
+
+    def noted(df, name):
+        moved[name] = moved_rows(df)
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        near_duplicate_components(docs, words=2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert moved["shingle-sets"] == 0
+    assert moved["postings"] > 0
+
+
 def test_packed_pieces_give_back_every_document(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, capacity=256).collect()

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components, smallest_linked
 from tillroll.llm.scratch import stored
 from tillroll.llm.word_hashes import mix, shingle_hashes
+from tillroll.operators.selection import split_by_keys
 
 COORDINATES = 32
 ROWS = 4
@@ -217,8 +218,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     signatures = stored(shingle_signatures(docs, id_col, text_col, words), "signatures")
     sets = signatures.filter("set_id is not null")
-    distinct = sets.groupBy("set_id").agg(F.min("id").alias("id"), F.first("postings").alias("postings"))
-    posted = distinct.select("set_id", "id", F.explode("postings").alias("posting"))
+    distinct = sets.groupBy("set_id").agg(F.first("postings").alias("postings"))
+    # moved once, for the lists as well as for their join
+    posted = distinct.select("set_id", F.explode("postings").alias("posting")).repartition("posting")
 
     # the smallest set_id ^ posting picks another leader per posting and can be undone
     scrambled = F.col("set_id").bitwiseXOR(F.col("posting"))
@@ -228,15 +230,17 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         posted.join(lists, "posting")
         .withColumn("place", F.row_number().over(longest_first))
         .filter(F.col("place") >= MATCHES)
-        .select("set_id", "id", F.col("lead").bitwiseXOR(F.col("posting")).alias("leader")),
+        .select("set_id", F.col("lead").bitwiseXOR(F.col("posting")).alias("leader")),
         "postings",
     )
-    sketches = sets.groupBy("set_id").agg(F.first("sketch").alias("sketch"))
+    met = sets.groupBy("set_id").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")).join(shared, "set_id", "left_semi")
+    met = stored(met, "sketches")
+    sketches = met.select("set_id", "sketch")
     led = shared.filter("set_id <> leader").select(F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")).distinct()
     first = stored(_colliding(led, sketches), "leader-pairs")
-    wanted = shared.select("id").distinct()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shingles = stored(_shingle_sets(source.join(wanted, "id", "left_semi"), words), "shingle-sets")
+    wanted, _ = split_by_keys(source, met, "id")
+    shingles = stored(_shingle_sets(wanted, words), "shingle-sets")
     links = stored(_confirmed(first, shingles, percent), "links")
     reached = connected_components(links)
 
