@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from shuffles import moved_rows
 
 from tillroll.llm import collocations, language_id, periodic_runs, queries
 
@@ -66,6 +67,19 @@ def test_phrases_equal_brute_force(docs, monkeypatch, chunk, tile, top):
     assert len(want) > 10 and sorted(map(tuple, found)) == want
 
 
+def test_phrase_counts_move_in_blocks(docs, monkeypatch):
+    moved, store = [], collocations.stored
+
+    def noted(df, name):
+        if name in ("phrase-words", "phrase-pairs"):
+            moved.append(moved_rows(df))
+        return store(df, name)
+
+    monkeypatch.setattr(collocations, "stored", noted)
+    collocations.collocations(docs.coalesce(1), least=4)  # three languages, a chunk each
+    assert len(moved) == 5 and moved[0] > 0 and max(moved) <= 3 * 4
+
+
 def test_phrases_of_empty_tables_and_large_counts(docs, spark):
     assert collocations.collocations(docs.filter("false")).count() == 0
     assert collocations.collocations(docs, least=10**9).count() == 0

@@ -4,7 +4,8 @@ Documents are cut into chunks of text in one language. In every chunk the freque
 ranked by their number of uses, and pairs of neighbours fall into square tiles of these
 ranks. A tile with many occurrences, as the most frequent words have, is counted in place by
 a dense table that is addressed by the pair itself; all others are sorted and counted as
-coordinate lists. Spark adds up the chunks.
+coordinate lists. To be added up, the counts of a chunk are dealt over parts by their words
+or pairs and move in packed blocks, one for each part and chunk.
 
 The frequent pairs are then ranked in the same way, and neighbours of these are the phrases
 of three words, and so on: a phrase can only be frequent if the phrases without its first
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import stored, stored_by
+from tillroll.llm.word_hashes import mix, word_hashes
 
 CHUNK_WORDS = 1_500_000
 TILE = 9  # bits of a rank that address it within a tile
@@ -41,15 +43,26 @@ class _Numbers(dict):
         return number
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed with the bytes of equal weight together."""
-    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
+    """Numbers, compressed with the bytes of equal weight together."""
+    planes = np.ascontiguousarray(numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T)
     return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4")[:, 0]
+def _unpacked(data: bytes, kind: str = "<i4") -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
+def _block(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, the first one in rising order."""
+    return _packed(np.concatenate([np.diff(columns[0], prepend=0), *columns[1:]]), "<i8")
+
+
+def _columns(blocks: pa.ChunkedArray, number: int) -> tuple[list[int], list[np.ndarray]]:
+    """The length of each of the ``blocks`` and their ``number`` columns, one block after the other."""
+    read = [_unpacked(data, "<i8").reshape(number, -1) for data in blocks.to_pylist()]
+    return [r.shape[1] for r in read], [np.concatenate([r[0].cumsum() for r in read]), *(np.concatenate([r[i] for r in read]) for i in range(1, number))]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +112,20 @@ def _number_words(chunk: pa.Table, words: pa.Table) -> pa.Table:
     """Frequent words of a chunk as ranks; all other words are breaks."""
     places = _unpacked(chunk["places"][0].as_py())
     ids = np.full(int(places.max()) + 1, -1, np.int64)
-    ids[words["place"].to_numpy()] = words["id"].to_numpy()
+    _, (place, found) = _columns(words["named"], 2)
+    ids[place + 1] = found
     return _ranked(chunk, ids[places])
 
 
 def _number_pairs(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
     """Frequent pairs of a chunk as ranks, each where the pair begins."""
     known, ranks = np.frombuffer(chunk["known"][0].as_py(), np.int64), _unpacked(chunk["ranks"][0].as_py()).astype(np.int64)
+    _, (left, right, ids) = _columns(pairs["named"], 3)
     order = np.argsort(known)
-    left, right = (order[np.searchsorted(known[order], pairs[side].to_numpy())] for side in ("left", "right"))
+    left, right = (order[np.searchsorted(known[order], side)] for side in (left, right))
     codes = left * len(known) + right
     order = np.argsort(codes)
-    codes, ids = codes[order], pairs["id"].to_numpy()[order]
+    codes, ids = codes[order], ids[order]
     here = np.where((ranks[:-1] >= 0) & (ranks[1:] >= 0), ranks[:-1] * len(known) + ranks[1:], -1)
     at = np.minimum(np.searchsorted(codes, here), len(codes) - 1)
     return _ranked(chunk, np.where(codes[at] == here, ids[at], -1))
@@ -148,29 +163,111 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return tile // across << TILE | address >> TILE, tile % across << TILE | address & inside, count
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk, ids, data in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-            known, ranks = np.frombuffer(ids.as_py(), np.int64), _unpacked(data.as_py()).astype(np.int64)
-            both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-            left, right, uses = count_pairs(ranks[:-1][both], ranks[1:][both])
-            for at in range(0, len(uses), 50_000):
-                part = [known[left[at : at + 50_000]], known[right[at : at + 50_000]], uses[at : at + 50_000]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), chunk)), *map(pa.array, part)], names=["chunk", "left", "right", "uses"])
-
-
-def _frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Rows whose ``uses`` over all chunks reach ``least``, with that sum ``a`` and an ``id``.
-
-    Rows of equal ``keys`` share the id, and the one marked ``first`` stands for them. A
-    chunk has one row of each key, so no key is hot however frequent it is. Rows are
-    numbered after they have moved; the result must be stored at once, as another run
-    may number them otherwise.
+def _word_blocks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words of each chunk with their places and uses, packed by part."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, lang, words, uses in zip(*batch.columns, strict=True):
+                words, uses = words.values.cast(pa.binary()), uses.values.to_numpy()
+                part = (word_hashes(b" ".join(words.to_pylist())) % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                words, rows = words.take(pa.array(order)).to_pylist(), []
+                for number, low, high in _stretches(part[order]):
+                    here = order[low:high]
+                    text = zstandard.ZstdCompressor(level=3).compress(b" ".join(words[low:high]))
+                    rows.append((number, chunk.as_py(), lang.as_py(), text, _block(here, uses[here])))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows, strict=True))], names=["part", "chunk", "lang", "words", "counts"])
+
+    return deal
+
+
+def _pair_blocks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of neighbours in each chunk with their uses, packed by part."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, ids, data in zip(*batch.columns, strict=True):
+                known, ranks = np.frombuffer(ids.as_py(), np.int64), _unpacked(data.as_py()).astype(np.int64)
+                both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
+                left, right, uses = count_pairs(ranks[:-1][both], ranks[1:][both])
+                left, right = known[left], known[right]
+                part = (mix(mix(left.view(np.uint64)) + right.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((left, part))
+                left, right, uses, rows = left[order], right[order], uses[order], []
+                for number, low, high in _stretches(part[order]):
+                    rows.append((number, chunk.as_py(), _block(left[low:high], right[low:high], uses[low:high])))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows, strict=True))], names=["part", "chunk", "pairs"])
+
+    return deal
+
+
+def _stretches(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each number of the sorted ``part`` with its first place and the place after its last."""
+    numbers, low = np.unique(part, return_index=True)
+    return zip(numbers.tolist(), low.tolist(), [*low[1:].tolist(), len(part)], strict=True)
+
+
+def _alike(values: np.ndarray | list[bytes]) -> np.ndarray:
+    """Numbers from 0 that equal values share."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _frequent(blocks: pa.Table, sizes: list[int], key: np.ndarray, uses: np.ndarray, least: int, names: list[np.ndarray]) -> tuple[pa.Table, np.ndarray]:
+    """What reaches ``least`` uses over all chunks: a row for each, with that sum ``a`` and an ``id``.
+
+    ``key`` tells the counts of a part that belong together. Further rows, with a ``chunk``,
+    hold the ``names`` and ids of what is frequent in it. Also returned are the places of
+    the counts that stand for the first rows. A chunk has one count of each key, so no key
+    is hot however frequent it is.
     """
-    alike = Window.partitionBy(*keys)
-    numbered = rows.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
-    summed = numbered.withColumns({"a": F.sum("uses").over(alike), "id": F.min("row").over(alike)}).filter(F.col("a") >= least)
-    return summed.withColumn("first", F.col("row") == F.col("id")).drop("row", "uses")
+    total = np.zeros(int(key.max(initial=-1)) + 1, np.int64)
+    np.add.at(total, key, uses)
+    rows = np.flatnonzero(total[key] >= least)
+    shown, first, number = np.unique(key[rows], return_index=True, return_inverse=True)
+    part = blocks["part"][0].as_py() << 32
+    ends = np.searchsorted(rows, np.cumsum(sizes)).tolist()
+    named = [(chunk, _block(*(name[rows[low:high]] for name in names), part | number[low:high])) for chunk, low, high in zip(blocks["chunk"].to_pylist(), [0, *ends], ends, strict=False) if high > low]
+    chunks, data = zip(*named, strict=True) if named else ((), ())
+    more = pa.nulls(len(shown), pa.int64()), pa.nulls(len(shown), pa.binary())
+    table = {
+        "chunk": pa.chunked_array([more[0], pa.array(chunks, pa.int64())]),
+        "named": pa.chunked_array([more[1], pa.array(data, pa.binary())]),
+        "id": pa.chunked_array([pa.array(part | np.arange(len(shown))), pa.nulls(len(chunks), pa.int64())]),
+        "a": pa.chunked_array([pa.array(total[shown]), pa.nulls(len(chunks), pa.int64())]),
+    }
+    return pa.table(table), rows[first]
+
+
+def _with(table: pa.Table, **columns: pa.Array) -> pa.Table:
+    """``table`` with columns that only its first rows have."""
+    for name, values in columns.items():
+        table = table.append_column(name, pa.chunked_array([values, pa.nulls(len(table) - len(values), values.type)]))
+    return table
+
+
+def _frequent_words(least: int) -> Callable[[pa.Table], pa.Table]:
+    def add(blocks: pa.Table) -> pa.Table:
+        sizes, (place, uses) = _columns(blocks["counts"], 2)
+        words = b" ".join(zstandard.ZstdDecompressor().decompress(text) for text in blocks["words"].to_pylist()).split(b" ")
+        block = np.repeat(np.arange(len(sizes)), sizes)
+        key = _alike(_alike(blocks["lang"].to_pylist())[block] << 32 | _alike(words))
+        found, first = _frequent(blocks, sizes, key, uses, least, [place])
+        langs = pa.array(blocks["lang"].to_pylist(), pa.string()).take(pa.array(block[first]))
+        return _with(found, lang=langs, word=pa.array([words[i] for i in first.tolist()], pa.binary()).cast(pa.string()))
+
+    return add
+
+
+def _frequent_pairs(least: int) -> Callable[[pa.Table], pa.Table]:
+    def add(blocks: pa.Table) -> pa.Table:
+        sizes, (left, right, uses) = _columns(blocks["pairs"], 3)
+        key = _alike(_alike(left) << 32 | _alike(right))
+        found, first = _frequent(blocks, sizes, key, uses, least, [left, right])
+        return _with(found, left=pa.array(left[first]), right=pa.array(right[first]))
+
+    return add
 
 
 def _lowest_cut(length: int) -> Column:
@@ -216,24 +313,27 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     chunks = stored_by(cut.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks", "chunk")
     sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
-    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("place", "word"))
-    words = words.select("chunk", "lang", (F.col("place") + 1).alias("place"), F.col("word.words").alias("word"), "word.uses")
-    words = stored(_frequent(words, ["lang", "word"], least), "phrase-words")
-    levels = [words.filter("first").select("id", "lang", "a", F.array("word").alias("words"), F.array("a").alias("begins"), F.array("a").alias("ends"))]
-    named = words.select("chunk", "place", "id").groupBy("chunk")
+    parts = chunks.count() // 2 + 1  # a part has about as many counts as two chunks
+
+    dealt = chunks.select("chunk", "lang", "words", "uses").mapInArrow(_word_blocks(parts), "part long, chunk long, lang string, words binary, counts binary")
+    words = dealt.groupBy("part").applyInArrow(_frequent_words(least), "chunk long, named binary, id long, a long, lang string, word string")
+    words = stored(words, "phrase-words")
+    levels = [words.filter("chunk is null").select("id", "lang", "a", F.array("word").alias("words"), F.array("a").alias("begins"), F.array("a").alias("ends"))]
+    named = words.filter("chunk is not null").select("chunk", "named").groupBy("chunk")
     ranked = chunks.select("chunk", "places").groupBy("chunk").cogroup(named).applyInArrow(_nonempty(_number_words), _RANKED)
 
     for length in range(2, longest + 1):
         ranked = stored_by(ranked, "phrase-ranks", "chunk")
-        counted = ranked.mapInArrow(_neighbours, "chunk long, left long, right long, uses long")
-        pairs = stored(_frequent(counted, ["left", "right"], least), "phrase-pairs")
+        dealt = ranked.mapInArrow(_pair_blocks(parts), "part long, chunk long, pairs binary")
+        pairs = dealt.groupBy("part").applyInArrow(_frequent_pairs(least), "chunk long, named binary, id long, a long, left long, right long")
+        pairs = stored(pairs, "phrase-pairs")
         left = levels[-1].select(F.col("id").alias("left"), "lang", F.col("words").alias("front"), "begins")
         right = levels[-1].select(F.col("id").alias("right"), F.element_at("words", -1).alias("last"), "ends")
         grown = {"words": F.array_append("front", F.col("last")), "begins": F.array_append("begins", F.col("a")), "ends": F.array_append("ends", F.col("a"))}
-        longer = pairs.filter("first").select("id", "left", "right", "a").join(left, "left").join(right, "right")
+        longer = pairs.filter("chunk is null").select("id", "left", "right", "a").join(left, "left").join(right, "right")
         levels.append(stored(longer.withColumns(grown).drop("front", "last"), "phrases"))
         if length < longest:
-            named = pairs.select("chunk", "left", "right", "id").groupBy("chunk")
+            named = pairs.filter("chunk is not null").select("chunk", "named").groupBy("chunk")
             ranked = ranked.groupBy("chunk").cogroup(named).applyInArrow(_nonempty(_number_pairs), _RANKED)
 
     scored = []
