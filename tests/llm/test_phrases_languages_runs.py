@@ -83,6 +83,9 @@ def test_phrase_counts_move_in_blocks(docs, monkeypatch):
 def test_phrases_of_empty_tables_and_large_counts(docs, spark):
     assert collocations.collocations(docs.filter("false")).count() == 0
     assert collocations.collocations(docs, least=10**9).count() == 0
+    # one language without words, one whose words have no neighbours
+    alone = spark.createDataFrame([("?!", "fr"), ("hm. " * 9, "en")], "text string, lang string")
+    assert collocations.collocations(alone, least=4).count() == 0
     # counts whose products pass 64 bits
     a, n, left, right = 3 * 10**15, 9 * 10**15, 5 * 10**15, 4 * 10**15
     row = spark.createDataFrame([(a, n, [left, a], [right, a])], "a long, n long, begins array<long>, ends array<long>")

@@ -15,6 +15,7 @@ ends, so that no phrase is ever looked up by its text.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import stored, stored_by
-from tillroll.llm.word_hashes import mix, word_hashes
+from tillroll.llm.word_hashes import word_hashes
 
 CHUNK_WORDS = 1_500_000
 TILE = 9  # bits of a rank that address it within a tile
@@ -66,16 +67,15 @@ def _columns(blocks: pa.ChunkedArray, number: int) -> tuple[list[int], list[np.n
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each language numbered within their chunk, with the number of their uses."""
+    """Words of each language numbered within their chunk, and how many it has in all."""
     numbers, texts, sizes = defaultdict(lambda: _Numbers({_BREAK: 0})), defaultdict(list), Counter()
 
     def flush(lang: str) -> pa.RecordBatch:
         places, words = np.concatenate(texts.pop(lang)), [*numbers.pop(lang)][1:]
         del sizes[lang]
-        uses = np.bincount(places, minlength=len(words) + 1)[1:]
-        ends = pa.array([0, len(words)], pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, values) for values in (pa.array(words, pa.binary()).cast(pa.string()), pa.array(uses, pa.int64()))]
-        return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([_packed(places)])], names=["lang", "words", "uses", "places"])
+        text = zstandard.ZstdCompressor(level=3).compress(b" ".join(words))
+        columns = [[lang], [np.count_nonzero(places)], [text], [_packed(places)]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["lang", "n", "words", "places"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
@@ -105,7 +105,7 @@ def _ranked(chunk: pa.Table, ids: np.ndarray) -> pa.Table:
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     rank[known < 0] = -1
-    return pa.table({"chunk": chunk["chunk"], "known": [known[order].tobytes()], "ranks": [_packed(rank[place])]})
+    return pa.table({"chunk": chunk["chunk"], "known": [_packed(known[order], "<i8")], "ranks": [_packed(rank[place])]})
 
 
 def _number_words(chunk: pa.Table, words: pa.Table) -> pa.Table:
@@ -119,7 +119,7 @@ def _number_words(chunk: pa.Table, words: pa.Table) -> pa.Table:
 
 def _number_pairs(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
     """Frequent pairs of a chunk as ranks, each where the pair begins."""
-    known, ranks = np.frombuffer(chunk["known"][0].as_py(), np.int64), _unpacked(chunk["ranks"][0].as_py()).astype(np.int64)
+    known, ranks = _unpacked(chunk["known"][0].as_py(), "<i8"), _unpacked(chunk["ranks"][0].as_py()).astype(np.int64)
     _, (left, right, ids) = _columns(pairs["named"], 3)
     order = np.argsort(known)
     left, right = (order[np.searchsorted(known[order], side)] for side in (left, right))
@@ -168,31 +168,36 @@ def _word_blocks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, lang, words, uses in zip(*batch.columns, strict=True):
-                words, uses = words.values.cast(pa.binary()), uses.values.to_numpy()
-                part = (word_hashes(b" ".join(words.to_pylist())) % np.uint64(parts)).astype(np.int64)
+            for chunk, lang, text, places in zip(*batch.columns, strict=True):
+                text = zstandard.ZstdDecompressor().decompress(text.as_py())
+                part = (word_hashes(text) % np.uint64(parts)).astype(np.int64)
+                uses = np.bincount(_unpacked(places.as_py()), minlength=len(part) + 1)[1:]
                 order = np.argsort(part, kind="stable")
-                words, rows = words.take(pa.array(order)).to_pylist(), []
+                words, rows = pa.array(text.split(), pa.binary()).take(pa.array(order)).to_pylist(), []
                 for number, low, high in _stretches(part[order]):
                     here = order[low:high]
                     text = zstandard.ZstdCompressor(level=3).compress(b" ".join(words[low:high]))
                     rows.append((number, chunk.as_py(), lang.as_py(), text, _block(here, uses[here])))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows, strict=True))], names=["part", "chunk", "lang", "words", "counts"])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows, strict=True))], names=["part", "chunk", "lang", "words", "counts"])
 
     return deal
 
 
-def _pair_blocks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of neighbours in each chunk with their uses, packed by part."""
+def _pair_blocks(side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of neighbours in each chunk with their uses, packed by part.
+
+    Parts are the tiles of a square: each holds few left and few right sides, which pack well.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, ids, data in zip(*batch.columns, strict=True):
-                known, ranks = np.frombuffer(ids.as_py(), np.int64), _unpacked(data.as_py()).astype(np.int64)
+                known, ranks = _unpacked(ids.as_py(), "<i8"), _unpacked(data.as_py()).astype(np.int64)
                 both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
                 left, right, uses = count_pairs(ranks[:-1][both], ranks[1:][both])
                 left, right = known[left], known[right]
-                part = (mix(mix(left.view(np.uint64)) + right.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+                part = (left >> 32) % side * side + (right >> 32) % side  # an id begins with its own part
                 order = np.lexsort((left, part))
                 left, right, uses, rows = left[order], right[order], uses[order], []
                 for number, low, high in _stretches(part[order]):
@@ -206,7 +211,7 @@ def _pair_blocks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def _stretches(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Each number of the sorted ``part`` with its first place and the place after its last."""
     numbers, low = np.unique(part, return_index=True)
-    return zip(numbers.tolist(), low.tolist(), [*low[1:].tolist(), len(part)], strict=True)
+    return zip(numbers.tolist(), low.tolist(), np.append(low, len(part))[1:].tolist(), strict=True)
 
 
 def _alike(values: np.ndarray | list[bytes]) -> np.ndarray:
@@ -309,13 +314,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     each time, and other columns are ignored.
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    cut = source.mapInArrow(_chunks, "lang string, words array<string>, uses array<long>, places binary")
+    cut = source.mapInArrow(_chunks, "lang string, n long, words binary, places binary")
     chunks = stored_by(cut.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks", "chunk")
-    sizes = chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
+    sizes = chunks.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    parts = chunks.count() // 2 + 1  # a part has about as many counts as two chunks
+    side = math.isqrt(chunks.count() // 2) + 1  # a part has about as many counts as two chunks
 
-    dealt = chunks.select("chunk", "lang", "words", "uses").mapInArrow(_word_blocks(parts), "part long, chunk long, lang string, words binary, counts binary")
+    dealt = chunks.select("chunk", "lang", "words", "places").mapInArrow(_word_blocks(side * side), "part long, chunk long, lang string, words binary, counts binary")
     words = dealt.groupBy("part").applyInArrow(_frequent_words(least), "chunk long, named binary, id long, a long, lang string, word string")
     words = stored(words, "phrase-words")
     levels = [words.filter("chunk is null").select("id", "lang", "a", F.array("word").alias("words"), F.array("a").alias("begins"), F.array("a").alias("ends"))]
@@ -324,7 +329,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     for length in range(2, longest + 1):
         ranked = stored_by(ranked, "phrase-ranks", "chunk")
-        dealt = ranked.mapInArrow(_pair_blocks(parts), "part long, chunk long, pairs binary")
+        dealt = ranked.mapInArrow(_pair_blocks(side), "part long, chunk long, pairs binary")
         pairs = dealt.groupBy("part").applyInArrow(_frequent_pairs(least), "chunk long, named binary, id long, a long, left long, right long")
         pairs = stored(pairs, "phrase-pairs")
         left = levels[-1].select(F.col("id").alias("left"), "lang", F.col("words").alias("front"), "begins")
